@@ -50,6 +50,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_computed(parsed, "received_at", _arrival_time()).withColumns(_contents())
 
 
+def field_count() -> Column:
+    """The number of distinct top-level payload fields of a parsed line."""
+    return F.array_size(F.map_keys("fields"))
+
+
 def payload_values() -> Column:
     """The top-level payload fields of a parsed line, as a map from name to variant."""
     return document_get(F.col("document"), ".payload", "map<string, variant>")

@@ -60,6 +60,12 @@ def month_of(time: Column | str) -> Column:
     return F.date_format(time, "yyyy-MM")
 
 
+def in_month(wall_clock: str, periodo: str) -> Column:
+    """Whether a wall-clock column lies in a month, as a range that can be pushed into a scan."""
+    start, time = F.lit(periodo).cast("timestamp_ntz"), F.col(wall_clock)
+    return (time >= start) & (time < start + F.expr("INTERVAL 1 MONTH"))
+
+
 def hour_folder(instant: Column | str) -> dict[str, Column]:
     """The ``dt`` and two-digit ``hour`` columns that name an instant's Bronze folder."""
     return {"dt": F.date_format(instant, "yyyy-MM-dd"), "hour": F.date_format(instant, "HH")}

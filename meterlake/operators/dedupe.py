@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A batch of up to this many keys, about 30 MB of hex digests, may be broadcast.
 MAX_BROADCAST_KEYS = 500_000
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key by ``order``, whole, with the key's row count as ``copies``.
 
     ``order`` must have no ties within a key. As an aggregate this shrinks each key to one row per
@@ -22,8 +22,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     copies = F.count("*").alias("copies")
     if len(order) == 1:
         # Column by column, numbers and times aggregate in a hash table and nothing is sorted.
-        firsts = [F.expr(f"min_by({name}, {order[0]}) AS {name}") for name in others]
-        return grouped.agg(*firsts, copies)
+        return grouped.agg(*(F.min_by(name, order[0]).alias(name) for name in others), copies)
     first = F.min_by(F.struct(*others), F.struct(*order)).alias("first")
     return grouped.agg(first, copies).select(*keys, "first.*", "copies")
 

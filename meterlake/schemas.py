@@ -62,8 +62,10 @@ TRIP_FILE_COLUMNS = {
 RAW_TRIP_COLUMNS = {"row_id": "bigint", "periodo": "string", **TRIP_FILE_COLUMNS}
 
 MESSAGE_COLUMNS = {"message_id": "bigint", "received_at": "timestamp", "body": "string"}
+MESSAGE_ORDER = ("received_at", "message_id")
 
 BRONZE_LINE_COLUMNS = {"line_id": "bigint", "file_path": "string", "line_text": "string"}
+LINE_ORDER = ("file_path", "line_id")
 
 TRIPS = TableSpec(
     name="taxi_trips",

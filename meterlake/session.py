@@ -37,6 +37,7 @@ def build_session(
         SparkSession.builder.appName("meterlake")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every column makes plans several times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
@@ -63,15 +64,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` to the shared scratch space and read it back.
-
-    This cuts lineage in a way that survives the loss of executors, and tells the optimizer the
-    true size of the data.
-    """
-    path = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now and cut its lineage, in a way that survives the loss of executors."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(frame.sparkSession))
+    return frame.checkpoint()
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -83,11 +81,9 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlake-"))
-    return context.getCheckpointDir()
+    return tempfile.mkdtemp(prefix="meterlake-")

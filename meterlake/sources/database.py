@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,7 +17,7 @@ from meterlake.functions.numbers import INFINITY
 from meterlake.operators.dedupe import drop_known
 from meterlake.operators.ordered import RowNumber, with_window
 from meterlake.schemas import TableSpec
-from meterlake.session import materialize
+from meterlake.session import checkpoint, runs_in_one_process
 from meterlake.sources.tables import Table
 
 _SQL_TYPES = {
@@ -27,6 +28,7 @@ _SQL_TYPES = {
     "timestamp": "TIMESTAMP WITH TIME ZONE",
 }
 _LONGEST_TEXT = 32_000
+_LARGEST_DOUBLE = sys.float_info.max
 _HEX_PREFIXES = 16**4
 
 
@@ -46,6 +48,16 @@ class Database:
         return self.url.startswith("jdbc:derby:")
 
 
+def embedded_database(spark: SparkSession) -> Database:
+    """A new, empty Derby database in the memory of the session's JVM, for trial runs."""
+    if not runs_in_one_process(spark):
+        raise RuntimeError(
+            "An embedded database is visible only to its own process. On a cluster, pass a"
+            " Database that all executors can reach."
+        )
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
 @dataclass(frozen=True)
 class DatabaseTable(Table):
     """A table whose unique key and lengths the database itself enforces."""
@@ -63,13 +75,11 @@ class DatabaseTable(Table):
                 self._execute(f'CREATE INDEX {name}_by_time ON {name} ("{time}")')
 
     def read(self) -> DataFrame:
-        largest = sys.float_info.max
-        return self._swap_extremes(self._conform(self._scan()), largest, INFINITY)
+        return self._swap_extremes(self._conform(self._scan()), _LARGEST_DOUBLE, INFINITY)
 
     def append(self, rows: DataFrame) -> int:
         # Fixing the rows first keeps a query that reads this table from seeing its own inserts.
-        rows = self._swap_extremes(self._conform(rows), INFINITY, sys.float_info.max)
-        rows = materialize(rows, "database-insert")
+        rows = checkpoint(self._swap_extremes(self._conform(rows), INFINITY, _LARGEST_DOUBLE))
         count = rows.count()
         if count:
             options = {"batchsize": str(self.database.rows_per_statement)}

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from meterlake.sources import files
 from meterlake.sources.lake import BRONZE_DELIVERED, BRONZE_INTAKE, Lake
 
-# The order in which lines were written: by hour, then by arrival where the envelope records it,
-# else by file and position in the file.
-WRITE_ORDER = ("dt", "hour", "arrival", "file_path", "block_start", "line_id")
-
 _HOUR_FILE = r"dt=([^/]+)/hour=([^/]+)/[^/]+$"
 _INTAKE_SCHEMA = "value string, dt string, hour string"
 
@@ -31,21 +27,31 @@ def folder_of(file_path: Column | str) -> dict[str, Column]:
     }
 
 
+def hour_folder_of(file_path: Column | str) -> Column:
+    """The ``dt=…/hour=…`` part of a Bronze file's path."""
+    return F.substring_index(file_path, "/", 2)
+
+
+def write_order() -> list[Column]:
+    """The order of parsed lines: by hour, then by arrival where known, else by file and line."""
+    arrival = F.when(F.col("message_id").isNotNull(), F.col("received_at"))
+    rest = ("message_id", "event_no", "file_path", "block_start", "line_id")
+    return [hour_folder_of("file_path"), arrival, *map(F.col, rest)]
+
+
 def list_files(lake: Lake) -> DataFrame:
     """Every committed Bronze file: its ``location`` and its ``file_path`` from ``dt=`` on."""
     listings = []
     for folder in (BRONZE_DELIVERED, BRONZE_INTAKE):
         paths = [lake.path(folder)] if files.exists(lake.spark, lake.path(folder)) else []
         listings.append(lake.spark.read.format("binaryFile").load(paths).select("path"))
-    listing = reduce(DataFrame.union, listings).select(
-        F.col("path").alias("location"), _relative("path").alias("file_path")
-    )
-    return listing.filter(F.col("file_path") != "")
+    listing = reduce(DataFrame.union, listings).filter(F.col("path").rlike(_HOUR_FILE))
+    return listing.select(F.col("path").alias("location"), _relative("path").alias("file_path"))
 
 
 def read_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """The lines of some Bronze files as one table, repeats included."""
-    return _as_lines(spark.read.text(list(locations), lineSep="\n"))
+    return _as_lines(spark.read.text([files.escape_glob(path) for path in locations], lineSep="\n"))
 
 
 def read_intake(lake: Lake) -> DataFrame:
@@ -81,14 +87,16 @@ def stream_inbox(spark: SparkSession, folder: str, max_files: int | None = None)
 
 
 def _relative(path: str) -> Column:
-    return F.regexp_extract(F.substring_index(path, "/", -3), _HOUR_FILE, 0)
+    return F.substring_index(path, "/", -3)
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
     # One task reads a block from its start, so the rising id orders the lines within the block.
+    # A stream cannot have such ids and needs none, as the intake's lines record their arrival.
+    line_id = F.lit(None).cast("bigint") if text.isStreaming else F.monotonically_increasing_id()
     return text.select(
-        F.substring_index("_metadata.file_path", "/", -3).alias("file_path"),
+        _relative("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        (F.lit(0) if text.isStreaming else F.monotonically_increasing_id()).alias("line_id"),
+        line_id.alias("line_id"),
         F.col("value").alias("line_text"),
     )
