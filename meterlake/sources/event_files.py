@@ -49,9 +49,14 @@ def list_files(lake: Lake) -> DataFrame:
     return listing.select(F.col("path").alias("location"), _relative("path").alias("file_path"))
 
 
-def read_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+def locations(listing: DataFrame) -> list[str]:
+    """The paths in a listing: one string per file, as Spark needs to plan any scan of them."""
+    return [row.location for row in listing.select("location").collect()]
+
+
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of some Bronze files as one table, repeats included."""
-    return _as_lines(spark.read.text([files.escape_glob(path) for path in locations], lineSep="\n"))
+    return _as_lines(spark.read.text([files.escape_glob(path) for path in paths], lineSep="\n"))
 
 
 def read_intake(lake: Lake) -> DataFrame:

@@ -7,6 +7,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """An absolute path with its scheme, which the catalog and the readers take to mean the same."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.schemas import AUDIT, PRICES, PROCESSED_FILES, TRIPS, TableSpec
 from meterlake.session import configure
+from meterlake.sources import files
 from meterlake.sources.database import Database, DatabaseTable
 from meterlake.sources.tables import ParquetTable, Table, sql_string
 
@@ -63,7 +64,7 @@ class Lake:
         the root. With a ``gold_database``, Gold and the audit are kept there instead.
         """
         configure(spark)
-        root = root.rstrip("/")
+        root = files.qualify(spark, root)
         name = catalog_database or f"lake_{hashlib.sha256(root.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {sql_string(root)}")
 
@@ -90,6 +91,12 @@ class Lake:
         for table in (self.trips, self.prices, self.audit, self.processed_files):
             table.create()
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL in which Gold and the audit go by their plain names, wherever they lie."""
+        for table in (self.trips, self.prices, self.audit):
+            table.read().createOrReplaceTempView(table.spec.name)
+        return self.spark.sql(query)
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Give all rows of a load the same ``load_ts``."""
         return rows.withColumn("load_ts", F.lit(self.clock()))
