@@ -10,7 +10,7 @@ from meterlake.operators.graphs import page_rank, shortest_paths
 from meterlake.operators.kmeans import k_means
 from meterlake.reports.demand import HOURS, zone_hour_counts, zones_by_hour
 from meterlake.reports.fares import MIN_ROUTE_TRIPS, route_fares
-from meterlake.session import checkpoint
+from meterlake.session import materialize
 
 
 def flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -21,7 +21,7 @@ def flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
 def cheapest_fare_paths(trips: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
     """The cheapest chain of well-travelled routes between any two zones, at their mean fares."""
     routes = route_fares(trips, min_trips).filter("origen != destino")
-    legs = checkpoint(
+    legs = materialize(
         routes.selectExpr("origen AS src", "destino AS dst", "tarifa_promedio AS weight")
     )
     return (
@@ -39,7 +39,7 @@ def cheapest_fare_paths(trips: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> D
 
 def service_areas(trips: DataFrame) -> DataFrame:
     """Connected groups of zones that mostly exchange trips with each other."""
-    links = checkpoint(
+    links = materialize(
         _flows(trips)
         .filter("src != dst")
         .selectExpr("stack(2, src, dst, dst, src) AS (one, other)", "weight")
@@ -58,7 +58,7 @@ def demand_clusters(trips: DataFrame, count: int = 4, min_trips: int = 20) -> Da
         .filter(F.col("n_viajes") >= min_trips)
         .selectExpr("zona AS id", "n_viajes", f"array({shares}) AS point")
     )
-    zones = k_means(checkpoint(profiles), count)
+    zones = k_means(materialize(profiles), count)
     names = zones.groupBy("cluster").agg(F.min("id").alias("cluster_id"))
     named = zones.join(F.broadcast(names), "cluster")
     return named.selectExpr("id AS zona", "n_viajes", "cluster_id")

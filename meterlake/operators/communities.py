@@ -16,10 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.graphs import connected_components
-from meterlake.session import checkpoint
+from meterlake.operators.graphs import EDGES_PER_BLOCK, connected_components
+from meterlake.session import materialize
 
-EDGES_PER_BLOCK = 500_000
 _MAX_PASSES = 8
 _MIN_GAIN = 1e-4
 
@@ -28,7 +27,7 @@ def find_communities(links: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -
     """Each ``node``'s ``community``: a connected group, named by its lowest node.
 
     ``links`` has bigint ``src``, ``dst`` and ``weight``, and lists each link in both directions.
-    It is read several times and should be checkpointed. The same links give the same groups.
+    It is read several times and should be materialized. The same links give the same groups.
     """
     graph, members = links, _singletons(links)
     while True:
@@ -42,10 +41,10 @@ def find_communities(links: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -
             break
         parents = level.selectExpr("node AS community", "community AS parent")
         members = members.join(parents, "community").selectExpr("node", "parent AS community")
-        graph = checkpoint(_contract(graph, level))
+        graph = materialize(_contract(graph, level))
 
     # A node that moves on can leave its community in pieces. Parting those only raises modularity.
-    members = checkpoint(members)
+    members = materialize(members)
     inside = _label_ends(links, members).filter("src_community = dst_community")
     loops = members.selectExpr("node AS src", "node AS dst")
     pieces = connected_components(inside.select("src", "dst").union(loops))
@@ -92,7 +91,7 @@ def _improve(graph: DataFrame, total_weight: int, blocks: int) -> DataFrame:
         block = F.pmod(F.xxhash64("src", F.lit(seed)), blocks)
         edges = _label_ends(graph, placed).withColumn("block", block)
         mover = _block_mover(total_weight)
-        return checkpoint(edges.groupBy("block").applyInPandas(mover, "node long, community long"))
+        return materialize(edges.groupBy("block").applyInPandas(mover, "node long, community long"))
 
     members = one_pass(degrees.withColumn("community", F.col("node")), seed=0)
     if blocks == 1:

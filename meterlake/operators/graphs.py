@@ -1,61 +1,61 @@
-"""Iterative algorithms on a table of edges ``src``, ``dst``, ``weight``.
+"""Iterative algorithms on a table of edges with bigint ``src`` and ``dst`` and a ``weight``.
 
-Each step is a join and an aggregate. The state is checkpointed every few steps, so plans stay
-short and a lost executor repeats only the steps since then.
+Each pass writes its state to the shared scratch space, so plans stay short and a lost executor
+repeats only the pass that it was in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.session import checkpoint
+from meterlake.session import materialize
 
-_STEPS_PER_CHECKPOINT = 4
+# Where a task works on a block of nodes in memory, blocks are cut to about this many edges.
+EDGES_PER_BLOCK = 500_000
+_HOPS_PER_PASS = 4
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-11,
+    edges_per_block: int = EDGES_PER_BLOCK,
+) -> DataFrame:
     """Each ``node``'s long-run probability ``score`` under a random walk with restarts.
 
     With probability ``damping`` the walk follows an edge in proportion to its weight. Otherwise,
-    and always where no edge starts, it jumps to any node. Iteration ends once several steps
-    together move less than ``tolerance`` of the probability.
+    and always where no edge starts, it jumps to any node. Up to a factor, the scores therefore
+    solve ``score = 1 + damping * inflow``.
+
+    That is solved by block Jacobi iteration. In each pass, a task settles one block of nodes
+    against the scores that the other blocks had before, so the fewer blocks a graph needs, the
+    fewer shuffles it takes. Passes end once they move less than ``tolerance`` of the probability.
     """
-    edges = checkpoint(edges)
-    ends = edges.selectExpr("stack(2, src, double(weight), dst, 0d) AS (src, weight)")
-    nodes = checkpoint(ends.groupBy("src").agg(F.sum("weight").alias("outflow")))
-    node_count = max(nodes.count(), 1)
-
-    # Jumps pass through an extra node, null, which spares each step a sum over all nodes. Waiting
-    # there changes no ratio between the other scores and keeps the walk from oscillating.
-    hub = F.lit(None).cast(edges.schema["src"].dataType)
-    follow = damping * F.col("weight") / F.col("outflow")
-    jump = F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0)
-    transitions = checkpoint(
-        edges.join(nodes, "src")
-        .select(F.col("src").alias("node"), "dst", follow.alias("chance"))
-        .union(nodes.select("src", hub, jump))
-        .union(nodes.select(hub, "src", F.lit(damping / node_count)))
-        .union(nodes.limit(1).select(hub, hub, F.lit(1 - damping)))
-        .hint("rebalance")
+    # An edge without weight from each node to itself puts it in its block even if nothing enters.
+    edges = materialize(
+        edges.selectExpr("stack(3, src, dst, double(weight), src, src, 0d, dst, dst, 0d)")
+        .toDF("src", "dst", "weight")
+        .groupBy("src", "dst")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    block = F.pmod(F.xxhash64("dst"), 1 + edges.count() // edges_per_block)
+    nodes = edges.groupBy("src").agg(
+        F.sum("weight").alias("outflow"), F.lit(1 / (1 - damping)).alias("score")
     )
-
-    scores = nodes.select(F.col("src").alias("node"), F.lit(1 / node_count).alias("score"))
     moved = 1.0
     while moved > tolerance:
-        before = scores.select("node", F.col("score").alias("before"))
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = (
-                transitions.join(scores, "node")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
-        both = scores.unionByName(before, allowMissingColumns=True).fillna(0, ["score", "before"])
-        compared = both.groupBy("node").agg(*(F.sum(n).alias(n) for n in ("score", "before")))
-        scores, moved = _settle(compared, F.sum(F.abs(F.col("score") - F.col("before"))))
-
-    real = scores.dropna(subset=["node"])
-    return real.select("node", (F.col("score") / real.agg(F.sum("score")).scalar()).alias("score"))
+        blocks = edges.join(nodes, "src").withColumn("block", block).groupBy("block")
+        settled = blocks.applyInPandas(
+            _block_solver(damping, tolerance), "src long, outflow double, score double, moved double"
+        )
+        nodes, moved = _store(settled, F.sum("moved") / F.sum("score"))
+    total = nodes.agg(F.sum("score")).scalar()
+    return nodes.select(F.col("src").alias("node"), (F.col("score") / total).alias("score"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -85,18 +85,18 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
                 (~F.min("cost").eqNullSafe(F.min("known_cost"))).alias("improved"),
             )
         )
-        paths, improvements = _settle(merged, F.count_if("improved"))
+        paths, improvements = _store(merged, F.count_if("improved"))
     return paths.drop("improved")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node``'s ``component``, named by its lowest node. Edges must run both ways."""
     loops = edges.selectExpr("src", "src AS dst").distinct()
-    links = checkpoint(edges.select("src", "dst").union(loops).withColumnRenamed("src", "node"))
+    links = materialize(edges.select("src", "dst").union(loops).withColumnRenamed("src", "node"))
     labels = links.selectExpr("node", "node AS component").distinct()
     changes = 1
     while changes:
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        for _ in range(_HOPS_PER_PASS):
             own = F.when(F.col("node") == F.col("dst"), F.col("component"))
             labels = (
                 links.join(labels, "node")
@@ -104,12 +104,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .agg(F.min("component").alias("component"), F.min(own).alias("before"))
                 .withColumnRenamed("dst", "node")
             )
-        labels, changes = _settle(labels, F.count_if(F.col("component") != F.col("before")))
+        labels, changes = _store(labels, F.count_if(F.col("component") != F.col("before")))
     return labels.drop("before")
 
 
-def _settle(state: DataFrame, progress: Column) -> tuple[DataFrame, float]:
-    """Checkpoint an iteration's state, and measure its progress in the same job."""
+def _block_solver(damping: float, tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    # A closure is shipped whole, so executors do not need this package installed.
+    def solve(edges: pd.DataFrame) -> pd.DataFrame:
+        edges = edges.sort_values(["dst", "src"])
+        own = edges[edges.src == edges.dst]
+        ids, first_edge, source = np.unique(edges.src, return_index=True, return_inverse=True)
+        target, in_block = np.searchsorted(own.src, edges.dst), np.searchsorted(ids, own.src)
+        chance = (damping * edges.weight / edges.outflow).fillna(0).to_numpy()
+
+        scores = edges.score.to_numpy()[first_edge]
+        while True:
+            updated = 1 + np.bincount(target, chance * scores[source])
+            step = np.abs(updated - scores[in_block]).sum()
+            scores[in_block] = updated
+            if step <= tolerance * (1 - damping) * updated.sum():
+                return own[["src", "outflow"]].assign(score=updated, moved=abs(updated - own.score))
+
+    return solve
+
+
+def _store(state: DataFrame, progress: Column) -> tuple[DataFrame, float]:
+    """Write a pass's state, and measure its progress in the same job."""
     measured = Observation()
-    settled = checkpoint(state.observe(measured, progress.alias("progress")))
-    return settled, measured.get["progress"] or 0
+    stored = materialize(state.observe(measured, progress.alias("progress")))
+    return stored, measured.get["progress"] or 0

@@ -72,6 +72,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but through a Parquet table in the shared scratch space.
+
+    Loops need this. A checkpoint inherits the optimizer's size estimate, which every join
+    multiplies until it takes minutes to compute, whereas a table has its true size.
+    """
+    path = scratch_folder(frame.sparkSession, "state")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones fill idle cores."""
     inherit = inheritable_thread_target(spark)

@@ -27,7 +27,7 @@ _SQL_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
     "timestamp": "TIMESTAMP WITH TIME ZONE",
 }
-_LONGEST_TEXT = 32_000
+_LONGEST_TEXT = 16_000
 _LARGEST_DOUBLE = sys.float_info.max
 _HEX_PREFIXES = 16**4
 
@@ -118,7 +118,11 @@ class DatabaseTable(Table):
             upper = [*(f"{key} < {cut}" for cut in cuts), "1 = 1"]
             predicates = [f"{low} AND {high} AND {condition}" for low, high in zip(lower, upper)]
 
-        options = {"fetchsize": str(self.database.rows_per_statement)}
+        options = {
+            "fetchsize": str(self.database.rows_per_statement),
+            # Derby cannot compare a CLOB.
+            "pushDownPredicate": str(not self.database.is_derby),
+        }
         wall_clock = [name for name, kind in self.spec.columns.items() if kind == "timestamp_ntz"]
         if wall_clock:
             options["customSchema"] = ", ".join(f"{name} timestamp_ntz" for name in wall_clock)
@@ -145,20 +149,15 @@ class DatabaseTable(Table):
         return rows.replace({old: new, -old: -new}, subset=doubles)
 
     def _column_definition(self, name: str) -> str:
-        kind = self.spec.columns[name]
-        if kind == "string":
-            sql_type = f"VARCHAR({self._text_length(name)})"
-        elif kind == "timestamp" and self.database.is_derby:
+        kind, required = self.spec.columns[name], name in self.spec.required
+        length = self.spec.max_lengths.get(name, _LONGEST_TEXT)
+        sql_type = f"VARCHAR({length})" if kind == "string" else _SQL_TYPES[kind]
+        if self.database.is_derby and kind == "timestamp":
             sql_type = "TIMESTAMP"
-        else:
-            sql_type = _SQL_TYPES[kind]
-        return f'"{name}" {sql_type}' + (" NOT NULL" if name in self.spec.required else "")
-
-    def _text_length(self, name: str) -> int:
-        if name not in self.spec.max_lengths:
-            return _LONGEST_TEXT
-        # Derby counts UTF-16 units, of which a character may take two.
-        return self.spec.max_lengths[name] * (2 if self.database.is_derby else 1)
+        if self.database.is_derby and kind == "string":
+            # Derby counts UTF-16 units, and takes Spark's null strings only into a CLOB.
+            sql_type = f"{'VARCHAR' if required else 'CLOB'}({2 * length})"
+        return f'"{name}" {sql_type}' + (" NOT NULL" if required else "")
 
     def _exists(self) -> bool:
         with self._connection() as connection:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.sources.snapshot import TABLE_COLUMNS
+from meterlake.sources.snapshot import TABLE_COLUMNS, Snapshot
 
 RUN_TIME = datetime(2026, 4, 1, tzinfo=timezone.utc)
 PICKUP = datetime(2026, 1, 5, 8)
@@ -150,3 +150,17 @@ def values(rows: DataFrame, *columns: str) -> list:
     """Some columns as sorted tuples, or a single column as its sorted values."""
     found = rows.select(*columns).orderBy(*columns).toArrow().to_pylist()
     return [row[columns[0]] if len(columns) == 1 else tuple(row.values()) for row in found]
+
+
+class Feed:
+    """A folder into which a test sends rows of one table, a file at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: str):
+        self._snapshot, self._table, self._sent = Snapshot(spark, str(folder)), table, 0
+
+    def send(self, rows: Iterable[Mapping]) -> None:
+        self._sent += 1
+        write_table(Path(self._snapshot.path(self._table), f"{self._sent}.parquet"), self._table, rows)
+
+    def stream(self) -> DataFrame:
+        return self._snapshot.stream(self._table)
