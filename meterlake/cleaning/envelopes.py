@@ -1,7 +1,7 @@
 """The Bronze line format: one JSON envelope of ``event_id``, ``received_at`` and ``payload``.
 
-Envelopes written here also say where in which message the event arrived, as ``arrival``. Many
-tasks write an hour's files at once, so the order of the lines cannot tell that.
+Envelopes written here also carry ``message_id`` and ``event_no``. Many tasks write an hour's files
+at once, so the order of the lines cannot tell the order of arrival.
 """
 
 from __future__ import annotations
@@ -12,17 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.cleaning.messages import split_events
-from meterlake.functions.json_text import (
-    document_get,
-    is_blank,
-    is_complete,
-    is_string,
-    parse_document,
-)
+from meterlake.functions.json_text import is_blank, is_string, parse_sealed, unseal
 from meterlake.functions.times import hour_folder, parse_time, utc_text
 from meterlake.operators.barrier import with_computed
 from meterlake.session import configure
 
+_ENVELOPE_FIELDS = (
+    "event_id: variant, received_at: string, message_id: string, event_no: string,"
+    " payload: map<string, string>"
+)
+
 
 def to_bronze_lines(messages: DataFrame) -> DataFrame:
     """The ``line_text`` of every event of the messages, with its ``dt`` and ``hour`` folder.
@@ -40,24 +39,15 @@ def sent_payload() -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Open the envelope in each ``line_text``, skipping blank lines and keeping other columns.
 
-    Adds ``corrupt`` and the parsed ``document``. An envelope also gets its ``event_id``,
-    ``received_at``, ``received_text`` (that time as spelled), ``fields`` (the text of each
-    top-level payload field) and, where the line has them, ``message_id`` and ``event_no``.
+    Adds ``corrupt``. An envelope also gets its ``event_id``, ``received_at``, ``received_text``
+    (that time as spelled), ``fields`` (the text of each top-level payload field) and, where the
+    line has them, ``message_id`` and ``event_no``.
     """
     configure(lines.sparkSession)
-    text = F.col("line_text")
-    parsed = with_computed(lines.filter(~is_blank(text)), "document", parse_document(text))
-    return with_computed(parsed, "received_at", _arrival_time()).withColumns(_contents())
-
-
-def field_count() -> Column:
-    """The number of distinct top-level payload fields of a parsed line."""
-    return F.array_size(F.map_keys("fields"))
-
-
-def payload_values() -> Column:
-    """The top-level payload fields of a parsed line, as a map from name to variant."""
-    return document_get(F.col("document"), ".payload", "map<string, variant>")
+    rows = lines.filter(~is_blank(F.col("line_text")))
+    for name, value in _parsing_steps():
+        rows = with_computed(rows, name, value)
+    return rows.withColumns(_contents()).drop("line")
 
 
 @cache
@@ -70,11 +60,11 @@ def _line_columns() -> dict[str, Column]:
         F.col("event_id"),
         F.lit('","received_at":"'),
         utc_text(F.col("received_at")),
-        F.lit('","arrival":{"message_id":'),
+        F.lit('","message_id":'),
         F.col("message_id").cast("string"),
         F.lit(',"event_no":'),
         F.col("event_no").cast("string"),
-        F.lit('},"payload":'),
+        F.lit(',"payload":'),
         payload,
         F.lit("}"),
     )
@@ -82,27 +72,36 @@ def _line_columns() -> dict[str, Column]:
 
 
 @cache
-def _arrival_time() -> Column:
-    """The time of arrival if the line is an envelope, else null."""
-    document = F.col("document")
-    well_formed = (
-        is_complete(document, F.col("line_text"))
-        & is_string(document_get(document, ".event_id"))
-        & document_get(document, ".payload", "struct<>").isNotNull()
-    )
-    return F.when(well_formed, parse_time(document_get(document, ".received_at", "string")))
+def _parsing_steps() -> list[tuple[str, Column]]:
+    """Parse the ``line``, and give it a ``received_at`` only if it is an envelope."""
+    text = F.col("line_text")
+    well_formed = is_string(F.col("line.event_id")) & F.col("line.payload").isNotNull()
+    return [
+        ("line", parse_sealed(text, _ENVELOPE_FIELDS)),
+        ("line", unseal(F.col("line"), text)),
+        ("received_at", F.when(well_formed, parse_time(F.col("line.received_at")))),
+    ]
 
 
 @cache
 def _contents() -> dict[str, Column]:
-    paths = {
-        "event_id": (".event_id", "string"),
-        "received_text": (".received_at", "string"),
-        "fields": (".payload", "map<string, string>"),
-        "message_id": (".arrival.message_id", "bigint"),
-        "event_no": (".arrival.event_no", "int"),
+    values = {
+        "event_id": F.col("line.event_id").cast("string"),
+        "received_text": F.col("line.received_at"),
+        "fields": _last_of_each_key(F.col("line.payload")),
+        "message_id": F.col("line.message_id").try_cast("bigint"),
+        "event_no": F.col("line.event_no").try_cast("int"),
     }
     corrupt = F.col("received_at").isNull()
-    document = F.when(~corrupt, F.col("document"))
-    values = {name: document_get(document, *where) for name, where in paths.items()}
-    return {"corrupt": corrupt, **values}
+    return {"corrupt": corrupt} | {name: F.when(~corrupt, value) for name, value in values.items()}
+
+
+def _last_of_each_key(parsed: Column) -> Column:
+    """A parsed map keeps every occurrence of a repeated field, of which the last counts."""
+    keys = F.map_keys(parsed)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index
+
+    distinct = F.map_from_entries(F.filter(F.map_entries(parsed), is_last))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), parsed).otherwise(distinct)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cache, reduce
 from operator import or_
 
@@ -23,6 +23,7 @@ from meterlake.operators.barrier import with_computed
 from meterlake.schemas import PRICES
 
 NEGATIVE_PRICE = "negative_price"
+_TEXTS = ("id", "name", "currency", "payment", "customer", "time")
 
 
 @dataclass(frozen=True)
@@ -46,18 +47,26 @@ class PayloadRules:
     customer: tuple[str, ...] = ("cliente", "customer")
     default_currency: str = "CLP"
 
+    def field_names(self) -> set[str]:
+        """Every field that some rule reads."""
+        return {name for names in astuple(self) if isinstance(names, tuple) for name in names}
+
 
 DEFAULT_RULES = PayloadRules()
 
 
+def choose_fields(lines: DataFrame, rules: PayloadRules = DEFAULT_RULES) -> DataFrame:
+    """Parse Bronze lines and name the field that supplies each value: ``id_field`` and so on."""
+    return parse_lines(lines).withColumns(_chosen_fields(rules))
+
+
 def clean_lines(lines: DataFrame, rules: PayloadRules = DEFAULT_RULES) -> DataFrame:
-    """Judge every non-blank Bronze line, without a shuffle. No line can fail the job.
+    """Check every non-blank Bronze line, without a shuffle. No line can fail the job.
 
-    To the columns of :func:`parse_lines` this adds the Silver price columns, ``time_text``,
-    ``id_field`` and ``price_field`` (the fields that supplied id and price) and ``motivo``, the
-    first rule that the line breaks. Exactly one of ``motivo`` and ``event_key`` is null.
+    To the columns of :func:`choose_fields` this adds the Silver price columns, ``time_text`` and
+    ``motivo``, the first rule that the line breaks. Either that or the ``event_key`` is null.
     """
-    values = parse_lines(lines).withColumns(_chosen_fields(rules)).withColumns(_values(rules))
+    values = choose_fields(lines, rules).withColumn("texts", _texts()).withColumns(_values(rules))
     timed = values.withColumn("event_timestamp", parse_time(F.col("time_text")))
     keyed = with_computed(with_computed(timed, "motivo", _reject_reason()), "event_key", _key())
     # A NaN price is hashed as such and only then stored as null.
@@ -90,20 +99,25 @@ def _chosen_fields(rules: PayloadRules) -> dict[str, Column]:
     }
 
 
+@cache
+def _texts() -> Column:
+    return F.transform(F.array(*(f"{name}_field" for name in _TEXTS)), payloads.text_of)
+
+
 @cache
 def _values(rules: PayloadRules) -> dict[str, Column]:
-    text, number = payloads.text_of, payloads.number_of
-    currency = F.col("currency_field")
+    text = {name: F.col("texts")[index] for index, name in enumerate(_TEXTS)}
+    no_currency = F.col("currency_field").isNull()
     return {
-        "component_id": text(F.col("id_field")),
-        "component_name": text(F.coalesce("name_field", "id_field")),
-        "price": number(F.col("price_field"), parse_number),
-        "currency": F.when(currency.isNull(), rules.default_currency).otherwise(text(currency)),
-        "cantidad": number(F.col("units_field"), parse_whole_number),
-        "monto": number(F.col("amount_field"), parse_number),
-        "forma_pago": text(F.col("payment_field")),
-        "cliente": text(F.col("customer_field")),
-        "time_text": F.coalesce(text(F.col("time_field")), "received_text"),
+        "component_id": text["id"],
+        "component_name": F.coalesce(text["name"], text["id"]),
+        "price": payloads.number_of(F.col("price_field"), parse_number),
+        "currency": F.when(no_currency, rules.default_currency).otherwise(text["currency"]),
+        "cantidad": payloads.number_of(F.col("units_field"), parse_whole_number),
+        "monto": payloads.number_of(F.col("amount_field"), parse_number),
+        "forma_pago": text["payment"],
+        "cliente": text["customer"],
+        "time_text": F.coalesce(text["time"], "received_text"),
     }
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from meterlake.cleaning.prices import DEFAULT_RULES, PayloadRules
 from meterlake.jobs.catch_up import catch_up
 from meterlake.jobs.migration import migrate
-from meterlake.jobs.price_load import rebuild_prices
+from meterlake.jobs.price_load import rebuild_prices, replay_quarantine
 from meterlake.jobs.run_due import publish_reports, run_due
 from meterlake.jobs.trip_load import MonthResult, backfill, load_month
 from meterlake.session import build_session
@@ -91,10 +91,16 @@ def _catch_up(lake: Lake, arguments: Arguments) -> None:
 def _rebuild_prices(lake: Lake, arguments: Arguments) -> None:
     """Build this lake's empty price table from the Bronze files of a lake."""
     source = Lake.at(lake.spark, arguments.source) if arguments.source else lake
-    lines = event_files.read_files(lake.spark, event_files.locations(event_files.list_files(source)))
+    locations = event_files.locations(event_files.list_files(source))
+    lines = event_files.read_files(lake.spark, locations)
     print(rebuild_prices(lake, lines, event_files.write_order(), arguments.rules))
 
 
+def _replay(lake: Lake, arguments: Arguments) -> None:
+    """Offer the quarantined events to Gold again, under the rules given with --rules."""
+    print(replay_quarantine(lake, arguments.rules))
+
+
 def _publish(lake: Lake, arguments: Arguments) -> None:
     """Refresh the dashboard's data sets."""
     lake.create_tables()
@@ -120,9 +126,8 @@ def _print_month(month: MonthResult) -> None:
 
 def _read_rules(path: str) -> PayloadRules:
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
-    return PayloadRules(
-        **{key: tuple(value) if isinstance(value, list) else value for key, value in settings.items()}
-    )
+    name_lists = {key: tuple(value) for key, value in settings.items() if isinstance(value, list)}
+    return PayloadRules(**settings | name_lists)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -165,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up)
     rebuild = command("rebuild-prices", _rebuild_prices)
     rebuild.add_argument("--source", help="the lake whose Bronze is read; by default this one")
+    command("replay-quarantine", _replay)
     command("publish", _publish)
 
     due = command("run-due", _run_due)

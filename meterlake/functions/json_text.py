@@ -10,6 +10,11 @@ _NO_BRACE = rf'[^"{{}}]++|{_STRING}'
 _UP_TO_BRACE = rf"\G(?:{_NO_BRACE})*+"
 # Objects nested this deep are matched by one pattern; deeper ones are found by counting braces.
 _PATTERN_DEPTH = 4
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 def is_blank(text: Column) -> Column:
@@ -17,29 +22,22 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"\P{IsWhite_Space}")
 
 
-def parse_document(text: Column) -> Column:
-    """Parse text into a variant for :func:`is_complete` and :func:`document_get`.
-
-    Spark's parser stops after the first value and ignores whatever follows. Parsing
-    ``[text,hash]`` exposes that: the text's hash comes second only if it is a single value.
-    """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-
-def is_complete(document: Column, text: Column) -> Column:
-    """Whether the text that a document was parsed from is exactly one JSON value. Never null."""
-    return F.try_variant_get(document, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
-
-
 def is_json(text: Column) -> Column:
     """Whether text is exactly one JSON value. Never null."""
-    return is_complete(parse_document(text), text)
+    sealed = F.try_parse_json(_seal(text))
+    return F.try_variant_get(sealed, "$.items[1].seal", "string").eqNullSafe(_hash(text))
 
 
-def document_get(document: Column, path: Column | str, data_type: str = "variant") -> Column:
-    """The value at a path such as ``.payload.id``; null if it is absent or of another type."""
-    return F.try_variant_get(document, F.concat(F.lit("$[0]"), F.lit(path)), data_type)
+def parse_sealed(text: Column, fields: str) -> Column:
+    """Parse text that should be one JSON object with some ``fields``, for :func:`unseal`."""
+    schema = f"items array<struct<{fields}, seal: string>>, unparsed string"
+    return F.from_json(_seal(text), schema, _STRICT_JSON)
+
+
+def unseal(sealed: Column, text: Column) -> Column:
+    """The struct that :func:`parse_sealed` read; null unless all of the text was that object."""
+    whole = sealed["unparsed"].isNull() & (F.get(sealed["items"], 1)["seal"] == _hash(text))
+    return F.when(whole, F.get(sealed["items"], 0))
 
 
 def is_string(value: Column) -> Column:
@@ -72,6 +70,16 @@ def outermost_objects(text: Column) -> Column:
     return F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern), 1)), unless_too_deep)[0]
 
 
+def _seal(text: Column) -> Column:
+    # Spark's parsers stop after the first value and ignore whatever follows. Putting the text in
+    # an array ahead of its own hash exposes that: the hash is second only after a single value.
+    return F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), _hash(text), F.lit('"}]}'))
+
+
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _object_pattern(depth: int) -> str:
     nested = f"|{_object_pattern(depth - 1)}" if depth > 1 else ""
     return rf"\{{(?:{_NO_BRACE}{nested})*+\}}"

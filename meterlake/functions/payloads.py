@@ -1,8 +1,8 @@
 """Looking values up in a loosely shaped payload under alternative field names.
 
 The expressions here read the columns of a parsed Bronze line. ``fields`` maps each top-level
-payload field to its text and answers nearly everything. The parsed ``document`` and the
-``line_text`` itself are consulted only where that text leaves the type or spelling open.
+payload field to its text and answers nearly everything. Only where that text leaves the JSON type
+open, as with ``0`` and ``"0"``, is the ``line_text`` parsed a second time.
 
 Senders leave values out in three ways, and each kind of field has its own rule:
 
@@ -18,7 +18,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.functions.json_text import document_get, is_string
+from meterlake.functions.json_text import is_string
+from meterlake.functions.numbers import key_form
 
 _UNSET_TEXTS = ("0", "0.0", "-0.0", "false", "[]", "{}")
 _USUAL_NAMES = 2
@@ -52,18 +53,26 @@ def first_present(names: Sequence[str]) -> Column:
 def text_of(name: Column) -> Column:
     """A field as text: a string as it is, null as null, anything else as compact JSON."""
     text = _text(name)
-    # Parsing drops the fraction of 7.0 and sorts the fields of objects.
-    suspect = text.rlike(r"\A(?:[\[{]|-?\d++\z)")
-    respelled = F.when(suspect, ~F.schema_of_variant(_value(name)).isin("STRING", "BIGINT"))
-    return F.when(respelled, _as_written(name)).otherwise(text)
+    # The parser spells 12500000.5 as 1.25000005E7.
+    has_exponent = text.contains("E") & text.rlike(r"\A-?\d\.\d+E") & ~is_string(_value(name))
+    return F.when(has_exponent, key_form(text.try_cast("double"))).otherwise(text)
 
 
 def number_of(name: Column, parse: Callable[[Column], Column]) -> Column:
     """A field as a double: a JSON number, 1 or 0 for a boolean, or a string that parses."""
     value = _value(name)
-    # Parsing drops the sign of -0.0.
-    text = F.when(_text(name) == "0", _as_written(name)).otherwise(_text(name))
-    return F.coalesce(parse(text), F.when(~is_string(value), value.try_cast("double")))
+    unquoted = F.when(name.isNotNull() & ~is_string(value), value.try_cast("double"))
+    return F.coalesce(parse(_text(name)), unquoted)
+
+
+def field_count() -> Column:
+    """The number of distinct top-level fields."""
+    return F.array_size(F.map_keys("fields"))
+
+
+def typed_fields() -> Column:
+    """The top-level fields as a map from name to variant, at the cost of a second parse."""
+    return F.try_variant_get(F.try_parse_json("line_text"), "$.payload", "map<string, variant>")
 
 
 def _first(names: Sequence[str], qualifies: Callable[[Column], Column]) -> Column:
@@ -81,10 +90,4 @@ def _text(name: Column) -> Column:
 
 
 def _value(name: Column) -> Column:
-    return document_get(F.col("document"), F.concat(F.lit('.payload["'), name, F.lit('"]')))
-
-
-def _as_written(name: Column) -> Column:
-    written = F.from_json("line_text", "payload map<string, string>")["payload"]
-    occurrences = F.filter(F.map_entries(written), lambda entry: entry["key"] == name)
-    return F.try_element_at(occurrences, F.lit(-1))["value"]
+    return typed_fields()[name]

@@ -2,7 +2,7 @@
 
 Spark splits the nodes into blocks with a bounded number of edges. Each task moves its nodes, one
 after another, to the neighbouring community that raises modularity most, while the nodes of other
-blocks stay where the last pass left them. Spark then contracts each community to one node, and
+blocks stay where the last pass left them. Spark then collapses each community to one node, and
 the same is done on that smaller graph until nothing merges any more.
 """
 
@@ -30,31 +30,28 @@ def find_communities(links: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -
     It is read several times and should be materialized. The same links give the same groups.
     """
     graph, members = links, _singletons(links)
-    while True:
-        edges, nodes, weight = graph.selectExpr(
-            "count(*)", "count(DISTINCT src)", "sum(weight)"
-        ).first()
-        if not edges:
-            break
+    edges, nodes, weight = _measure(graph)
+    while edges:
         level = _improve(graph, weight, blocks=math.ceil(edges / edges_per_block))
-        if level.select("community").distinct().count() == nodes:
+        graph, nodes_before = materialize(_collapse(graph, level)), nodes
+        edges, nodes, _ = _measure(graph)
+        if nodes == nodes_before:
             break
         parents = level.selectExpr("node AS community", "community AS parent")
         members = members.join(parents, "community").selectExpr("node", "parent AS community")
-        graph = materialize(_contract(graph, level))
 
     # A node that moves on can leave its community in pieces. Parting those only raises modularity.
-    members = materialize(members)
-    inside = _label_ends(links, members).filter("src_community = dst_community")
-    loops = members.selectExpr("node AS src", "node AS dst")
-    pieces = connected_components(inside.select("src", "dst").union(loops))
-    return pieces.withColumnRenamed("component", "community")
+    # A link between two communities becomes a loop, so that no node drops out of the graph.
+    inside = _label_ends(links, materialize(members)).selectExpr(
+        "src", "if(src_community = dst_community, dst, src) AS dst"
+    )
+    return connected_components(inside).withColumnRenamed("component", "community")
 
 
 def modularity(links: DataFrame, members: DataFrame) -> float:
     """The weighted modularity of a grouping, at resolution 1."""
     communities = (
-        _contract(links, members)
+        _collapse(links, members)
         .groupBy("src")
         .agg(F.expr("sum(weight) AS degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside"))
     )
@@ -62,6 +59,10 @@ def modularity(links: DataFrame, members: DataFrame) -> float:
     return communities.selectExpr(score).first()[0]
 
 
+def _measure(graph: DataFrame) -> tuple[int, int, int]:
+    return graph.selectExpr("count(*)", "count(DISTINCT src)", "sum(weight)").first()
+
+
 def _singletons(graph: DataFrame) -> DataFrame:
     return graph.selectExpr("src AS node", "src AS community").distinct()
 
@@ -75,7 +76,7 @@ def _label_ends(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return graph
 
 
-def _contract(graph: DataFrame, members: DataFrame) -> DataFrame:
+def _collapse(graph: DataFrame, members: DataFrame) -> DataFrame:
     return (
         _label_ends(graph, members)
         .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 500_000
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key by ``order``, whole, with the key's row count as ``copies``.
+def keep_first(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """The first row of each key by ``order``, or some ``columns`` of it, and the key's ``copies``.
 
     ``order`` must have no ties within a key. As an aggregate this shrinks each key to one row per
     task before the shuffle, so a key with billions of copies costs no more than any other.
     """
-    others = [name for name in rows.columns if name not in keys]
+    others = [name for name in columns or rows.columns if name not in keys]
     grouped = rows.groupBy(*keys)
     copies = F.count("*").alias("copies")
     if len(order) == 1:

@@ -18,6 +18,7 @@ from meterlake.session import materialize
 # Where a task works on a block of nodes in memory, blocks are cut to about this many edges.
 EDGES_PER_BLOCK = 500_000
 _HOPS_PER_PASS = 4
+_SETTLED_NODES = "src bigint, outflow double, score double, moved double"
 
 
 def page_rank(
@@ -47,12 +48,10 @@ def page_rank(
     nodes = edges.groupBy("src").agg(
         F.sum("weight").alias("outflow"), F.lit(1 / (1 - damping)).alias("score")
     )
-    moved = 1.0
+    solve, moved = _block_solver(damping, tolerance), 1.0
     while moved > tolerance:
         blocks = edges.join(nodes, "src").withColumn("block", block).groupBy("block")
-        settled = blocks.applyInPandas(
-            _block_solver(damping, tolerance), "src long, outflow double, score double, moved double"
-        )
+        settled = blocks.applyInPandas(solve, _SETTLED_NODES)
         nodes, moved = _store(settled, F.sum("moved") / F.sum("score"))
     total = nodes.agg(F.sum("score")).scalar()
     return nodes.select(F.col("src").alias("node"), (F.col("score") / total).alias("score"))

@@ -18,9 +18,10 @@ from pyspark.sql.types import ArrayType
 from meterlake.functions.times import MICROSECOND_JSON
 from meterlake.session import shuffle_width
 
-_MIN_SLICES = 128
-_MAX_SLICES = 20_000
+_MIN_SLICES = 64
+_MAX_SLICES = 2**15
 _SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 8
 
 
 class Measure(ABC):
@@ -124,11 +125,11 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
         self._by = list(by)
         self._order = list(order)
-        self._slice = _slice_number(rows.select(*by, *order))
+        self._levels = _cut_tree(rows.select(*by, *order))
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to ``rows``, shuffling them once."""
-        sliced = rows.withColumn("_slice", self._slice)
+        sliced = self._with_slice(rows)
         same_part = [sliced["_slice"] == F.col("_part._slice")]
         same_part += [sliced[name].eqNullSafe(F.col(f"_part.{name}")) for name in self._by]
         # A cut splits at most one group, so there are at most two carries per cut.
@@ -141,6 +142,15 @@ class OrderedGroups:
         ]
         return joined.select(*rows.columns, *results)
 
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Walk down the tree of cuts, taking one bit of the slice number at each level."""
+        rows = rows.withColumns({"_key": F.struct(*self._by, *self._order), "_slice": F.lit(0)})
+        so_far, key = F.col("_slice"), F.col("_key")
+        for cuts in self._levels:
+            above = (F.get(cuts, so_far) <= key).eqNullSafe(True)
+            rows = rows.withColumn("_slice", 2 * so_far + above.cast("int"))
+        return rows.drop("_key")
+
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self._order)
         summaries = sliced.groupBy("_slice", *self._by).agg(
@@ -183,20 +193,20 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _slice_number(keys: DataFrame) -> Column:
-    """The number of cuts at or below a row's key, found by binary search."""
+def _cut_tree(keys: DataFrame) -> list[Column]:
+    """The levels of a binary search tree over the keys: the median, the quartiles and so on."""
     wanted = _SLICES_PER_TASK * shuffle_width(keys.sparkSession)
-    wanted = min(max(wanted, _MIN_SLICES), _MAX_SLICES)
-    most = 2 * wanted - 1
-    key = F.struct(*keys.columns)
+    depth = (min(max(wanted, _MIN_SLICES), _MAX_SLICES) - 1).bit_length()
+    sample_size = _SAMPLES_PER_SLICE * 2**depth
 
-    sample = keys.sample(min(1.0, wanted / max(keys.count(), 1)), seed=0)
-    picked = F.slice(F.collect_set(key), 1, most)
-    cuts_json = sample.agg(F.to_json(picked, MICROSECOND_JSON)).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(keys.schema), MICROSECOND_JSON))
+    # The sample travels as JSON, which turns into one constant per level at any size.
+    sample = keys.sample(min(1.0, sample_size / max(keys.count(), 1)), seed=0)
+    in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
+    as_json = F.transform(in_order, lambda key: F.to_json(key, MICROSECOND_JSON))
+    texts = sample.agg(as_json).first()[0]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+    def level(width: int) -> Column:
+        cuts = [texts[len(texts) * odd // (2 * width)] for odd in range(1, 2 * width, 2)]
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema), MICROSECOND_JSON)
 
-    strides = [2**bit for bit in reversed(range(most.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    return [level(2**height) for height in range(depth)] if texts else []

@@ -59,9 +59,9 @@ LOAD_TIME = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
 PRICE_COLUMNS = """event_key, component_id, component_name, price, currency, cantidad, monto,
     forma_pago, cliente, event_timestamp, received_at"""
 
-# Defines judged_trips (with motivo), valid_trips (with trip_key) and silver_trips.
+# Defines checked_trips (with motivo), valid_trips (with trip_key) and silver_trips.
 CLEAN_TRIPS_SQL = f"""
-judged_trips AS (
+checked_trips AS (
     SELECT *, CASE
         WHEN strftime(tpep_pickup_datetime, '%Y-%m') IS DISTINCT FROM periodo THEN 'month'
         WHEN trip_distance IS NULL OR isnan(trip_distance) OR trip_distance < 0 THEN 'distance'
@@ -77,7 +77,7 @@ judged_trips AS (
 valid_trips AS (
     SELECT *, md5(concat_ws('|', vendorid, {_clock_text("tpep_pickup_datetime", " ")},
                             pulocationid, dolocationid, fare_amount)) AS trip_key
-    FROM judged_trips WHERE motivo IS NULL
+    FROM checked_trips WHERE motivo IS NULL
 ),
 silver_trips AS (
     SELECT periodo, trip_key, vendorid AS vendor_id,
@@ -134,8 +134,8 @@ line_events AS (
 )"""
 
 
-def clean_events(events: str) -> str:
-    """Define ``judged_<events>``: the events with their price columns, ``motivo`` and key."""
+def clean_events(events: str, more_price_fields: str = "") -> str:
+    """Define ``checked_<events>``: the events with their price columns, ``motivo`` and key."""
     return f"""
     {events}_fields AS (
         SELECT position, map(list(key), list(value)) AS fields
@@ -148,7 +148,7 @@ def clean_events(events: str) -> str:
     {events}_choices AS (
         SELECT *,
                {_first_field(_ID_FIELDS, _EMPTY)} AS id_field,
-               {_first_field(_PRICE_FIELDS, _EMPTY)} AS price_field,
+               {_first_field(f"{_PRICE_FIELDS} {more_price_fields}", _EMPTY)} AS price_field,
                {_first_field("producto component_name nombre name", _UNSET)} AS name_field,
                {_first_field("fecreg timestamp event_timestamp fecha date", _UNSET)} AS time_field,
                coalesce({_first_field("forma_pago", _UNSET)}, 'payment_method') AS payment_field,
@@ -169,7 +169,7 @@ def clean_events(events: str) -> str:
                {_readable_time("time_text")} AS event_timestamp
         FROM {events}_choices
     ),
-    judged_{events} AS (
+    checked_{events} AS (
         SELECT *,
                {no_nan("raw_price")} AS price,
                {no_nan("raw_amount")} AS monto,

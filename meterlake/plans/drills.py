@@ -19,7 +19,7 @@ from meterlake.jobs.catch_up import catch_up, pending_files
 from meterlake.jobs.trip_load import load_month
 from meterlake.plans.cleaning_sql import CLEAN_MESSAGES_SQL, first_unseen
 from meterlake.plans.price_loads import PENDING_EVENTS_SQL
-from meterlake.plans.trial import TRIAL_TIME, outcome_table, trial_lake
+from meterlake.plans.trial import TRIAL_TIME, added_prices, outcome_table, trial_lake
 from meterlake.plans.trip_loads import UNSEEN_TRIPS_SQL
 from meterlake.sources import event_files, quarantine
 from meterlake.sources.lake import Lake, utc_now
@@ -167,15 +167,17 @@ def price_live_restart(
     early = F.col("received_at") < crash_at
     for arrived, fault in ((early, "audit"), (~early, None)):
         messages.filter(arrived).write.parquet(inbox, mode="append")
+        stream = spark.readStream.schema(messages.schema).parquet(inbox)
         with unavailable(lake, fault) as disturbed:
-            load_waiting_messages(disturbed, spark.readStream.schema(messages.schema).parquet(inbox))
+            load_waiting_messages(disturbed, stream)
 
     arrival_day = hour_folder("received_at")["dt"]
     stored = (
         event_files.read_intake(lake)
-        .select(event_files.folder_of("file_path")["dt"].alias("dt"), F.lit("bronze").alias("layer"))
+        .withColumns(event_files.folder_of("file_path"))
+        .select("dt", F.lit("bronze").alias("layer"))
         .union(quarantine.read_messages(lake).select("dt", F.lit("quarantine")))
-        .union(_added_prices(lake, snapshot).select(arrival_day, F.lit("gold")))
+        .union(added_prices(lake, snapshot).select(arrival_day, F.lit("gold")))
         .union(messages.select(arrival_day, F.lit("inbox")))
     )
     return stored.groupBy("dt").agg(
@@ -192,7 +194,7 @@ SELECT strftime(received_at, '%Y-%m-%d') AS dt, count(event_no) AS bronze_events
 FROM (
     SELECT received_at, motivo FROM routed_messages
     UNION ALL BY NAME SELECT received_at, event_no FROM message_events
-    UNION ALL BY NAME SELECT received_at, event_key FROM ({first_unseen("judged_message_events")})
+    UNION ALL BY NAME SELECT received_at, event_key FROM ({first_unseen("checked_message_events")})
 )
 GROUP BY dt
 """
@@ -214,18 +216,14 @@ def price_outage_recovery(
 
     loaded_by = F.when(F.col("load_ts") == TRIAL_TIME, "live").otherwise("catch_up")
     columns = ("event_key", "component_id", "price", "cliente", "event_timestamp", "received_at")
-    return _added_prices(lake, snapshot).select(*columns, loaded_by.alias("loaded_by"))
+    return added_prices(lake, snapshot).select(*columns, loaded_by.alias("loaded_by"))
 
 
 PRICE_OUTAGE_RECOVERY_SQL = f"""
 WITH {CLEAN_MESSAGES_SQL}, landed AS (
-    SELECT *, received_at::DATE = '2026-03-29' AS missed FROM judged_message_events
+    SELECT *, received_at::DATE = '2026-03-29' AS missed FROM checked_message_events
 )
 SELECT event_key, component_id, price, cliente, event_timestamp, received_at,
        if(missed, 'catch_up', 'live') AS loaded_by
 FROM ({first_unseen("landed", "missed, position")})
 """
-
-
-def _added_prices(lake: Lake, snapshot: Snapshot) -> DataFrame:
-    return lake.prices.read().join(snapshot.read("component_prices"), "event_key", "left_anti")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.cleaning.envelopes import field_count, parse_lines, sent_payload
+from meterlake.cleaning.envelopes import parse_lines, sent_payload
 from meterlake.cleaning.messages import receipts
+from meterlake.functions.payloads import field_count
 from meterlake.plans.cleaning_sql import CLEAN_MESSAGES_SQL, MESSAGE_EVENTS_SQL, first_unseen
 from meterlake.plans.trial import trial_lake
 from meterlake.reports import message_quality
@@ -81,11 +82,11 @@ def failed_message_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 FAILED_MESSAGE_REASONS_SQL = f"""
 WITH {CLEAN_MESSAGES_SQL}, failed AS (
-    SELECT message_id, count(*)::INTEGER AS n_rejected FROM judged_message_events
+    SELECT message_id, count(*)::INTEGER AS n_rejected FROM checked_message_events
     GROUP BY message_id HAVING count(motivo) = count(*)
 )
 SELECT message_id, event_no, motivo, n_rejected
-FROM judged_message_events JOIN failed USING (message_id) WHERE motivo != 'negative_price'
+FROM checked_message_events JOIN failed USING (message_id) WHERE motivo != 'negative_price'
 QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY event_no) <= 3
 """
 
@@ -98,11 +99,11 @@ def message_load_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 MESSAGE_LOAD_COUNTERS_SQL = f"""
 WITH {CLEAN_MESSAGES_SQL}, loaded AS (
-    SELECT position, true AS is_new FROM ({first_unseen("judged_message_events")})
+    SELECT position, true AS is_new FROM ({first_unseen("checked_message_events")})
 )
 SELECT message_id, count(*) AS registros_leidos, count(motivo) AS registros_rechazados,
        count(event_key) - count(DISTINCT event_key) AS registros_duplicados,
        count(DISTINCT event_key) - count(is_new) AS already_loaded,
        count(is_new) AS registros_cargados
-FROM judged_message_events LEFT JOIN loaded USING (position) GROUP BY message_id
+FROM checked_message_events LEFT JOIN loaded USING (position) GROUP BY message_id
 """

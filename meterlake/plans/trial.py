@@ -41,6 +41,11 @@ def database_trial_lake(snapshot: Snapshot, database: Database | None) -> Lake:
     return lake
 
 
+def added_prices(lake: Lake, snapshot: Snapshot) -> DataFrame:
+    """The price events that a trial lake's Gold has gained over the snapshot's."""
+    return lake.prices.read().join(snapshot.read("component_prices"), "event_key", "left_anti")
+
+
 def outcome_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows about runs, such as one per month or attempt, as a DataFrame."""
     struct = StructType.fromDDL(schema)

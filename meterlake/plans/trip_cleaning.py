@@ -49,7 +49,7 @@ def trip_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TRIP_REJECTS_SQL = f"""
-WITH {CLEAN_TRIPS_SQL} SELECT row_id, periodo, motivo FROM judged_trips WHERE motivo IS NOT NULL
+WITH {CLEAN_TRIPS_SQL} SELECT row_id, periodo, motivo FROM checked_trips WHERE motivo IS NOT NULL
 """
 
 
@@ -90,7 +90,7 @@ SELECT periodo, vendorid, count(*) AS n_rows,
        count(*) FILTER (pulocationid IS NULL OR dolocationid IS NULL) AS bad_zone,
        count(*) FILTER (motivo IS NULL) AS n_valid,
        count(motivo) / count(*) AS reject_rate
-FROM judged_trips GROUP BY ALL
+FROM checked_trips GROUP BY ALL
 """
 
 

@@ -17,14 +17,15 @@ from meterlake.plans.price_loads import PENDING_EVENTS_SQL
 from meterlake.plans.trial import trial_lake
 from meterlake.plans.trip_loads import UNSEEN_TRIPS_SQL
 from meterlake.reports.fares import route_fares
-from meterlake.reports.gold_quality import column_inventory
-from meterlake.schemas import BUSINESS_COLUMNS, PRICES
+from meterlake.reports.gold_quality import column_inventory, constraint_violations
+from meterlake.schemas import AUDIT, BUSINESS_COLUMNS, PRICES, TRIPS
 from meterlake.session import scratch_folder
 from meterlake.sources.lake import GOLD
 from meterlake.sources.snapshot import Snapshot
 from meterlake.sources.trip_files import split_by_month
 
-_TABLES = ("taxi_trips", "component_prices", "control_ejecucion")
+_SPECS = (TRIPS, PRICES, AUDIT)
+_TABLES = tuple(spec.name for spec in _SPECS)
 
 
 def gold_tables_init(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +55,28 @@ GOLD_TABLES_INIT_SQL = " UNION ALL ".join(
 )
 
 
+def gold_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the rows of Gold and the audit that break a key, not-null or length constraint."""
+    snapshot = Snapshot(spark, folder)
+    checks = [constraint_violations(spec, snapshot.read(spec.name)) for spec in _SPECS]
+    return reduce(DataFrame.union, checks)
+
+
+GOLD_CONSTRAINT_CHECK_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{spec.name}' AS table_name, '{column}' AS column_name, '{rule}' AS rule,
+           count(*) AS n_rows, count(*) FILTER (broken) AS n_violations
+    FROM (SELECT {broken} AS broken FROM {spec.name})
+    """
+    for spec in _SPECS
+    for rule, column, broken in [
+        ("unique", spec.key, f"lag({spec.key}) OVER (ORDER BY {spec.key}) = {spec.key}"),
+        *(("not_null", name, f"{name} IS NULL") for name in spec.required),
+        *(("max_length", name, f"length({name}) > {n}") for name, n in spec.max_lengths.items()),
+    ]
+)
+
+
 def price_table_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate a price table of the older layout twice, load newer events, and return the table."""
     snapshot = Snapshot(spark, folder)
@@ -129,7 +152,7 @@ WITH {UNSEEN_TRIPS_SQL}, {PENDING_EVENTS_SQL}, {CLEAN_MESSAGES_SQL},
 waiting AS (
     SELECT 1 AS turn, * FROM pending_events
     UNION ALL BY NAME
-    SELECT 2 AS turn, * FROM judged_message_events
+    SELECT 2 AS turn, * FROM checked_message_events
 ),
 gold_trips AS (FROM taxi_trips UNION ALL BY NAME FROM due_trips),
 gold_prices AS (

@@ -9,6 +9,7 @@ from meterlake.functions.times import seconds_between
 from meterlake.operators.dedupe import keep_first
 from meterlake.operators.joins import salted_join
 from meterlake.operators.medians import exact_median
+from meterlake.schemas import TableSpec
 
 # The classes of lateness, as the seconds from and below which a delay belongs to each.
 _DELAY_CLASSES = {
@@ -33,6 +34,29 @@ def column_inventory(table_name: str, rows: DataFrame) -> DataFrame:
     return counted.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
 
 
+def constraint_violations(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """How many rows break each declared constraint of a table.
+
+    A database refuses such rows. Parquet does not, so this is how to notice a second writer or a
+    file that was copied in by hand. The rows beyond the first of a key break its uniqueness.
+    """
+    checks = [("unique", spec.key, f"count({spec.key}) - count(DISTINCT {spec.key})")]
+    checks += [("not_null", name, f"count_if({name} IS NULL)") for name in spec.required]
+    checks += [
+        ("max_length", name, f"count_if(length({name}) > {limit})")
+        for name, limit in spec.max_lengths.items()
+    ]
+    results = [
+        F.expr(
+            f"struct('{column}' AS column_name, '{rule}' AS rule,"
+            f" count(*) AS n_rows, {violations} AS n_violations)"
+        )
+        for rule, column, violations in checks
+    ]
+    counted = rows.agg(F.array(*results).alias("results"))
+    return counted.select(F.lit(spec.name).alias("table_name"), F.inline("results"))
+
+
 def same_instant_duplicates(prices: DataFrame) -> DataFrame:
     """Events that escaped deduplication because one instant was spelled in different ways."""
     same = ["component_id", "event_timestamp", "price"]

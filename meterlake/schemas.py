@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from typing import Literal
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -13,11 +14,11 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class TimePartition:
-    """A partition column that holds a time column spelled with a date pattern."""
+    """A partition column that holds the date on which a time column's day or month begins."""
 
     name: str
     source: str
-    pattern: str
+    unit: Literal["day", "month"]
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ TRIPS = TableSpec(
         "load_ts",
     ),
     max_lengths={"trip_key": 64},
-    partition=TimePartition("periodo", "pickup_datetime", "yyyy-MM"),
+    partition=TimePartition("pickup_month", "pickup_datetime", "month"),
     sort_by=("pu_location_id", "do_location_id"),
 )
 
@@ -134,7 +135,7 @@ PRICES = TableSpec(
         "forma_pago": 50,
         "cliente": 200,
     },
-    partition=TimePartition("event_date", "event_timestamp", "yyyy-MM-dd"),
+    partition=TimePartition("event_date", "event_timestamp", "day"),
     sort_by=("component_id", "event_timestamp"),
 )
 

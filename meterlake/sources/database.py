@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import sys
 import uuid
@@ -10,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from meterlake.schemas import TableSpec
 from meterlake.session import checkpoint, runs_in_one_process
 from meterlake.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 _SQL_TYPES = {
     "int": "INTEGER",
     "bigint": "BIGINT",
@@ -30,6 +34,7 @@ _SQL_TYPES = {
 _LONGEST_TEXT = 16_000
 _LARGEST_DOUBLE = sys.float_info.max
 _HEX_PREFIXES = 16**4
+_INSERT_RETRIES = 2
 
 
 @dataclass(frozen=True)
@@ -79,14 +84,7 @@ class DatabaseTable(Table):
 
     def append(self, rows: DataFrame) -> int:
         # Fixing the rows first keeps a query that reads this table from seeing its own inserts.
-        rows = checkpoint(self._swap_extremes(self._conform(rows), INFINITY, _LARGEST_DOUBLE))
-        count = rows.count()
-        if count:
-            options = {"batchsize": str(self.database.rows_per_statement)}
-            self._in_transactions(rows, count).write.jdbc(
-                self.database.url, self.spec.name, "append", {**self.database.properties, **options}
-            )
-        return count
+        return self._insert(checkpoint(rows))
 
     def append_unseen(self, rows: DataFrame) -> int:
         time = self.spec.partition.source
@@ -99,7 +97,22 @@ class DatabaseTable(Table):
         if not count:
             return 0
         period = f"\"{time}\" BETWEEN '{earliest} 00:00:00' AND '{latest} 00:00:00'"
-        return self.append(drop_known(rows, self._scan(period), self.spec.key, count))
+
+        def missing() -> DataFrame:
+            return checkpoint(drop_known(rows, self._scan(period), self.spec.key, count))
+
+        unseen = remaining = missing()
+        for _ in range(_INSERT_RETRIES):
+            try:
+                self._insert(remaining)
+                break
+            except Py4JJavaError as error:
+                # A task that is lost after its commit runs again and collides with its own rows.
+                logger.warning("Retrying the insert into %s: %.300s", self.spec.name, error)
+                remaining = missing()
+        else:
+            self._insert(remaining)
+        return unseen.count()
 
     def add_missing_columns(self) -> list[str]:
         missing = list(self.spec.without(self._scan().columns).columns)
@@ -133,6 +146,17 @@ class DatabaseTable(Table):
             properties={**self.database.properties, **options},
         )
 
+    def _insert(self, rows: DataFrame) -> int:
+        count = rows.count()
+        if count:
+            rows = self._swap_extremes(self._conform(rows), INFINITY, _LARGEST_DOUBLE)
+            options = {"batchsize": str(self.database.rows_per_statement)}
+            # In key order, each writer fills its own stretch of the unique index.
+            self._in_transactions(rows, count).sortWithinPartitions(self.spec.key).write.jdbc(
+                self.database.url, self.spec.name, "append", {**self.database.properties, **options}
+            )
+        return count
+
     def _in_transactions(self, rows: DataFrame, count: int) -> DataFrame:
         """Spark commits once per partition, so give each at most one transaction's rows."""
         size = self.database.rows_per_transaction

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.schemas import MESSAGE_ORDER
 from meterlake.sources import files
 from meterlake.sources.lake import BRONZE_DELIVERED, BRONZE_INTAKE, Lake
 
@@ -32,11 +33,10 @@ def hour_folder_of(file_path: Column | str) -> Column:
     return F.substring_index(file_path, "/", 2)
 
 
-def write_order() -> list[Column]:
+def write_order(within_file: Sequence[str] = ("block_start", "line_id")) -> list[Column | str]:
     """The order of parsed lines: by hour, then by arrival where known, else by file and line."""
-    arrival = F.when(F.col("message_id").isNotNull(), F.col("received_at"))
-    rest = ("message_id", "event_no", "file_path", "block_start", "line_id")
-    return [hour_folder_of("file_path"), arrival, *map(F.col, rest)]
+    arrival = F.when(F.col("event_no").isNotNull(), F.struct(*MESSAGE_ORDER, "event_no"))
+    return [hour_folder_of("file_path"), arrival, "file_path", *within_file]
 
 
 def list_files(lake: Lake) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -89,40 +90,27 @@ class ParquetTable(Table):
     def read(self) -> DataFrame:
         return self._scan([self.path])
 
-    def read_partitions(self, values: list[str]) -> DataFrame:
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
-        folders = [f"{self.path}/{self.spec.partition.name}={value}" for value in values]
-        return self._scan([folder for folder in folders if files.exists(self.spark, folder)])
+        return self._scan(self._existing_folders(values))
 
     def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
         """How many of the rows belong to each partition. The calendar bounds its size."""
-        return dict(rows.groupBy(self._partition_value()).count().collect())
+        sizes = rows.groupBy(self._partition_value().alias("value")).count()
+        return dict(sizes.selectExpr("string(value)", "count").collect())
 
     def append(self, rows: DataFrame) -> int:
-        rows = self._conform(rows)
-        metrics = [F.count("*").alias("rows")]
-        layout = [self.spec.partition.name] if self.spec.partition else []
-        if layout:
-            rows = rows.withColumn(layout[0], self._partition_value())
-            metrics.append(F.collect_set(layout[0]).alias("partitions"))
-
-        # Rebalancing merges small partitions into one task and splits large ones over many.
-        written = Observation()
-        arranged = rows.hint("rebalance", *layout).observe(written, *metrics)
-        if layout or self.spec.sort_by:
-            arranged = arranged.sortWithinPartitions(*layout, *self.spec.sort_by)
-        arranged.write.options(**self._commit_options()).parquet(
-            self.path, mode="append", partitionBy=layout
-        )
-        self._announce(written.get.get("partitions", []))
-        return written.get["rows"]
+        return self._write(rows, rebalance=True)
 
     def append_unseen(self, rows: DataFrame) -> int:
         sizes = self.partition_sizes(rows)
         if not sizes:
             return 0
-        stored = self.read_partitions(list(sizes))
-        return self.append(drop_known(rows, stored, self.spec.key, sum(sizes.values())))
+        folders = self._existing_folders(sizes)
+        if folders:
+            rows = drop_known(rows, self._scan(folders), self.spec.key, sum(sizes.values()))
+        # Rows of a single partition need no shuffle to come out as one file per task.
+        return self._write(rows, rebalance=len(sizes) > 1)
 
     def add_missing_columns(self) -> list[str]:
         missing = self.spec.without(self.spark.table(self.name).columns).columns
@@ -130,12 +118,36 @@ class ParquetTable(Table):
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(missing)})")
         return list(missing)
 
+    def _write(self, rows: DataFrame, rebalance: bool) -> int:
+        rows = self._conform(rows)
+        metrics = [F.count("*").alias("rows")]
+        layout = [self.spec.partition.name] if self.spec.partition else []
+        if layout:
+            rows = rows.withColumn(layout[0], self._partition_value())
+            metrics.append(F.collect_set(layout[0]).cast("array<string>").alias("partitions"))
+        if rebalance:
+            # This merges small partitions into one task and splits large ones over many.
+            rows = rows.hint("rebalance", *layout)
+
+        written = Observation()
+        rows = rows.observe(written, *metrics)
+        if layout or self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*layout, *self.spec.sort_by)
+        rows.write.options(**self._commit_options()).parquet(self.path, "append", layout)
+        self._announce(written.get.get("partitions", []))
+        return written.get["rows"]
+
     def _stored_schema(self) -> str:
-        layout = {self.spec.partition.name: "string"} if self.spec.partition else {}
+        layout = {self.spec.partition.name: "date"} if self.spec.partition else {}
         return ddl({**self.spec.columns, **layout})
 
     def _partition_value(self) -> Column:
-        return F.date_format(self.spec.partition.source, self.spec.partition.pattern)
+        day = F.to_date(self.spec.partition.source)
+        return F.trunc(day, "month") if self.spec.partition.unit == "month" else day
+
+    def _existing_folders(self, values: Iterable[str]) -> list[str]:
+        any_value = "{" + ",".join(values) + "}"
+        return files.glob(self.spark, self.path, f"{self.spec.partition.name}={any_value}")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.spec.columns))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.ordered import OrderedGroups, Previous
 from meterlake.reports.price_series import positive_prices
+from meterlake.session import persisted
 from meterlake.sources.lake import VIEWS, Lake
 from meterlake.sources.upserts import LoadLog
 from meterlake.streaming.views import LiveView
@@ -40,14 +41,11 @@ class PriceAlerts(LiveView):
         return super().start(events, interval)
 
     def merge(self, batch: DataFrame, load: str) -> None:
-        batch.persist()
-        try:
+        with persisted(batch):
             # The alerts go first: until the last prices move on, a replay finds the same ones.
             self.alerts.append(load, self._alerts_in(batch))
             last = F.max_by("price", F.struct(*_ARRIVAL)).alias("price")
             self.table.upsert(load, batch.groupBy("component_id").agg(last))
-        finally:
-            batch.unpersist()
 
     def read(self) -> DataFrame:
         """All alerts raised so far."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.reports.customers import with_customer
+from meterlake.session import persisted
 from meterlake.sources.lake import Lake
 from meterlake.streaming.views import LiveView
 
@@ -44,14 +45,11 @@ class CustomerSessions(LiveView):
         # Events in one gap-long stretch of the clock always share a session. Combining them first
         # leaves even the busiest customer a number of rows that the calendar bounds.
         stretch = F.window("session_start", f"{self._gap_micros} microseconds")
-        fresh = _combine(batch.withColumn("piece", stretch)).persist()
-        try:
+        with persisted(_combine(batch.withColumn("piece", stretch))) as fresh:
             stored = self.table.lookup(fresh.select("cliente"))
             pieces = stored.unionByName(fresh)
             sessions = _combine(pieces.withColumn("piece", self._session_number()))
             self.table.upsert(load, sessions, remove=stored)
-        finally:
-            fresh.unpersist()
 
     def _session_number(self) -> Column:
         in_order = Window.partitionBy("cliente").orderBy("session_start")

@@ -28,7 +28,8 @@ from tests.rows import (
 
 # JSON texts of values, in every spelling that the rules tell apart.
 _ANY_VALUE = """null "" 0 0.0 -0.0 false true [] {} "0" "false" "[]" "null" 7 7.0 "7" 1.50 -2.5 1e3
-    [1,"a"] {"z":1.0,"a":[]} "Ñandú" "🔌" "true" 123456789012345678901234567890""".split()
+    [1,"a"] {"z":1.0,"a":[]} "Ñandú" "🔌" "true" "1.0E7" 12500000.5
+    123456789012345678901234567890""".split()
 _NUMBERS = """5 5.0 "5" "5.0" 3.7 "3.7" "007" "7." ".5" "1e3" "1_990" "1__9" "_1" "12,5" "120f"
     "0x1p3" "+45" "-1" -0.01 "NaN" "-nan" "inf" "-Infinity" 1e400 19000000 0.0004 2.5e-5 1e16
     2147483647 2147483648 -2147483648.5 -2147483649 "99999999999" "."
@@ -57,10 +58,10 @@ _TIMES = [
 _LONG_TEXTS = [json.dumps("🔌" * size) for size in (10, 11, 50, 51, 60, 61, 200, 201)]
 _FIELDS = {
     ("id_producto", "id", "producto", "name", "sku", "componente", "ID"): _LONG_TEXTS,
-    ("precio", "price", "monto", "importe", "cantidad"): _NUMBERS,
+    ("precio", "price", "monto", "importe", "cantidad", "tarifa"): _NUMBERS,
     ("fecreg", "timestamp", "date"): _TIMES,
     ("currency", "moneda", "forma_pago", "payment_method", "cliente", "customer"): _LONG_TEXTS,
-    ("a.b", "", "payload", "arrival"): ['"}]{\\"\\\\"', '{"a":{"b":{"c":{"d":{"e":[{}]}}}}}'],
+    ("a.b", "", "payload", "seal"): ['"}]{\\"\\\\"', '{"a":{"b":{"c":{"d":{"e":[{}]}}}}}'],
 }
 _UNUSABLE_BODIES = [
     None,
@@ -78,7 +79,7 @@ _UNUSABLE_BODIES = [
     " null ",
     '"[{}]"',
 ]
-_BAD_LINES = [
+_ODD_LINES = [
     "",
     " \t",
     " ",
@@ -88,6 +89,13 @@ _BAD_LINES = [
     envelope(bid("A")) + "}",
     envelope(bid("A")) + envelope(bid("B")),
     f"[{envelope(bid('A'))}]",
+    envelope({"id": "A", "tarifa": 3, "cliente": "one"}),
+    envelope({"id": "A", "tarifa": 3, "cliente": "two"}),
+    envelope('{"id": "A", "price": tru, "cantidad": 1}'),
+    envelope('{"id": "A", "price": NaN}'),
+    envelope("{'id': 'A', 'price': 1}"),
+    envelope(bid("A")).replace('"e"', '"e", "extra": [1,]'),
+    envelope(bid("A")).replace('"e"', '"e", "seal": [], "event_no": {}, "message_id": "x"'),
     envelope("[]"),
     envelope("null"),
     envelope('"{}"'),
@@ -138,7 +146,7 @@ def _messages(chance: random.Random) -> list[dict]:
 
 def _lines(chance: random.Random) -> list[dict]:
     arrivals = ["2026-03-28", "2026-03-28T12:00:00+00:00", "2026-03-28 09:00:00.5-03:00"]
-    texts = [envelope(_payload(chance), chance.choice(arrivals)) for _ in range(1_500)] + _BAD_LINES
+    texts = [envelope(_payload(chance), chance.choice(arrivals)) for _ in range(1_500)] + _ODD_LINES
     chance.shuffle(texts)
     rows = [bronze_line(i, text, chance.randrange(5)) for i, text in enumerate(texts)]
     chance.shuffle(rows)
@@ -165,7 +173,8 @@ def _raw_trips(chance: random.Random) -> list[dict]:
     for row_id in chance.sample(range(10_000), 1_200):
         start = chance.choice(starts)
         later = chance.choice([0, chance.randrange(-1, 12), chance.randrange(100) / 8])
-        changes = {name: chance.choice(oddities[name]) for name in oddities if chance.random() < 0.1}
+        spoiled = [name for name in oddities if chance.random() < 0.1]
+        changes = {name: chance.choice(oddities[name]) for name in spoiled}
         pickup = start + timedelta(seconds=later)
         rows.append(raw_trip(row_id, pickup, periodo=f"{start:%Y-%m}", **changes))
     return rows

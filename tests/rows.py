@@ -160,7 +160,8 @@ class Feed:
 
     def send(self, rows: Iterable[Mapping]) -> None:
         self._sent += 1
-        write_table(Path(self._snapshot.path(self._table), f"{self._sent}.parquet"), self._table, rows)
+        path = Path(self._snapshot.path(self._table), f"{self._sent}.parquet")
+        write_table(path, self._table, rows)
 
     def stream(self) -> DataFrame:
         return self._snapshot.stream(self._table)

@@ -39,3 +39,7 @@ def test_a_day_in_the_life_of_a_lake(spark, run, tmp_path):
     rebuilt = run("--rules", rules, "rebuild-prices", "--source", tmp_path / "lake", lake="new")
     assert "loaded=2" in rebuilt
     assert "359.5" in run("sql", "SELECT sum(price) FROM component_prices", lake="new")
+
+    assert "loaded=1" in run("--rules", rules, "replay-quarantine")
+    again = run("--rules", rules, "replay-quarantine")
+    assert "read=1, rejected=0, duplicates=0, loaded=0" in again

@@ -1,4 +1,4 @@
-"""The learned models, judged on data that they have not seen."""
+"""The learned models, tested on data that they have not seen."""
 
 from __future__ import annotations
 
@@ -86,7 +86,8 @@ def test_the_price_forecast_beats_each_components_median(spark, sample_folder):
     def error(predicted):
         return (predicted / forecast.actual_price - 1).abs().median()
 
-    assert error(forecast.predicted_price) <= 0.8 * error(forecast.component_id.map(learned.median()))
+    baseline = forecast.component_id.map(learned.median())
+    assert error(forecast.predicted_price) <= 0.8 * error(baseline)
 
 
 @pytest.fixture(scope="module")

@@ -62,7 +62,8 @@ def test_key_form_is_the_shortest_exact_decimal(spark, numbers):
 @few_large_examples
 @given(st.lists(st.text("019_.e+- ", max_size=5), min_size=200, max_size=200))
 def test_numbers_are_read_as_python_reads_them(spark, texts):
-    texts = [*texts, "120f", "1d", "0x1p3", "12,5", "-INF", "+Infinity", "infinit", "\xa07\n", "1e999"]
+    texts = [*texts, "120f", "1d", "0x1p3", "12,5", "\xa07\n"]
+    texts += ["-INF", "+Infinity", "infinit", "1e999"]
     assert apply(spark, parse_number, texts) == [attempt(float, text) for text in texts]
     assert apply(spark, parse_whole_number, texts) == [attempt(int, text) for text in texts]
 

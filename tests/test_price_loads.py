@@ -54,7 +54,8 @@ def test_the_intake_lands_every_event_under_the_id_of_its_receipt(spark, awkward
 
 def test_the_live_load_takes_late_events_and_drops_late_repeats(spark, lake, tmp_path):
     inbox = Feed(spark, tmp_path, "raw_messages")
-    inbox.send([message(2, bid("A", customer="second")), message(1, [bid("A", customer="first"), {}])])
+    first, second = bid("A", customer="first"), bid("A", customer="second")
+    inbox.send([message(2, second), message(1, [first, {}])])
     load_waiting_messages(lake, inbox.stream())
     inbox.send([message(3, "{bad"), message(4, [])])
     load_waiting_messages(lake, inbox.stream())

@@ -39,8 +39,9 @@ def test_route_fares_neither_hash_keys_nor_read_tips(spark, thin_folder, explain
 def test_a_line_is_parsed_once_without_python_or_a_shuffle(spark, thin_folder, explain):
     lines = spark.read.parquet(f"{thin_folder}/bronze_lines.parquet")
     messages = spark.read.parquet(f"{thin_folder}/raw_messages.parquet")
-    for plan in map(explain, (loadable_events(lines).filter("price > 1"), to_bronze_lines(messages))):
-        assert plan.count("parseJson") == 1
+    for rows in (loadable_events(lines).filter("price > 1"), to_bronze_lines(messages)):
+        plan = explain(rows)
+        assert plan.count('{"items":[') == 1
         assert "Python" not in plan and operators(plan, "Exchange") == 0
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from meterlake import session
 from meterlake.jobs.migration import migrate
+from meterlake.reports.gold_quality import constraint_violations
 from meterlake.schemas import BUSINESS_COLUMNS, PRICES
-from meterlake.sources.database import embedded_database
+from meterlake.sources.database import DatabaseTable, embedded_database
 from meterlake.sources.lake import Lake
 from meterlake.sources.upserts import KeyedTable, LoadLog
 from tests.comparison import assert_same_table
@@ -84,13 +85,39 @@ def test_no_transaction_exceeds_its_size(spark, tmp_path):
     assert trips.append(rows) == trips.read().count() == 130
 
 
+def test_an_insert_that_fails_halfway_is_finished(spark, tmp_path, monkeypatch):
+    insert, sizes = DatabaseTable._insert, []
+
+    def commit_one_row_then_fail(table, rows):
+        sizes.append(rows.count())
+        insert(table, rows.limit(1))
+        return insert(table, rows) if sizes[-1] > 1 else 1
+
+    monkeypatch.setattr(DatabaseTable, "_insert", commit_one_row_then_fail)
+    trips = Lake.at(spark, str(tmp_path), gold_database=embedded_database(spark)).trips
+    trips.create()
+    assert trips.append_unseen(frame(spark, "taxi_trips", [gold_trip(), gold_trip(fare=1.0)])) == 2
+    assert sizes == [2, 1] and trips.read().count() == 2
+
+
+def test_broken_constraints_are_counted(spark):
+    events = [gold_price("A", NOON, 1.0)] * 3 + [gold_price("B", NOON, 1.0, load_ts=None)]
+    events.append(gold_price("C", NOON, 1.0, currency="Chilean pesos"))
+    found = constraint_violations(PRICES, frame(spark, "component_prices", events))
+    assert values(found.filter("n_violations > 0"), "column_name", "rule", "n_violations") == [
+        ("currency", "max_length", 1),
+        ("event_key", "unique", 2),
+        ("load_ts", "not_null", 1),
+    ]
+
+
 def test_a_new_catalog_finds_the_stored_partitions(spark, lake):
     lake.create_tables()
     events = [gold_price("A", NOON + timedelta(days=day), 1.0) for day in range(3)]
     lake.prices.append(frame(spark, "component_prices", events))
     Lake.at(spark, lake.root, catalog_database="reopened").create_tables()
     found = spark.sql("SELECT * FROM reopened.component_prices WHERE event_date > '2026-03-28'")
-    assert values(found, "event_date") == ["2026-03-29", "2026-03-30"]
+    assert values(found, "event_date") == [date(2026, 3, 29), date(2026, 3, 30)]
 
 
 def test_a_load_reads_only_the_partitions_it_writes(spark, lake, tmp_path):
@@ -102,7 +129,7 @@ def test_a_load_reads_only_the_partitions_it_writes(spark, lake, tmp_path):
 
 
 def test_what_a_crashed_write_left_behind_is_never_published(spark, lake, tmp_path):
-    staged = "_temporary/0/task_202604010000_0001_m_000000/periodo=2026-01/part-0.parquet"
+    staged = "_temporary/0/task_202604010000_0001_m_000000/pickup_month=2026-01-01/part-0.parquet"
     write_table(tmp_path / "lake/gold/taxi_trips" / staged, "taxi_trips", [gold_trip()])
     lake.create_tables()
     assert lake.trips.append_unseen(frame(spark, "taxi_trips", [gold_trip()])) == 1

@@ -119,7 +119,8 @@ def test_communities_are_found_when_the_graph_is_split_over_tasks(spark):
 
 def test_components_follow_long_chains(spark):
     links = both_ways(spark, [(n, n + 2, 1) for n in range(20)])
-    assert values(connected_components(links), "node", "component") == [(n, n % 2) for n in range(22)]
+    found = values(connected_components(links), "node", "component")
+    assert found == [(n, n % 2) for n in range(22)]
 
 
 def trips_at(spark, hours_by_zone):
@@ -154,7 +155,8 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
 
 
 @pytest.mark.parametrize(
-    "model", [zones.flow_rank, zones.cheapest_fare_paths, zones.service_areas, zones.demand_clusters]
+    "model",
+    [zones.flow_rank, zones.cheapest_fare_paths, zones.service_areas, zones.demand_clusters],
 )
 def test_no_trips_give_no_zones(spark, empty_folder, model):
     assert model(Snapshot(spark, empty_folder).read("taxi_trips")).isEmpty()
