@@ -60,7 +60,8 @@ def _migrate(lake: Lake, arguments: Arguments) -> None:
 
 def _restore(lake: Lake, arguments: Arguments) -> None:
     """Fill an empty lake from a snapshot folder."""
-    Snapshot(lake.spark, arguments.snapshot).restore(lake, *arguments.tables)
+    snapshot = Snapshot(lake.spark, arguments.snapshot)
+    snapshot.restore(lake, *arguments.tables, trust_times=arguments.trust_times)
 
 
 def _load_trips(lake: Lake, arguments: Arguments) -> None:
@@ -154,6 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     restore = command("restore", _restore)
     restore.add_argument("snapshot")
     restore.add_argument("--tables", nargs="+", choices=RESTORABLE, default=RESTORABLE)
+    restore.add_argument(
+        "--trust-times",
+        action="store_true",
+        help="the rows' times were read by this library's rules, so loads may prune by them",
+    )
 
     month = command("load-trips", _load_trips)
     month.add_argument("file")

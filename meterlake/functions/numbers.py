@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 INFINITY = float("inf")
 INT32_LIMIT = 2**31
 
+_LARGEST_EXPONENT = 709.0
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 _SPACE = r"\p{IsWhite_Space}"
@@ -27,6 +28,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def finite_exp(value: Column) -> Column:
+    """The exponential, held back from overflowing to infinity or vanishing to 0."""
+    return F.exp(F.least(F.greatest(value, F.lit(-_LARGEST_EXPONENT)), F.lit(_LARGEST_EXPONENT)))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.numbers import finite_exp
 from meterlake.operators.medians import exact_median
 from meterlake.reports.price_series import positive_prices
 from meterlake.session import checkpoint
@@ -84,8 +85,7 @@ def forecast_prices(
     trends = _price_trends(events.filter(time < first_day)).filter(F.col("n_events") >= min_events)
 
     days_ahead = F.datediff("event_date", "last_traded")
-    growth = F.exp(F.col("drift") * F.least(days_ahead, F.lit(2 * days)))
-    predicted = F.col("level") * growth
+    predicted = finite_exp(F.col("level") + F.col("drift") * F.least(days_ahead, F.lit(2 * days)))
     actual = exact_median(
         events.filter((time >= first_day) & (time < last_day + timedelta(1))),
         ["component_id", "event_date"],
@@ -142,7 +142,7 @@ def _weekly_rhythm(counts: DataFrame, exposure: np.ndarray) -> np.ndarray:
 
 
 def _price_trends(events: DataFrame) -> DataFrame:
-    """Per component, its recent price ``level`` and its daily log ``drift``."""
+    """Per component, the recent ``level`` and the daily ``drift`` of its log price."""
     # Plain windows will do here: a component has at most one row per day.
     component = Window.partitionBy("component_id")
     nearby = component.orderBy("event_date").rowsBetween(-_RECENT_DAYS, _RECENT_DAYS)
@@ -158,6 +158,6 @@ def _price_trends(events: DataFrame) -> DataFrame:
     weight = F.sqrt("n") * F.pow(_DAILY_DECAY, age)
     slope = F.coalesce(F.regr_slope("log_price", -age), F.lit(0.0))
     return daily.groupBy("component_id", "n_events", "last_traded").agg(
-        F.exp(F.sum(weight * F.col("log_price")) / F.sum(weight)).alias("level"),
+        (F.sum(weight * F.col("log_price")) / F.sum(weight)).alias("level"),
         (slope * F.max(age) / (F.max(age) + _DRIFT_PRIOR_DAYS)).alias("drift"),
     )

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import is_finite
+from meterlake.functions.numbers import finite_exp, is_finite
 from meterlake.operators.joins import salted_join
 from meterlake.session import checkpoint
 
@@ -83,7 +83,7 @@ class TripEstimator:
         hour_effect = F.lit(self.hour_effects)[_hour_slot()]
         by_distance = self.curve.value() + hour_effect + F.coalesce(route["offset"], F.lit(0.0))
         by_route = F.coalesce(route["level"], F.lit(self.curve.typical_value))
-        return F.exp(F.when(metered, by_distance).otherwise(by_route))
+        return finite_exp(F.when(metered, by_distance).otherwise(by_route))
 
 
 def _log_distance() -> Column:

@@ -83,7 +83,8 @@ def price_table_migration(spark: SparkSession, folder: str) -> DataFrame:
     lake = trial_lake(snapshot)
     older = lake.parquet_table(PRICES.without(BUSINESS_COLUMNS), GOLD)
     older.create()
-    older.append(snapshot.read("component_prices_old"))
+    old_rows = snapshot.read("component_prices_old")
+    older.adopt(old_rows, doubtful=old_rows)
     migrate(lake)
     migrate(lake)
     lake.prices.append_unseen(snapshot.read("component_prices"))

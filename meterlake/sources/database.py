@@ -75,9 +75,6 @@ class DatabaseTable(Table):
         if not self._exists():
             columns = ", ".join(map(self._column_definition, self.spec.columns))
             self._execute(f'CREATE TABLE {self.spec.name} ({columns}, UNIQUE ("{self.spec.key}"))')
-            if self.spec.partition:
-                name, time = self.spec.name, self.spec.partition.source
-                self._execute(f'CREATE INDEX {name}_by_time ON {name} ("{time}")')
 
     def read(self) -> DataFrame:
         return self._swap_extremes(self._conform(self._scan()), _LARGEST_DOUBLE, INFINITY)
@@ -87,19 +84,10 @@ class DatabaseTable(Table):
         return self._insert(checkpoint(rows))
 
     def append_unseen(self, rows: DataFrame) -> int:
-        time = self.spec.partition.source
-        # A day of margin on each side makes the range hold in any zone that the database uses.
-        count, earliest, latest = rows.selectExpr(
-            "count(*)",
-            f"string(date_sub(date(min({time})), 1))",
-            f"string(date_add(date(max({time})), 2))",
-        ).first()
-        if not count:
-            return 0
-        period = f"\"{time}\" BETWEEN '{earliest} 00:00:00' AND '{latest} 00:00:00'"
+        count = rows.count()
 
         def missing() -> DataFrame:
-            return checkpoint(drop_known(rows, self._scan(period), self.spec.key, count))
+            return checkpoint(drop_known(rows, self._scan(), self.spec.key, count))
 
         unseen = remaining = missing()
         for _ in range(_INSERT_RETRIES):
@@ -121,15 +109,15 @@ class DatabaseTable(Table):
             self._execute(f"ALTER TABLE {self.spec.name} ADD COLUMN {definition}")
         return missing
 
-    def _scan(self, condition: str = "1 = 1") -> DataFrame:
+    def _scan(self) -> DataFrame:
         """Read over several connections, each taking an equal range of the hashed keys."""
-        predicates = [condition]
+        predicates = ["1 = 1"]
         if self.spec.columns[self.spec.key] == "string":
             ways, key = self.database.read_connections, f'"{self.spec.key}"'
             cuts = [f"'{_HEX_PREFIXES * way // ways:04x}'" for way in range(1, ways)]
             lower = ["1 = 1", *(f"{key} >= {cut}" for cut in cuts)]
             upper = [*(f"{key} < {cut}" for cut in cuts), "1 = 1"]
-            predicates = [f"{low} AND {high} AND {condition}" for low, high in zip(lower, upper)]
+            predicates = [f"{low} AND {high}" for low, high in zip(lower, upper)]
 
         options = {
             "fetchsize": str(self.database.rows_per_statement),

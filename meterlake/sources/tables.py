@@ -42,6 +42,14 @@ class Table(ABC):
         at a time may do this to a table.
         """
 
+    def adopt(self, rows: DataFrame, doubtful: DataFrame | None = None) -> int:
+        """Append rows that another system loaded, and return their number.
+
+        That system may have read the time in a key differently, say in its local zone. For the
+        ``doubtful`` rows, later loads must not conclude from a key where the row would be.
+        """
+        return self.append(rows)
+
     @abstractmethod
     def add_missing_columns(self) -> list[str]:
         """Add the declared columns that the stored table lacks, and return their names.
@@ -107,17 +115,29 @@ class ParquetTable(Table):
         if not sizes:
             return 0
         folders = self._existing_folders(sizes)
+        if files.exists(self.spark, self._doubtful_keys):
+            folders.append(self._doubtful_keys)
         if folders:
             rows = drop_known(rows, self._scan(folders), self.spec.key, sum(sizes.values()))
         # Rows of a single partition need no shuffle to come out as one file per task.
         return self._write(rows, rebalance=len(sizes) > 1)
 
+    def adopt(self, rows: DataFrame, doubtful: DataFrame | None = None) -> int:
+        if doubtful is not None and not doubtful.isEmpty():
+            doubtful.select(self.spec.key).write.parquet(self._doubtful_keys, "append")
+        return self.append(rows)
+
     def add_missing_columns(self) -> list[str]:
         missing = self.spec.without(self.spark.table(self.name).columns).columns
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(missing)})")
         return list(missing)
 
+    @property
+    def _doubtful_keys(self) -> str:
+        """The folder of the adopted keys that every load checks, whatever its partitions."""
+        return f"{self.path}_doubtful_keys"
+
     def _write(self, rows: DataFrame, rebalance: bool) -> int:
         rows = self._conform(rows)
         metrics = [F.count("*").alias("rows")]

@@ -17,6 +17,7 @@ from meterlake.reports.gold_quality import constraint_violations
 from meterlake.schemas import BUSINESS_COLUMNS, PRICES
 from meterlake.sources.database import DatabaseTable, embedded_database
 from meterlake.sources.lake import Lake
+from meterlake.sources.snapshot import Snapshot
 from meterlake.sources.upserts import KeyedTable, LoadLog
 from tests.comparison import assert_same_table
 from tests.rows import (
@@ -29,6 +30,7 @@ from tests.rows import (
     gold_price,
     gold_trip,
     values,
+    write_snapshot,
     write_table,
 )
 
@@ -128,6 +130,18 @@ def test_a_load_reads_only_the_partitions_it_writes(spark, lake, tmp_path):
     assert lake.prices.append_unseen(frame(spark, "component_prices", [gold_price("A", NOON, 1.0)]))
 
 
+def test_restored_keys_are_known_even_under_another_time(spark, lake, tmp_path):
+    event, trip = gold_price("A", NOON, 1.0), gold_trip()
+    folder = write_snapshot(
+        tmp_path / "snapshot",
+        component_prices=[{**event, "event_timestamp": NOON + timedelta(hours=13)}],
+        taxi_trips=[{**trip, "pickup_datetime": PICKUP + timedelta(days=40)}],
+    )
+    Snapshot(spark, folder).restore(lake, "component_prices", "taxi_trips")
+    assert lake.prices.append_unseen(frame(spark, "component_prices", [event])) == 0
+    assert lake.trips.append_unseen(frame(spark, "taxi_trips", [trip])) == 0
+
+
 def test_what_a_crashed_write_left_behind_is_never_published(spark, lake, tmp_path):
     staged = "_temporary/0/task_202604010000_0001_m_000000/pickup_month=2026-01-01/part-0.parquet"
     write_table(tmp_path / "lake/gold/taxi_trips" / staged, "taxi_trips", [gold_trip()])
