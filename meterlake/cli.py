@@ -34,7 +34,8 @@ Arguments = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a new session unless one is given."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
     url = os.environ.get(JDBC_URL_VARIABLE)
@@ -44,7 +45,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         catalog_database=arguments.database,
         gold_database=Database(url) if url else None,
     )
-    arguments.run(lake, arguments)
+    try:
+        arguments.run(lake, arguments)
+    except ValueError as error:
+        parser.exit(2, f"{parser.prog}: {error}\n")
 
 
 def _init(lake: Lake, arguments: Arguments) -> None:

@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Results depend on these: days and hours are UTC, and the last of a repeated JSON field counts.
 REQUIRED_SETTINGS = {
+    # Days and hours are UTC, and the last of a repeated JSON field counts.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A small cached micro-batch would otherwise keep the thousands of partitions of its shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library's results depend on to an existing session."""
+    """Apply the settings that the library depends on to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

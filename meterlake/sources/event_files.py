@@ -79,7 +79,8 @@ def stream_inbox(spark: SparkSession, folder: str, max_files: int | None = None)
     """Messages from a folder in which each request body is dropped as one file.
 
     A message arrives when its file was written and is identified by its path, so a replayed batch
-    sees the same arrival times and ids.
+    sees the same arrival times and ids. Spark passes over files that are empty, or that are dated
+    more than a week before the newest one.
     """
     reader = spark.readStream
     if max_files:

@@ -76,6 +76,8 @@ class Snapshot:
         def copy(table: str) -> None:
             if table == "bronze_lines":
                 self._restore_bronze(lake)
+            elif not stored[table].read().isEmpty():
+                raise ValueError(f"{table} is not empty, and restoring into it could double rows.")
             else:
                 rows = self.read(table)
                 stored[table].adopt(rows, None if trust_times else _doubtful_rows(table, rows))

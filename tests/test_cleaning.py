@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import random
+import re
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
 
 from meterlake.cleaning.envelopes import parse_lines, sent_payload, to_bronze_lines
-from meterlake.cleaning.messages import receipts, split_events
+from meterlake.cleaning.messages import receipts, route, split_events
 from meterlake.cleaning.prices import PayloadRules, clean_lines
 from meterlake.cleaning.trips import clean_trips
 from meterlake.reports.trip_quality import rejected_trips
@@ -138,3 +141,39 @@ def test_bronze_keeps_the_payload_as_it_was_sent(spark):
     assert values(parsed, "dt", "hour", "message_id", "event_no", "received_at", "sent") == [
         ("2026-03-28", "12", 5, 1, NOON, sent.replace("\r\n", "  "))
     ]
+
+
+def damaged_lines(count: int) -> list[str]:
+    """An envelope with a character or two added, dropped or replaced at random."""
+    chance = random.Random(9)
+    payload = {"id": 'a"\\é', "price": -1.5e3, "tags": [True, None, {"n": 0}]}
+    lines = []
+    for _ in range(count):
+        text = envelope(payload, "2026-03-28")[:-1] + ', "skipped": ["x", 10]}'
+        for _ in range(chance.choice([1, 2])):
+            at = chance.randrange(len(text) + 1)
+            added = chance.choice(["", *'{}[]",:\\ 0.e-\t/\'u'])
+            text = text[:at] + added + text[at + chance.randrange(2) :]
+        lines.append(text)
+    return lines
+
+
+def test_damaged_text_is_refused_exactly_where_python_refuses_it(spark):
+    texts = damaged_lines(5_000)
+    parsed = {}
+    for number, text in enumerate(texts):
+        with suppress(ValueError):
+            parsed[number] = json.loads(text)
+    envelopes = [
+        number
+        for number, line in parsed.items()
+        if isinstance(line.get("event_id"), str)
+        and isinstance(line.get("payload"), dict)
+        and re.fullmatch(r"[02]0[02][06]-03-(28|08|20)", line.get("received_at", ""))
+    ]
+
+    messages = frame(spark, "raw_messages", [message(*numbered) for numbered in enumerate(texts)])
+    lines = frame(spark, "bronze_lines", [bronze_line(*numbered) for numbered in enumerate(texts)])
+    assert values(route(messages).filter("motivo IS NULL"), "message_id") == list(parsed)
+    assert values(clean_lines(lines).filter("NOT corrupt"), "line_id") == envelopes
+    assert 500 < len(envelopes) < 4_500

@@ -43,3 +43,10 @@ def test_a_day_in_the_life_of_a_lake(spark, run, tmp_path):
     assert "loaded=1" in run("--rules", rules, "replay-quarantine")
     again = run("--rules", rules, "replay-quarantine")
     assert "read=1, rejected=0, duplicates=0, loaded=0" in again
+
+
+def test_a_snapshot_is_not_restored_twice(run, awkward_folder, capsys):
+    run("restore", awkward_folder, "--tables", "control_ejecucion")
+    with pytest.raises(SystemExit):
+        run("restore", awkward_folder, "--tables", "control_ejecucion")
+    assert "control_ejecucion is not empty" in capsys.readouterr().err
