@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A batch of up to this many keys, about 30 MB of hex digests, may be broadcast.
-MAX_BROADCAST_KEYS = 500_000
+from meterlake.operators.joins import prefilter
 
 
 def keep_first(
@@ -38,7 +37,5 @@ def drop_known(batch: DataFrame, stored: DataFrame, key: str, batch_size: int) -
     A small batch is broadcast to where the stored keys are scanned, so that only the matches are
     shuffled. A large one is joined by a shuffle on the key, which is unique on both sides.
     """
-    known = stored.select(key)
-    if batch_size <= MAX_BROADCAST_KEYS:
-        known = known.join(F.broadcast(batch.select(key)), key, "left_semi")
+    known = prefilter(stored.select(key), batch.select(key), batch_size)
     return batch.join(known, key, "left_anti")

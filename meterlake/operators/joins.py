@@ -1,4 +1,4 @@
-"""A lookup join for keys that may be hot."""
+"""Joins for very unequal sides and for keys that may be hot."""
 
 from __future__ import annotations
 
@@ -9,10 +9,23 @@ from pyspark.sql import functions as F
 
 from meterlake.session import shuffle_width
 
+# Up to this many keys, some tens of megabytes, may be broadcast.
+MAX_BROADCAST_KEYS = 500_000
+
 _MIN_WAYS = 16
 _MAX_WAYS = 2_000
 
 
+def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Ahead of a shuffle, drop the rows that match none of ``keys``, which has ``key_count`` rows.
+
+    This happens only if the keys are few enough to broadcast, so the real join must still follow.
+    """
+    if key_count > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

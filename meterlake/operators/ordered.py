@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from meterlake.functions.times import MICROSECOND_JSON
+from meterlake.operators.barrier import with_computed
 from meterlake.session import shuffle_width
 
 _MIN_SLICES = 64
@@ -42,7 +43,7 @@ class Measure(ABC):
 
     @abstractmethod
     def result(self, carry: Column, rows: WindowSpec) -> Column:
-        """A row's value. The carry is null if the group lies in a single slice."""
+        """A row's value. The carry is null for a group that no cut touches."""
 
 
 class RunningSum(Measure):
@@ -125,7 +126,9 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
         self._by = list(by)
         self._order = list(order)
-        self._levels = _cut_tree(rows.select(*by, *order))
+        group = F.struct(*by) if by else F.lit(0)
+        self._key = F.struct(group.alias("group"), *order)
+        self._levels = _cut_tree(rows.select(self._key.alias("key")))
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to ``rows``, shuffling them once."""
@@ -143,31 +146,37 @@ class OrderedGroups:
         return joined.select(*rows.columns, *results)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Walk down the tree of cuts, taking one bit of the slice number at each level."""
-        rows = rows.withColumns({"_key": F.struct(*self._by, *self._order), "_slice": F.lit(0)})
-        so_far, key = F.col("_slice"), F.col("_key")
+        """Walk down the tree of cuts, taking one bit of the ``_slice`` number at each level.
+
+        The walk passes both cuts that bound the slice, and so also finds out whether the row's
+        group is ``_cut`` and may go on in another slice.
+        """
+        rows = rows.withColumns({"_key": self._key, "_slice": F.lit(0), "_cut": F.lit(False)})
+        so_far, key, was_cut = F.col("_slice"), F.col("_key"), F.col("_cut")
         for cuts in self._levels:
-            above = (F.get(cuts, so_far) <= key).eqNullSafe(True)
-            rows = rows.withColumn("_slice", 2 * so_far + above.cast("int"))
+            cut = F.get(cuts, so_far)
+            rows = rows.withColumns(
+                {
+                    "_slice": 2 * so_far + (cut <= key).eqNullSafe(True).cast("int"),
+                    "_cut": was_cut | (cut["group"] == key["group"]),
+                }
+            )
         return rows.drop("_key")
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self._order)
-        summaries = sliced.groupBy("_slice", *self._by).agg(
-            *(measure.summary(position).alias(name) for name, measure in measures.items())
-        )
+        summaries = [measure.summary(position).alias(name) for name, measure in measures.items()]
         carries = [
             measure.carry(F.col(name), _window(self._by, ["_slice"], measure)).alias(name)
             for name, measure in measures.items()
         ]
         return (
-            summaries.select(
-                F.struct("_slice", *self._by).alias("_part"),
-                F.struct(*carries).alias("_carry"),
-                F.count("*").over(Window.partitionBy(*self._by)).alias("_slices"),
-            )
-            .filter(F.col("_slices") > 1)
-            .drop("_slices")
+            with_computed(sliced, "_cut", F.col("_cut"))
+            .filter("_cut")
+            .groupBy("_slice", *self._by)
+            .agg(*summaries)
+            .withColumns({"_part": F.struct("_slice", *self._by), "_carry": F.struct(*carries)})
+            .select("_part", "_carry")
         )
 
 
@@ -201,12 +210,13 @@ def _cut_tree(keys: DataFrame) -> list[Column]:
 
     # The sample travels as JSON, which turns into one constant per level at any size.
     sample = keys.sample(min(1.0, sample_size / max(keys.count(), 1)), seed=0)
-    in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
+    in_order = F.sort_array(F.collect_list("key"))
     as_json = F.transform(in_order, lambda key: F.to_json(key, MICROSECOND_JSON))
     texts = sample.agg(as_json).first()[0]
+    level_type = ArrayType(keys.schema["key"].dataType)
 
     def level(width: int) -> Column:
         cuts = [texts[len(texts) * odd // (2 * width)] for odd in range(1, 2 * width, 2)]
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema), MICROSECOND_JSON)
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), level_type, MICROSECOND_JSON)
 
     return [level(2**height) for height in range(depth)] if texts else []

@@ -12,11 +12,27 @@ from meterlake.operators.dedupe import keep_first
 from meterlake.schemas import MESSAGE_ORDER
 from meterlake.session import checkpoint
 
+# How many messages are looked at first for each one that is wanted.
+_LOOK_BACK = 4
+
 
 def recent_messages(messages: DataFrame, count: int = 30) -> DataFrame:
-    """The latest messages that are valid JSON of any type, oldest first."""
-    parseable = route(messages).filter(~F.col("motivo").eqNullSafe(INVALID_JSON))
-    latest = parseable.orderBy(*map(F.desc, MESSAGE_ORDER)).limit(count)
+    """The latest messages that are valid JSON of any type, oldest first.
+
+    The arrival times alone tell where the newest messages begin, and only their bodies are read.
+    Should too few of those be valid, all bodies are.
+    """
+
+    def latest_valid(rows: DataFrame) -> DataFrame:
+        valid = route(rows).filter(~F.col("motivo").eqNullSafe(INVALID_JSON))
+        return valid.orderBy(*map(F.desc, MESSAGE_ORDER)).limit(count)
+
+    newest = messages.orderBy(F.desc("received_at")).limit(_LOOK_BACK * count)
+    since = newest.agg(F.unix_micros(F.min("received_at"))).first()[0]
+    is_recent = F.col("received_at") >= F.timestamp_micros(F.lit(since).cast("bigint"))
+    latest = checkpoint(latest_valid(messages.filter(is_recent)))
+    if latest.count() < count:
+        latest = latest_valid(messages)
     return latest.select(
         "message_id",
         F.row_number().over(Window.orderBy(*MESSAGE_ORDER)).alias("row_no"),

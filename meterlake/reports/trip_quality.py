@@ -18,7 +18,7 @@ from meterlake.cleaning.trips import (
 )
 from meterlake.functions.numbers import nan_to_null
 from meterlake.operators.dedupe import keep_first
-from meterlake.operators.joins import salted_join
+from meterlake.operators.joins import prefilter, salted_join
 
 MEASURES = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount")
 
@@ -75,7 +75,8 @@ def reversals(raw: DataFrame) -> DataFrame:
     match = ["periodo", *KEY_COLUMNS]
     fare = F.col("fare_amount")
     negated = conform(raw).filter(fare < 0).withColumn("fare_amount", -fare)
-    originals = valid_trips(raw).groupBy(*match).agg(F.min("row_id").alias("original_row_id"))
+    candidates = prefilter(valid_trips(raw), negated.select(*match), negated.count())
+    originals = candidates.groupBy(*match).agg(F.min("row_id").alias("original_row_id"))
     return salted_join(negated, originals, match, spread_by="row_id", how="left").select(
         "row_id", "periodo", (-fare).alias("fare_amount"), "original_row_id"
     )

@@ -6,7 +6,7 @@ import json
 import random
 import re
 from contextlib import suppress
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -14,6 +14,7 @@ from meterlake.cleaning.envelopes import parse_lines, sent_payload, to_bronze_li
 from meterlake.cleaning.messages import receipts, route, split_events
 from meterlake.cleaning.prices import PayloadRules, clean_lines
 from meterlake.cleaning.trips import clean_trips
+from meterlake.reports.message_quality import recent_messages
 from meterlake.reports.trip_quality import rejected_trips
 from tests.rows import (
     INF,
@@ -177,3 +178,10 @@ def test_damaged_text_is_refused_exactly_where_python_refuses_it(spark):
     assert values(route(messages).filter("motivo IS NULL"), "message_id") == list(parsed)
     assert values(clean_lines(lines).filter("NOT corrupt"), "line_id") == envelopes
     assert 500 < len(envelopes) < 4_500
+
+
+def test_recent_messages_are_found_behind_a_flood_of_invalid_ones(spark):
+    bodies = ["1", "null", "{}", "[]", *["{bad"] * 50]
+    rows = [message(n, body, NOON + timedelta(seconds=n)) for n, body in enumerate(bodies)]
+    recent = recent_messages(frame(spark, "raw_messages", rows), count=3)
+    assert values(recent, "row_no", "body") == [(1, "null"), (2, "{}"), (3, "[]")]

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterlake.operators import dedupe
-from meterlake.operators.joins import salted_join
+from meterlake.operators.joins import MAX_BROADCAST_KEYS, salted_join
 from meterlake.operators.medians import exact_median
 from meterlake.operators.ordered import (
     Following,
@@ -50,7 +50,7 @@ def largest_task_share(rows, used: str) -> float:
     return max(size for _, size in sizes) / ROWS
 
 
-@pytest.mark.parametrize("by", [["group"], []])
+@pytest.mark.parametrize("by", [["group"], ["group", "maybe"], ["amount"], []])
 def test_sliced_windows_equal_plain_ones(skewed, by):
     forwards = Window.partitionBy(*by).orderBy("time", "id")
     backwards = Window.partitionBy(*by).orderBy(F.desc("time"), F.desc("id"))
@@ -105,9 +105,9 @@ def test_keep_first_keeps_whole_rows(skewed, order):
     assert_same_table(dedupe.keep_first(rows, ["group"], order), plain.toArrow())
 
 
-@pytest.mark.parametrize("size", [6, dedupe.MAX_BROADCAST_KEYS + 1])
+@pytest.mark.parametrize("size", [6, MAX_BROADCAST_KEYS + 1])
 def test_a_batch_is_broadcast_only_while_it_is_small(spark, size):
     unseen = dedupe.drop_known(spark.range(6), spark.range(2, 100, 2), "id", size)
     assert values(unseen, "id") == [0, 1, 3, 5]
     hinted = "broadcast" in unseen._jdf.queryExecution().analyzed().toString()
-    assert hinted == (size <= dedupe.MAX_BROADCAST_KEYS)
+    assert hinted == (size <= MAX_BROADCAST_KEYS)
