@@ -9,7 +9,7 @@ import os
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.cleaning.prices import DEFAULT_RULES, PayloadRules
 from meterlake.jobs.catch_up import catch_up
@@ -22,13 +22,21 @@ from meterlake.sources import event_files
 from meterlake.sources.database import Database
 from meterlake.sources.lake import Lake
 from meterlake.sources.snapshot import RESTORABLE, Snapshot
-from meterlake.sources.trip_files import find_deliveries
+from meterlake.sources.trip_files import find_deliveries, stream_deliveries
 from meterlake.streaming import runner
+from meterlake.streaming.aggregates import HourlyPrices, IntakeHealth, LatestPrice
+from meterlake.streaming.alerts import PriceAlerts
+from meterlake.streaming.distinct_totals import ProductSales, ZoneHourDemand
 from meterlake.streaming.live_load import load_waiting_messages, start_live
+from meterlake.streaming.sessions import CustomerSessions
+from meterlake.streaming.views import LiveView
 
 # A JDBC URL may hold a password, so it is read from the environment and not from an argument.
 JDBC_URL_VARIABLE = "METERLAKE_JDBC_URL"
 
+_PRICE_VIEWS = (LatestPrice, HourlyPrices, PriceAlerts, CustomerSessions)
+_VIEWS = {view.name: view for view in (*_PRICE_VIEWS, ProductSales, IntakeHealth, ZoneHourDemand)}
+
 Arguments = argparse.Namespace
 
 
@@ -88,6 +96,14 @@ def _live(lake: Lake, arguments: Arguments) -> None:
         load_waiting_messages(lake, messages, arguments.rules)
 
 
+def _view(lake: Lake, arguments: Arguments) -> None:
+    """Bring a live view up to date and show its first rows, or keep it current."""
+    lake.create_tables()
+    view = _VIEWS[arguments.name](lake)
+    runner.finish(view.start(_view_input(view, arguments.folder), arguments.every))
+    view.read().show(truncate=False)
+
+
 def _catch_up(lake: Lake, arguments: Arguments) -> None:
     """Load the Bronze event files that no catch-up run has finished."""
     print(catch_up(lake, arguments.rules) or "no files are pending")
@@ -125,6 +141,17 @@ def _sql(lake: Lake, arguments: Arguments) -> None:
     lake.sql(arguments.query).show(arguments.rows, truncate=False)
 
 
+def _view_input(view: LiveView, folder: str | None) -> DataFrame:
+    if isinstance(view, ProductSales):
+        return event_files.stream_intake(view.lake)
+    if isinstance(view, _PRICE_VIEWS):
+        return view.lake.prices.stream()
+    if not folder:
+        raise ValueError(f"{view.name} needs --folder.")
+    follow = event_files.stream_inbox if isinstance(view, IntakeHealth) else stream_deliveries
+    return follow(view.lake.spark, folder)
+
+
 def _print_month(month: MonthResult) -> None:
     print(f"{month.periodo}: {'skipped, loaded before' if month.skipped else month.counters}")
 
@@ -175,7 +202,11 @@ def _parser() -> argparse.ArgumentParser:
 
     live = command("live", _live)
     live.add_argument("inbox")
-    live.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
+    view = command("view", _view)
+    view.add_argument("name", choices=_VIEWS)
+    view.add_argument("--folder", help="the inbox or the trip files, for the views that read them")
+    for stream in (live, view):
+        stream.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
 
     command("catch-up", _catch_up)
     rebuild = command("rebuild-prices", _rebuild_prices)

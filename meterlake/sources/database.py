@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import math
 import sys
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -19,7 +18,8 @@ from meterlake.functions.numbers import INFINITY
 from meterlake.operators.dedupe import drop_known
 from meterlake.operators.ordered import RowNumber, with_window
 from meterlake.schemas import TableSpec
-from meterlake.session import checkpoint, runs_in_one_process
+from meterlake.session import checkpoint, runs_in_one_process, scratch_folder
+from meterlake.sources import files
 from meterlake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -54,13 +54,16 @@ class Database:
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A new, empty Derby database in the memory of the session's JVM, for trial runs."""
+    """A new, empty Derby database that runs inside the session's JVM, for trial runs."""
     if not runs_in_one_process(spark):
         raise RuntimeError(
             "An embedded database is visible only to its own process. On a cluster, pass a"
             " Database that all executors can reach."
         )
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    # Derby can keep its files only on a local disk. Failing that, it takes the JVM's memory.
+    scheme, _, path = files.qualify(spark, scratch_folder(spark, "database")).partition(":")
+    storage = "directory" if scheme == "file" else "memory"
+    return Database(f"jdbc:derby:{storage}:{path};create=true")
 
 
 @dataclass(frozen=True)

@@ -58,7 +58,11 @@ class Snapshot:
         return self._spread(table, reader.parquet(self.path(table)))
 
     def stream(self, table: str) -> DataFrame:
-        """A table as a stream. Files that are added to its folder arrive as further batches."""
+        """A table as a stream. Files that are added to its folder arrive as further batches.
+
+        The files that are there at the start make one batch, because an export keeps its rows in
+        no order and only within a batch can a job put them back into their order of arrival.
+        """
         reader = self.spark.readStream.schema(schemas.ddl(TABLE_COLUMNS[table]))
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{files.escape_glob(str(self.folder))}/{{{table}}}.parquet"

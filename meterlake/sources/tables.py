@@ -29,6 +29,10 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """All rows as of now, with the declared columns."""
 
+    def stream(self) -> DataFrame:
+        """The rows so far, and then each load's rows as they are appended."""
+        raise ValueError(f"{self.spec.name} is not kept in files and cannot be read as a stream.")
+
     @abstractmethod
     def append(self, rows: DataFrame) -> int:
         """Append rows and return their number."""
@@ -98,6 +102,10 @@ class ParquetTable(Table):
     def read(self) -> DataFrame:
         return self._scan([self.path])
 
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(ddl(self.spec.columns))
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
     def read_partitions(self, values: Iterable[str]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
         return self._scan(self._existing_folders(values))

@@ -21,20 +21,22 @@ _ALERT_SCHEMA = (
 
 
 class PriceAlerts(LiveView):
-    """An alert for each price that is ``factor`` times its component's previous one, or that part.
+    """An alert whenever a component's price rises or falls by at least ``factor`` in one step.
+
+    Events are put in order of arrival within a micro-batch, and batches count in their own order.
 
     The keyed table remembers each component's last price. A stateful function would walk a
     component's events in one task; a sliced window lets many tasks share a busy component.
     """
 
-    name = "last_prices"
+    name = "price_alerts"
     schema = "component_id string, price double"
     keys = ("component_id",)
 
     def __init__(self, lake: Lake, factor: float = 2.0):
         super().__init__(lake)
         self.factor = factor
-        self.alerts = LoadLog(lake.spark, lake.path(VIEWS, "price_alerts"), _ALERT_SCHEMA)
+        self.alerts = LoadLog(lake.spark, lake.path(VIEWS, "price_alerts_raised"), _ALERT_SCHEMA)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         events = positive_prices(stream).select("component_id", "price", *_ARRIVAL)

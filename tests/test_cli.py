@@ -31,6 +31,7 @@ def test_a_day_in_the_life_of_a_lake(spark, run, tmp_path):
 
     assert values(spark.read.parquet(str(reports / "top_zones")), "zona") == [10]
     assert values(spark.read.parquet(str(reports / "latest_price")), "price") == [350.5]
+    assert "350.5" in run("view", "latest_price")
     assert "skipped" in run("load-trips", trips, "2026-01")
     assert "up to date" in run("migrate")
 
