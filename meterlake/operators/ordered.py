@@ -20,7 +20,7 @@ from meterlake.operators.barrier import with_computed
 from meterlake.session import shuffle_width
 
 _MIN_SLICES = 32
-_MAX_SLICES = 2**15
+_MAX_SLICES = 2**14
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 8
 
@@ -128,9 +128,7 @@ class OrderedGroups:
         self._order = list(order)
         group = F.struct(*by) if by else F.lit(0)
         self._key = F.struct(group.alias("group"), *order)
-        slices = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
-        self._depth = (min(max(slices, _MIN_SLICES), _MAX_SLICES) - 1).bit_length()
-        self._tree = _cut_tree(rows.select(self._key.alias("key")), self._depth)
+        self._tree = _cut_tree(rows.select(self._key.alias("key")))
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to ``rows``, shuffling them once."""
@@ -153,14 +151,15 @@ class OrderedGroups:
         The walk passes both cuts that bound the slice, and so also finds out whether the row's
         group is ``_cut`` and may go on in another slice.
         """
+        levels = {f"_level_{level}": cuts for level, cuts in enumerate(self._tree)}
         walk = ["0 AS _slice_0", "false AS _cut_0"]
-        for level in range(self._depth):
-            cut = f"get(get(_tree, {level}), _slice_{level})"
+        for level, cuts in enumerate(levels):
+            cut = f"get({cuts}, _slice_{level})"
             walk.append(f"2 * _slice_{level} + if({cut} <= _key, 1, 0) AS _slice_{level + 1}")
             walk.append(f"_cut_{level} OR {cut}.group = _key.group AS _cut_{level + 1}")
-        outcome = (f"{name}_{self._depth} AS {name}" for name in ("_slice", "_cut"))
+        outcome = (f"{name}_{len(levels)} AS {name}" for name in ("_slice", "_cut"))
         return (
-            rows.withColumns({"_key": self._key, "_tree": self._tree})
+            rows.withColumns({"_key": self._key, **levels})
             .selectExpr("*", *walk)
             .selectExpr(*rows.columns, *outcome)
         )
@@ -204,20 +203,21 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _cut_tree(keys: DataFrame, depth: int) -> Column:
+def _cut_tree(keys: DataFrame) -> list[Column]:
     """The levels of a binary search tree over the keys: the median, the quartiles and so on."""
+    wanted = _SLICES_PER_TASK * shuffle_width(keys.sparkSession)
+    depth = (min(max(wanted, _MIN_SLICES), _MAX_SLICES) - 1).bit_length()
     sample_size = _SAMPLES_PER_SLICE * 2**depth
 
-    # The sample travels as JSON, which turns into a single constant at any size.
+    # The sample travels as JSON, which turns into one constant per level at any size.
     sample = keys.sample(min(1.0, sample_size / max(keys.count(), 1)), seed=0)
     in_order = F.sort_array(F.collect_list("key"))
     as_json = F.transform(in_order, lambda key: F.to_json(key, MICROSECOND_JSON))
     texts = sample.agg(as_json).first()[0]
+    level_type = ArrayType(keys.schema["key"].dataType)
 
-    def level(width: int) -> str:
+    def level(width: int) -> Column:
         cuts = (texts[len(texts) * odd // (2 * width)] for odd in range(1, 2 * width, 2))
-        return f"[{','.join(cuts)}]"
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), level_type, MICROSECOND_JSON)
 
-    tree = ",".join(level(2**height) for height in range(depth) if texts)
-    tree_type = ArrayType(ArrayType(keys.schema["key"].dataType))
-    return F.from_json(F.lit(f"[{tree}]"), tree_type, MICROSECOND_JSON)
+    return [level(2**height) for height in range(depth)] if texts else []

@@ -18,7 +18,8 @@ from tests.rows import RUN_TIME, write_snapshot
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # All cores, and a second attempt for a task that fails, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from meterlake.jobs.audit import Counters
@@ -149,6 +150,21 @@ def test_a_retry_with_further_files_quarantines_no_line_twice(lake, tmp_path):
     assert values(quarantine.read_events(lake), "line_text") == ["corrupt"]
 
 
+def test_retried_tasks_change_neither_rows_nor_counters(spark, lake):
+    def die_once_after_the_work(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is lost here")
+
+    texts = [envelope(bid(f"part {n % 20}", price=1 if n < 50 else -1)) for n in range(60)]
+    lines = frame(spark, "bronze_lines", [bronze_line(*numbered) for numbered in enumerate(texts)])
+    flaky = lines.repartition(3).mapInArrow(die_once_after_the_work, lines.schema)
+
+    counters = rebuild_prices(lake, flaky, LINE_ORDER)
+    assert counters == Counters(read=60, rejected=10, duplicates=30, loaded=20)
+    assert (lake.prices.read().count(), quarantine.read_events(lake).count()) == (20, 10)
+
+
 def test_prices_are_rebuilt_only_into_an_empty_table(spark, lake):
     lines = frame(spark, "bronze_lines", [bronze_line(1, envelope(bid("A")))])
     assert rebuild_prices(lake, lines, LINE_ORDER).loaded == 1
