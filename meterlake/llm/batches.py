@@ -110,13 +110,24 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     return (values[part] for part in chunk_slices(values, size))
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The runs between ASCII white space."""
+def code_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The runs between ASCII white space: the row of each, and its entry in a dictionary."""
     lists = pc.ascii_split_whitespace(texts)
     filled = pc.not_equal(lists.flatten(), "")
-    coded = pc.dictionary_encode(lists.flatten().filter(filled))
     rows = pc.list_parent_indices(lists).filter(filled).to_numpy()
-    return Words(rows, _hash_texts(coded.dictionary)[coded.indices.to_numpy()])
+    return rows, pc.dictionary_encode(lists.flatten().filter(filled))
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words of :func:`code_words`, hashed."""
+    rows, coded = code_words(texts)
+    return Words(rows, hash_texts(coded.dictionary)[coded.indices])
+
+
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text that is the same in every process."""
+    encoded = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(texts))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -136,8 +147,3 @@ def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = pa.array(np.asarray(bounds, np.int64) * values.itemsize, pa.int32())
     buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _hash_texts(texts: pa.Array) -> np.ndarray:
-    encoded = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(texts))

@@ -1,8 +1,8 @@
 """Toxicity scores from logistic regression, trained by FTRL-proximal (McMahan et al., 2013).
 
-The features are hashed words, word pairs and skip-grams. Every feature has its own learning rate,
-so a rare insult is learned from few examples, and the L1 penalty leaves all but a few weights at
-exactly zero. Only the others are kept and broadcast.
+The features are hashed words, their stems, word pairs and skip-grams. Every feature has its own
+learning rate, so a rare insult is learned from few examples, and the L1 penalty leaves all but a
+few weights at exactly zero. Only the others are kept and broadcast.
 """
 
 from __future__ import annotations
@@ -21,12 +21,15 @@ from meterlake.llm.training import Features, SampleBounds, labelled_sample, sigm
 
 THRESHOLD = 0.5
 
-# Single words take the first half of the columns, and these tuples of words the second.
+# Words and stems take the first half of the columns, and these tuples of words the second.
 _COLUMNS_PER_KIND = 2**22
 _PHRASES = ((0, 1), (0, 2), (0, 3))
 _BIAS = 2 * _COLUMNS_PER_KIND
 # Phrases far outnumber words, so one needs more evidence before it gets a weight.
-_PHRASE_VALUE = 0.4
+_PHRASE_SCALE = 0.4
+# A feature's share of toxic documents is believed by half once it has been seen in this many.
+_PRIOR_DOCUMENTS = 10
+_STEM_LETTERS = 5
 _PUNCTUATION = r"[^\pL\pN\pM\s]+"
 
 
@@ -34,11 +37,11 @@ _PUNCTUATION = r"[^\pL\pN\pM\s]+"
 class Ftrl:
     """The optimiser. A feature's rate is ``alpha / (beta + root of its squared gradients)``."""
 
-    alpha: float = 1.0
+    alpha: float = 1.5
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 1.5
     l2: float = 0.0
-    epochs: int = 6
+    epochs: int = 5
 
     def train(self, examples: Sequence[tuple], labels: np.ndarray, width: int) -> np.ndarray:
         """The weights of ``width`` columns, from examples that are pairs of columns and values."""
@@ -53,7 +56,9 @@ class Ftrl:
                 squares[columns] = after = before + gradient**2
                 slowdown = (np.sqrt(after) - np.sqrt(before)) / self.alpha
                 pull[columns] = pulled + gradient - slowdown * weights
-        return self._weights(pull, squares)
+        weights, used = np.zeros_like(pull), np.abs(pull) > self.l1
+        weights[used] = self._weights(pull[used], squares[used])
+        return weights
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         beyond_l1 = np.clip(pull, -self.l1, self.l1) - pull
@@ -88,7 +93,11 @@ class ToxicityModel:
             for texts in batches.chunks(sample["text"].combine_chunks())
             for example in _features(texts).by_row(len(texts))
         ]
-        weights = optimiser.train(examples, sample["label"].to_numpy(), _BIAS + 1)
+        marks = sample["label"].to_numpy()
+        scales = _scales(examples, marks)
+        for columns, values in examples:
+            values *= scales[columns]
+        weights = optimiser.train(examples, marks, _BIAS + 1) * scales
         columns = np.flatnonzero(weights)
         return cls(columns, weights[columns])
 
@@ -112,12 +121,35 @@ class ToxicityModel:
 
 
 def _features(texts: pa.Array) -> Features:
-    """Which words and phrases each text has. A long text does not dilute what stands in it."""
-    words = batches.split_words(pc.utf8_lower(pc.replace_substring_regex(texts, _PUNCTUATION, " ")))
+    """Damped counts, not divided by the length, so that a long text does not dilute an insult."""
+    plain = pc.utf8_lower(pc.replace_substring_regex(texts, _PUNCTUATION, " "))
+    word_rows, coded = batches.code_words(plain)
+    words = batches.Words(word_rows, batches.hash_texts(coded.dictionary)[coded.indices])
+    stems = pc.utf8_slice_codeunits(coded.dictionary, 0, _STEM_LETTERS)
     phrases = [words.grams(*offsets) for offsets in _PHRASES]
-    rows = [np.arange(len(texts)), words.rows, *(phrase.rows for phrase in phrases)]
-    columns = [np.full(len(texts), _BIAS, np.uint64), words.hashes % _COLUMNS_PER_KIND]
-    columns += [_COLUMNS_PER_KIND + phrase.hashes % _COLUMNS_PER_KIND for phrase in phrases]
+
+    rows = [np.arange(len(texts)), word_rows, word_rows, *(phrase.rows for phrase in phrases)]
+    columns = [
+        np.full(len(texts), _BIAS, np.uint64),
+        words.hashes % _COLUMNS_PER_KIND,
+        batches.mix(batches.hash_texts(stems))[coded.indices] % _COLUMNS_PER_KIND,
+        *(_COLUMNS_PER_KIND + phrase.hashes % _COLUMNS_PER_KIND for phrase in phrases),
+    ]
     found = Features.counted(np.concatenate(rows), np.concatenate(columns))
-    is_phrase = found.columns // _COLUMNS_PER_KIND == 1
-    return found._replace(values=np.where(is_phrase, np.float32(_PHRASE_VALUE), np.float32(1)))
+    return found._replace(values=1 + np.log(found.values))
+
+
+def _scales(examples: Sequence[tuple], labels: np.ndarray) -> np.ndarray:
+    """How far each feature alone moves the log-odds (Wang and Manning, 2012).
+
+    Training on features of this scale makes the penalty hardest on those that tell least.
+    """
+    clean, toxic = seen = np.zeros((2, _BIAS + 1), np.float32)
+    for (columns, _), label in zip(examples, labels):
+        seen[label][columns] += 1
+    base = float(labels.sum() + 1) / (len(labels) + 2)
+    scales = np.log(toxic / base + _PRIOR_DOCUMENTS)
+    scales = np.abs(scales - np.log(clean / (1 - base) + _PRIOR_DOCUMENTS))
+    scales[_COLUMNS_PER_KIND:] *= _PHRASE_SCALE
+    scales[_BIAS] = 1
+    return scales
