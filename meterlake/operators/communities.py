@@ -1,44 +1,53 @@
-"""Community detection by the Louvain method (Blondel et al., 2008), one block of nodes per task.
+"""Community detection by the Louvain method (Blondel et al., 2008), as joins and aggregates.
 
-Spark splits the nodes into blocks with a bounded number of edges. Each task moves its nodes, one
-after another, to the neighbouring community that raises modularity most, while the nodes of other
-blocks stay where the last pass left them. Spark then collapses each community to one node, and
-the same is done on that smaller graph until nothing merges any more.
+In each step every node finds the neighbouring community that would raise modularity most. Nodes
+that move at once can spoil each other's gains, so only a hashed share of them does, and a step that
+lowers modularity is taken back and tried with half the share. The node with the greatest gain
+always moves, so there is progress even when the share has dwindled to nothing. Each community then
+collapses to one node, and the same is done on that smaller graph until nothing merges any more.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Callable
+from itertools import count
+from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.operators.graphs import EDGES_PER_BLOCK, connected_components
+from meterlake.operators.graphs import connected_components
 from meterlake.session import materialize
 
-_MAX_PASSES = 8
-_MIN_GAIN = 1e-4
+_FIRST_SHARE = 0.6
+# A level is finished when all open moves together would add less modularity than this.
+_MIN_GAIN = 2e-3
+_ROUNDING = 1e-12
 
 
-def find_communities(links: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+class _Grouping(NamedTuple):
+    """Each node's community and best move, and what the grouping and those moves are worth."""
+
+    nodes: DataFrame
+    modularity: float
+    open_gain: float
+    best_mover: int
+
+
+def find_communities(links: DataFrame) -> DataFrame:
     """Each ``node``'s ``community``: a connected group, named by its lowest node.
 
     ``links`` has bigint ``src``, ``dst`` and ``weight``, and lists each link in both directions.
     It is read several times and should be materialized. The same links give the same groups.
     """
     graph, members = links, _singletons(links)
-    edges, nodes, weight = _measure(graph)
-    while edges:
-        level = _improve(graph, weight, blocks=math.ceil(edges / edges_per_block))
-        graph, nodes_before = materialize(_collapse(graph, level)), nodes
-        edges, nodes, _ = _measure(graph)
-        if nodes == nodes_before:
-            break
+    weight = links.agg(F.sum("weight")).first()[0]
+    while weight and (level := _improve(graph, _singletons(graph), weight)):
+        graph = materialize(_collapse(graph, level))
         parents = level.selectExpr("node AS community", "community AS parent")
         members = members.join(parents, "community").selectExpr("node", "parent AS community")
+    if weight:
+        # Single nodes that were merged early may by now be better off in another community.
+        members = _improve(links, members, weight) or members
 
     # A node that moves on can leave its community in pieces. Parting those only raises modularity.
     # A link between two communities becomes a loop, so that no node drops out of the graph.
@@ -59,10 +68,6 @@ def modularity(links: DataFrame, members: DataFrame) -> float:
     return communities.selectExpr(score).first()[0]
 
 
-def _measure(graph: DataFrame) -> tuple[int, int, int]:
-    return graph.selectExpr("count(*)", "count(DISTINCT src)", "sum(weight)").first()
-
-
 def _singletons(graph: DataFrame) -> DataFrame:
     return graph.selectExpr("src AS node", "src AS community").distinct()
 
@@ -84,61 +89,50 @@ def _collapse(graph: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _improve(graph: DataFrame, total_weight: int, blocks: int) -> DataFrame:
-    """Start from one community per node and move nodes while that pays."""
+def _improve(graph: DataFrame, members: DataFrame, weight: int) -> DataFrame | None:
+    """Move nodes between communities while that pays; None if it does not from the start."""
     degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-
-    def one_pass(placed: DataFrame, seed: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("src", F.lit(seed)), blocks)
-        edges = _label_ends(graph, placed).withColumn("block", block)
-        mover = _block_mover(total_weight)
-        return materialize(edges.groupBy("block").applyInPandas(mover, "node long, community long"))
-
-    members = one_pass(degrees.withColumn("community", F.col("node")), seed=0)
-    if blocks == 1:
-        return members
-
-    # Blocks act on each other's outdated positions, so a further pass counts only if it helped.
-    score = modularity(graph, members)
-    for seed in range(1, _MAX_PASSES):
-        totals = members.join(degrees, "node").groupBy("community").agg(
-            F.sum("degree").alias("degree")
-        )
-        moved = one_pass(members.join(totals, "community"), seed)
-        moved_score = modularity(graph, moved)
-        if moved_score < score + _MIN_GAIN:
-            break
-        members, score = moved, moved_score
-    return members
-
-
-def _block_mover(total_weight: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    # A closure is shipped whole, so executors do not need this package installed.
-    def move_nodes(edges: pd.DataFrame) -> pd.DataFrame:
-        home, load = {}, {}
-        degree, neighbours = defaultdict(int), defaultdict(list)
-        for edge in edges.itertuples():
-            home[edge.src], home[edge.dst] = edge.src_community, edge.dst_community
-            load[edge.src_community], load[edge.dst_community] = edge.src_degree, edge.dst_degree
-            degree[edge.src] += edge.weight
-            if edge.src != edge.dst:
-                neighbours[edge.src].append((edge.dst, edge.weight))
-
-        nodes = sorted(degree, key=lambda node: (degree[node], node))
-        moving = True
-        while moving:
-            moving = False
-            for node in nodes:
-                pull = defaultdict(int, {home[node]: 0})
-                for other, weight in neighbours[node]:
-                    pull[home[other]] += weight
-                load[home[node]] -= degree[node]
-                # Gains are whole numbers, so every move is a true gain and the loop has to end.
-                gain = {c: w * total_weight - load[c] * degree[node] for c, w in pull.items()}
-                best = max(sorted(gain), key=gain.get)
-                if gain[best] > gain[home[node]]:
-                    home[node], moving = best, True
-                load[home[node]] += degree[node]
-        return pd.DataFrame({"node": nodes, "community": [home[node] for node in nodes]})
-
-    return move_nodes
+    start = best = _appraise(graph, materialize(members.join(degrees, "node")), weight)
+    share = _FIRST_SHARE
+    for step in count():
+        if best.open_gain < _MIN_GAIN:
+            return None if best is start else best.nodes.select("node", "community")
+        drawn = F.pmod(F.xxhash64("node", F.lit(step)), 2**40) < share * 2**40
+        moves = (F.col("gain") > 0) & (drawn | (F.col("node") == best.best_mover))
+        community = F.when(moves, F.col("target")).otherwise(F.col("community")).alias("community")
+        tried = _appraise(graph, best.nodes.select("node", "degree", community), weight)
+        if tried.modularity > best.modularity + _ROUNDING:
+            best, share = tried, min(1.5 * share, 1.0)
+        else:
+            share /= 2
+
+
+def _appraise(graph: DataFrame, nodes: DataFrame, weight: int) -> _Grouping:
+    """Find every node's best ``target`` and its ``gain``, from its ``degree`` and ``community``."""
+    loads = nodes.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("load"))
+    # A row without weight lets every node see its own community, even if no link leads there.
+    options = (
+        graph.join(nodes.selectExpr("node AS dst", "community AS target"), "dst")
+        .selectExpr("src AS node", "target", "weight", "if(src = dst, weight, 0) AS loop")
+        .union(nodes.selectExpr("node", "community", "0", "0"))
+        .groupBy("node", "target")
+        .agg(F.sum("weight").alias("pull"), F.sum("loop").alias("loop"))
+        .join(loads, "target")
+        .join(nodes, "node")
+    )
+    home, share = F.col("target") == F.col("community"), F.col("degree") / weight
+    others = F.col("load") - F.when(home, F.col("degree")).otherwise(0)
+    worth = 2 * (F.col("pull") - F.col("loop") - others * share) / weight
+    appraised = options.groupBy("node", "degree", "community").agg(
+        F.max_by("target", F.struct(worth, -F.col("target"))).alias("target"),
+        (F.max(worth) - F.max(F.when(home, worth))).alias("gain"),
+        F.max(F.when(home, (F.col("pull") - F.col("load") * share) / weight)).alias("part"),
+    )
+    seen = Observation()
+    totals = {
+        "modularity": F.sum("part"),
+        "open_gain": F.sum("gain"),
+        "best_mover": F.max_by("node", F.struct("gain", "node")),
+    }
+    stored = materialize(appraised.observe(seen, *(v.alias(name) for name, v in totals.items())))
+    return _Grouping(stored, **seen.get)

@@ -6,55 +6,52 @@ repeats only the pass that it was in.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.session import materialize
 
-# Where a task works on a block of nodes in memory, blocks are cut to about this many edges.
-EDGES_PER_BLOCK = 500_000
 _HOPS_PER_PASS = 4
-_SETTLED_NODES = "src bigint, outflow double, score double, moved double"
+_STEPS_PER_PASS = 8
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each ``node``'s long-run probability ``score`` under a random walk with restarts.
 
     With probability ``damping`` the walk follows an edge in proportion to its weight. Otherwise,
-    and always where no edge starts, it jumps to any node. Up to a factor, the scores therefore
-    solve ``score = 1 + damping * inflow``.
-
-    That is solved by block Jacobi iteration. In each pass, a task settles one block of nodes
-    against the scores that the other blocks had before, so the fewer blocks a graph needs, the
-    fewer shuffles it takes. Passes end once they move less than ``tolerance`` of the probability.
+    and always where no edge starts, it jumps to any node. Jumps are led through one further node
+    without an id, which makes each step of the power iteration one join and one sum. Steps end
+    once one moves less than ``tolerance`` of the probability.
     """
-    # An edge without weight from each node to itself puts it in its block even if nothing enters.
-    edges = materialize(
-        edges.selectExpr("stack(3, src, dst, double(weight), src, src, 0d, dst, dst, 0d)")
-        .toDF("src", "dst", "weight")
-        .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("weight"))
+    edges = materialize(edges.select("src", "dst", "weight"))
+    outflows = (
+        edges.selectExpr("stack(2, src, double(weight), dst, 0d) AS (node, outflow)")
+        .groupBy(F.col("node").alias("src"))
+        .agg(F.sum("outflow").alias("outflow"))
     )
-    block = F.pmod(F.xxhash64("dst"), 1 + edges.count() // edges_per_block)
-    nodes = edges.groupBy("src").agg(
-        F.sum("weight").alias("outflow"), F.lit(1 / (1 - damping)).alias("score")
+    nodes, count = _store(outflows, F.count("*"))
+    followed = F.coalesce(damping * F.try_divide("weight", "outflow"), F.lit(0.0))
+    # A loop that is never taken carries each node's earlier score through a step.
+    moves = materialize(
+        edges.join(nodes, "src")
+        .select("src", "dst", followed.alias("chance"))
+        .union(nodes.selectExpr("src", "NULL", f"if(outflow > 0, 1 - {damping}d, 1)"))
+        .union(nodes.selectExpr("NULL", "src", f"1d / {max(count, 1)}"))
+        .union(nodes.selectExpr("src", "src", "0d"))
     )
-    solve, moved = _block_solver(damping, tolerance), 1.0
+    scores, moved = nodes.selectExpr("src AS node", "1d AS score"), 1.0
+    own = F.when(F.col("src") == F.col("dst"), F.col("score"))
     while moved > tolerance:
-        blocks = edges.join(nodes, "src").withColumn("block", block).groupBy("block")
-        settled = blocks.applyInPandas(solve, _SETTLED_NODES)
-        nodes, moved = _store(settled, F.sum("moved") / F.sum("score"))
-    total = nodes.agg(F.sum("score")).scalar()
-    return nodes.select(F.col("src").alias("node"), (F.col("score") / total).alias("score"))
+        for _ in range(_STEPS_PER_PASS):
+            scores = (
+                moves.join(scores, F.col("src").eqNullSafe(F.col("node")))
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.expr("sum(chance * score) AS score"), F.max(own).alias("before"))
+            )
+        scores, moved = _store(scores, F.expr("sum(abs(score - before)) / sum(score)"))
+    scores = scores.dropna(subset=["node"])
+    total = scores.agg(F.sum("score")).scalar()
+    return scores.select("node", (F.col("score") / total).alias("score"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -107,26 +104,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.drop("before")
 
 
-def _block_solver(damping: float, tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    # A closure is shipped whole, so executors do not need this package installed.
-    def solve(edges: pd.DataFrame) -> pd.DataFrame:
-        edges = edges.sort_values(["dst", "src"])
-        own = edges[edges.src == edges.dst]
-        ids, first_edge, source = np.unique(edges.src, return_index=True, return_inverse=True)
-        target, in_block = np.searchsorted(own.src, edges.dst), np.searchsorted(ids, own.src)
-        chance = (damping * edges.weight / edges.outflow).fillna(0).to_numpy()
-
-        scores = edges.score.to_numpy()[first_edge]
-        while True:
-            updated = 1 + np.bincount(target, chance * scores[source])
-            step = np.abs(updated - scores[in_block]).sum()
-            scores[in_block] = updated
-            if step <= tolerance * (1 - damping) * updated.sum():
-                return own[["src", "outflow"]].assign(score=updated, moved=abs(updated - own.score))
-
-    return solve
-
-
 def _store(state: DataFrame, progress: Column) -> tuple[DataFrame, float]:
     """Write a pass's state, and measure its progress in the same job."""
     measured = Observation()

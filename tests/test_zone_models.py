@@ -64,12 +64,12 @@ def test_flow_rank_solves_the_walk(spark):
     assert scores == pytest.approx(dict(enumerate(long_run_shares(routes, 10, 0.85))), rel=1e-9)
 
 
-def test_page_rank_converges_when_the_graph_is_split_over_tasks(spark):
+def test_page_rank_converges_when_the_edges_are_split_over_tasks(spark):
     routes = random_routes(1, 12, 40, [1, 2, 9])
     edges = spark.createDataFrame(pd.DataFrame(routes, columns=["src", "dst", "weight", "fare"]))
-    ranked = page_rank(edges, damping=0.5, tolerance=1e-4, edges_per_block=20)
-    exact = dict(enumerate(long_run_shares(routes, 12, 0.5)))
-    assert dict(values(ranked, "node", "score")) == pytest.approx(exact, abs=1e-4)
+    ranked = page_rank(edges.repartition(5))
+    exact = dict(enumerate(long_run_shares(routes, 12, 0.85)))
+    assert dict(values(ranked, "node", "score")) == pytest.approx(exact, rel=1e-9)
 
 
 def test_cheapest_paths_equal_floyd_warshall(spark):
@@ -106,14 +106,14 @@ def test_service_areas_are_near_the_best_grouping(spark, seed):
     assert score(labels) >= max(map(score, groupings(8))) - 0.05
 
 
-def test_communities_are_found_when_the_graph_is_split_over_tasks(spark):
+def test_planted_communities_are_found(spark):
     chance = random.Random(5)
     pairs = itertools.combinations(range(60), 2)
     links = both_ways(
         spark, [(a, b, 1) for a, b in pairs if chance.random() < (0.7 if a % 4 == b % 4 else 0.03)]
     )
     planted = spark.range(60).selectExpr("id AS node", "id % 4 AS community")
-    found = find_communities(links, edges_per_block=200)
+    found = find_communities(links)
     assert modularity(links, found) >= modularity(links, planted) - 0.05
 
 
