@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+import sys
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ _MIN_ROUTE_TRIPS = 5
 _MAD_PER_SIGMA = 0.6745
 # However alike the trips are, a deviation of a few percent is nothing unusual.
 _MIN_SCALE = 0.05
-_MAX_Z = 1_000.0
+# Only an infinite deviation reaches this, and the norm of four of them is still finite.
+_INFINITE_Z = sys.float_info.max / 4
 
 
 def anomaly_scores(trips: DataFrame, threshold: float = 8.0) -> DataFrame:
@@ -65,7 +67,7 @@ def anomaly_scores(trips: DataFrame, threshold: float = 8.0) -> DataFrame:
         *(z.alias(f"{name}_z") for name, z in z_scores.items()),
     )
     sizes = [F.struct(F.abs(f"{n}_z").alias("size"), F.lit(n).alias("name")) for n in z_scores]
-    score = F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in z_scores))
+    score = reduce(F.hypot, (F.col(f"{name}_z") for name in z_scores))
     return scored.withColumns(
         {"score": score, "main_reason": F.greatest(*sizes)["name"], "is_anomaly": score > threshold}
     )
@@ -74,4 +76,4 @@ def anomaly_scores(trips: DataFrame, threshold: float = 8.0) -> DataFrame:
 def _z(deviation: Column, scale: float) -> Column:
     """A deviation in units of ``scale``: always finite, and 0 where it is unknown."""
     z = F.coalesce(deviation / max(scale, _MIN_SCALE), F.lit(0.0))
-    return F.greatest(F.least(z, F.lit(_MAX_Z)), F.lit(-_MAX_Z))
+    return F.greatest(F.least(z, F.lit(_INFINITE_Z)), F.lit(-_INFINITE_Z))

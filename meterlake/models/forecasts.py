@@ -146,12 +146,17 @@ def _price_trends(events: DataFrame) -> DataFrame:
     # Plain windows will do here: a component has at most one row per day.
     component = Window.partitionBy("component_id")
     nearby = component.orderBy("event_date").rowsBetween(-_RECENT_DAYS, _RECENT_DAYS)
+    median = F.median("log_price").over(component)
     daily = (
         events.groupBy("component_id", "event_date")
         .agg(F.log(F.percentile_approx("price", 0.5)).alias("log_price"), F.count("*").alias("n"))
         .withColumn("n_events", F.sum("n").over(component))
         .withColumn("nearby", F.percentile_approx("log_price", 0.5).over(nearby))
-        .filter(F.abs(F.col("log_price") - F.col("nearby")) < _MAX_LOG_JUMP)
+        .withColumn("sound", F.abs(F.col("log_price") - F.col("nearby")) < _MAX_LOG_JUMP)
+        # A component whose every day looks like a slip keeps them all, at its median price.
+        .withColumn("erratic", ~F.bool_or("sound").over(component))
+        .withColumn("log_price", F.when(F.col("erratic"), median).otherwise(F.col("log_price")))
+        .filter("sound OR erratic")
         .withColumn("last_traded", F.max("event_date").over(component))
     )
     age = F.datediff("last_traded", "event_date")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 Centres = list[list[float]]
 
-_MAX_PASSES = 30
 _MIN_IMPROVEMENT = 0.002
 # Sums differ in their last bits with the order of the rows. Cutting those off keeps runs alike.
 _DIGITS = 10
@@ -32,7 +31,8 @@ def k_means(points: DataFrame, k: int, restarts: int = 16) -> DataFrame:
     """
     trials = _seed(points, k, restarts)
     best, best_cost = trials[0], math.inf
-    for _ in range(_MAX_PASSES if best else 0):
+    # Every pass but the last lowers the cost by a fixed share, so the passes come to an end.
+    while best:
         outcomes = _lloyd_pass(points, trials)
         cost, centres, _ = min(outcomes, default=(math.inf, best, best))
         enough = cost >= best_cost * (1 - _MIN_IMPROVEMENT)

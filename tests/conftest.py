@@ -41,13 +41,13 @@ def lake(spark: SparkSession, tmp_path) -> Lake:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """A snapshot of realistic data."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def thin_folder() -> str:
     """A realistic snapshot with so few rows that most groups are tiny."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +60,9 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A snapshot whose tables have no rows."""
     return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
