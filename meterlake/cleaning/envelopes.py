@@ -11,8 +11,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.cleaning.messages import split_events
+from meterlake.cleaning.messages import id_at, payloads, route
+from meterlake.functions.json_limits import within_limits
 from meterlake.functions.json_text import is_blank, is_string, parse_sealed, unseal
+from meterlake.functions.payloads import parseable_line
 from meterlake.functions.times import hour_folder, parse_time, utc_text
 from meterlake.operators.barrier import with_computed
 from meterlake.session import configure
@@ -24,11 +26,35 @@ _ENVELOPE_FIELDS = (
 
 
 def to_bronze_lines(messages: DataFrame) -> DataFrame:
-    """The ``line_text`` of every event of the messages, with its ``dt`` and ``hour`` folder.
+    """The ``line_text`` of every event of the messages, with its ``dt`` and ``hour`` folder."""
+    hourly = route(messages).withColumns(hour_folder("received_at"))
+    return hourly.select(F.explode(bronze_lines(payloads())).alias("line_text"), "dt", "hour")
 
-    The payload is kept as it was sent. Only line breaks go, which JSON allows only as spacing.
+
+def bronze_lines(payload_texts: Column) -> Column:
+    """The envelopes of a message's payloads.
+
+    A payload is kept as it was sent. Only line breaks go, which JSON allows only as spacing.
     """
-    return split_events(messages).withColumns(_line_columns()).select(*_line_columns())
+
+    def line(payload: Column, index: Column) -> Column:
+        for line_break in "\r\n":
+            payload = F.replace(payload, F.lit(line_break), F.lit(" "))
+        return F.concat(
+            F.lit('{"event_id":"'),
+            id_at(index + 1),
+            F.lit('","received_at":"'),
+            utc_text(F.col("received_at")),
+            F.lit('","message_id":'),
+            F.col("message_id").cast("string"),
+            F.lit(',"event_no":'),
+            (index + 1).cast("string"),
+            F.lit(',"payload":'),
+            payload,
+            F.lit("}"),
+        )
+
+    return F.transform(payload_texts, line)
 
 
 def sent_payload() -> Column:
@@ -50,33 +76,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return rows.withColumns(_contents()).drop("line")
 
 
-@cache
-def _line_columns() -> dict[str, Column]:
-    payload = F.col("payload_text")
-    for line_break in "\r\n":
-        payload = F.replace(payload, F.lit(line_break), F.lit(" "))
-    line = F.concat(
-        F.lit('{"event_id":"'),
-        F.col("event_id"),
-        F.lit('","received_at":"'),
-        utc_text(F.col("received_at")),
-        F.lit('","message_id":'),
-        F.col("message_id").cast("string"),
-        F.lit(',"event_no":'),
-        F.col("event_no").cast("string"),
-        F.lit(',"payload":'),
-        payload,
-        F.lit("}"),
-    )
-    return {"line_text": line, **hour_folder("received_at")}
-
-
 @cache
 def _parsing_steps() -> list[tuple[str, Column]]:
     """Parse the ``line``, and give it a ``received_at`` only if it is an envelope."""
-    text = F.col("line_text")
+    text = parseable_line()
     well_formed = is_string(F.col("line.event_id")) & F.col("line.payload").isNotNull()
     return [
+        ("stand_in", within_limits(F.col("line_text"))),
         ("line", parse_sealed(text, _ENVELOPE_FIELDS)),
         ("line", unseal(F.col("line"), text)),
         ("received_at", F.when(well_formed, parse_time(F.col("line.received_at")))),

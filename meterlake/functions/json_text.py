@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterlake.functions.json_limits import is_json_of_any_size, may_exceed_limits
+from meterlake.operators.barrier import let
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NO_BRACE = rf'[^"{{}}]++|{_STRING}'
 _UP_TO_BRACE = rf"\G(?:{_NO_BRACE})*+"
@@ -23,9 +26,11 @@ def is_blank(text: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether text is exactly one JSON value. Never null."""
+    """Whether text is exactly one JSON value, however large or deep. Never null."""
     sealed = F.try_parse_json(_seal(text))
-    return F.try_variant_get(sealed, "$.items[1].seal", "string").eqNullSafe(_hash(text))
+    parses = F.try_variant_get(sealed, "$.items[1].seal", "string") == _hash(text)
+    verdict = F.when(parses, True).when(may_exceed_limits(text), is_json_of_any_size(text))
+    return verdict.otherwise(False)
 
 
 def parse_sealed(text: Column, fields: str) -> Column:
@@ -66,8 +71,7 @@ def outermost_objects(text: Column) -> Column:
     def unless_too_deep(found: Column) -> Column:
         return F.when(F.array_contains(found, "{"), _count_braces(text)).otherwise(found)
 
-    # Passing the matches through a one-element array has the pattern run only once.
-    return F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern), 1)), unless_too_deep)[0]
+    return let(F.regexp_extract_all(text, F.lit(pattern), 1), unless_too_deep)
 
 
 def _seal(text: Column) -> Column:

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterlake.operators.barrier import let
+
 INFINITY = float("inf")
 INT32_LIMIT = 2**31
 
 _LARGEST_EXPONENT = 709.0
+_SIGNIFICAND_BITS = 53
+_LEAST_POWER_OF_TWO = -1074
+# Seventeen digits tell any two doubles apart. A decimal can hold 36 times a factor below 100.
+_ENOUGH_DIGITS = 17
+_EXACT_DIGITS = 36
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 _SPACE = r"\p{IsWhite_Space}"
@@ -73,7 +80,41 @@ def _parse(text: Column, grammar: str) -> Column:
 
 
 def _exponent_form(value: Column) -> Column:
-    # Before Java 19 the JVM may print more digits than are needed, so shorter forms go first.
-    spellings = [F.format_string(f"%.{digits}e", value) for digits in (0, 14, 15, 16)]
-    exact = [F.when(text.try_cast("double") == value, text) for text in spellings[:-1]]
-    return F.regexp_replace(F.coalesce(*exact, spellings[-1]), r"\.?0*e", "e")
+    """Before Java 19 the JVM's own digits are not always the fewest, nor the nearest."""
+    size, sign = F.abs(value), F.when(value < 0, "-").otherwise("")
+
+    def shortest(digits: Column) -> Column:
+        leading = F.left(digits, F.lit(_ENOUGH_DIGITS)).cast("double")
+        point = F.round(F.log10(size) - F.log10(leading)).cast("int") + _ENOUGH_DIGITS
+
+        def spelled(attempt: Column) -> Column:
+            # Each number of digits is tried rounded to the nearest, and then the other way.
+            count = F.shiftright(attempt, 1)
+            head = F.left(digits, count).cast("bigint")
+            rest = F.rtrim(F.substr(digits, count + 1), F.lit("0"))
+            up = (rest > "5") | ((rest == "5") & (head % 2 == 1))
+            rounded = (head + (up != (attempt % 2 == 1)).cast("int")).cast("string")
+            return let(rounded, lambda text: _scientific(text, point - count + F.length(text) - 1))
+
+        attempts = F.transform(F.sequence(F.lit(2), F.lit(2 * _ENOUGH_DIGITS + 1)), spelled)
+        return F.get(F.filter(attempts, lambda text: text.cast("double") == size), 0)
+
+    return F.concat(sign, let(_leading_digits(size), shortest))
+
+
+def _scientific(digits: Column, exponent: Column) -> Column:
+    pointed = F.regexp_replace(F.rtrim(digits, F.lit("0")), r"(?<=\A.)(?=.)", ".")
+    return F.format_string("%se%+03d", pointed, exponent)
+
+
+def _leading_digits(size: Column) -> Column:
+    """A double is a whole number times 2^k, and so has the digits of that times 2^k or 5^-k."""
+    power = F.greatest(F.floor(F.log2(size)) - _SIGNIFICAND_BITS, F.lit(_LEAST_POWER_OF_TWO))
+    whole = (size / F.pow(2.0, power)).cast("bigint").cast("string")
+
+    def times(digits: Column, factor: Column) -> Column:
+        product = (digits.cast("decimal(38,0)") * factor).cast("string")
+        return F.left(product, F.lit(_EXACT_DIGITS))
+
+    factors = F.array_repeat(F.when(power < 0, 5).otherwise(2), F.abs(power).cast("int"))
+    return F.aggregate(factors, F.rpad(whole, _EXACT_DIGITS, "0"), times)

@@ -2,7 +2,7 @@
 
 The expressions here read the columns of a parsed Bronze line. ``fields`` maps each top-level
 payload field to its text and answers nearly everything. Only where that text leaves the JSON type
-open, as with ``0`` and ``"0"``, is the ``line_text`` parsed a second time.
+open, as with ``0`` and ``"0"``, is the line parsed a second time.
 
 Senders leave values out in three ways, and each kind of field has its own rule:
 
@@ -18,8 +18,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterlake.functions.json_limits import TOKEN
 from meterlake.functions.json_text import is_string
 from meterlake.functions.numbers import key_form
+from meterlake.operators.barrier import let
 
 _UNSET_TEXTS = ("0", "0.0", "-0.0", "false", "[]", "{}")
 _USUAL_NAMES = 2
@@ -53,9 +55,19 @@ def first_present(names: Sequence[str]) -> Column:
 def text_of(name: Column) -> Column:
     """A field as text: a string as it is, null as null, anything else as compact JSON."""
     text = _text(name)
-    # The parser spells 12500000.5 as 1.25000005E7.
-    has_exponent = text.contains("E") & text.rlike(r"\A-?\d\.\d+E") & ~is_string(_value(name))
-    return F.when(has_exponent, key_form(text.try_cast("double"))).otherwise(text)
+
+    def respelled(token: Column) -> Column:
+        # The parser writes 12500000.5 as 1.25000005E7, and 1e400 as the string "Infinity".
+        overflowed = token.isin('"Infinity"', '"-Infinity"') & ~F.contains("line_text", token)
+        return (
+            F.when(token.rlike(r"\A-?\d\.\d+E"), let(token.try_cast("double"), key_form))
+            .when(overflowed, F.btrim(token, F.lit('"')))
+            .otherwise(token)
+        )
+
+    may_be_off = (text.contains("E") & text.rlike(r"\d\.\d+E")) | text.contains('Infinity"')
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), respelled)
+    return F.when(may_be_off & ~is_string(_value(name)), F.array_join(tokens, "")).otherwise(text)
 
 
 def number_of(name: Column, parse: Callable[[Column], Column]) -> Column:
@@ -70,9 +82,15 @@ def field_count() -> Column:
     return F.array_size(F.map_keys("fields"))
 
 
+def parseable_line() -> Column:
+    """The ``line_text``, or its ``stand_in`` where it may be beyond the parser's limits."""
+    return F.coalesce("stand_in", "line_text")
+
+
 def typed_fields() -> Column:
     """The top-level fields as a map from name to variant, at the cost of a second parse."""
-    return F.try_variant_get(F.try_parse_json("line_text"), "$.payload", "map<string, variant>")
+    envelope = F.try_parse_json(parseable_line())
+    return F.try_variant_get(envelope, "$.payload", "map<string, variant>")
 
 
 def _first(names: Sequence[str], qualifies: Callable[[Column], Column]) -> Column:

@@ -26,6 +26,12 @@ def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def semi_join(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that match one of ``key_count`` ``keys``, which are broadcast if they are few."""
+    side = F.broadcast(keys) if key_count <= MAX_BROADCAST_KEYS else keys
+    return rows.join(side, keys.columns, "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

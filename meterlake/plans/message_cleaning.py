@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.cleaning.envelopes import parse_lines, sent_payload
 from meterlake.cleaning.messages import receipts
@@ -10,10 +11,10 @@ from meterlake.functions.payloads import field_count
 from meterlake.plans.cleaning_sql import CLEAN_MESSAGES_SQL, MESSAGE_EVENTS_SQL, first_unseen
 from meterlake.plans.trial import trial_lake
 from meterlake.reports import message_quality
-from meterlake.sources import event_files, quarantine
+from meterlake.sources import event_files, intake_logs, quarantine
 from meterlake.sources.snapshot import Snapshot
 from meterlake.streaming import runner
-from meterlake.streaming.intake import start_intake, start_quarantine
+from meterlake.streaming.intake import start_intake
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,10 +40,10 @@ def message_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the unusable messages into the quarantine, and return it."""
+    """Take in the messages, and return those that went to the quarantine."""
     snapshot = Snapshot(spark, folder)
     lake = trial_lake(snapshot)
-    runner.finish(start_quarantine(lake, snapshot.stream("raw_messages")))
+    runner.finish(*start_intake(lake, snapshot.stream("raw_messages")))
     return quarantine.read_messages(lake)
 
 
@@ -59,6 +60,21 @@ def message_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return receipts(_messages(spark, folder))
 
 
+def intake_receipt_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the messages, and return each stored reply and how many of its ids Bronze has."""
+    snapshot = Snapshot(spark, folder)
+    lake = trial_lake(snapshot)
+    runner.finish(*start_intake(lake, snapshot.stream("raw_messages")))
+    stored = intake_logs.read_receipts(lake).drop("dt", "hour")
+    landed = (
+        stored.select("message_id", F.explode("event_ids").alias("event_id"))
+        .join(parse_lines(event_files.read_intake(lake)).select("event_id"), "event_id")
+        .groupBy("message_id")
+        .agg(F.count("*").alias("n_landed"))
+    )
+    return stored.join(landed, "message_id", "left").fillna(0, "n_landed")
+
+
 def recent_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The last thirty messages that could be parsed, for a look at what the sender sends."""
     return message_quality.recent_messages(_messages(spark, folder))

@@ -5,36 +5,39 @@ from __future__ import annotations
 import logging
 import math
 import sys
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import INFINITY
 from meterlake.operators.dedupe import drop_known
 from meterlake.operators.ordered import RowNumber, with_window
 from meterlake.schemas import TableSpec
-from meterlake.session import checkpoint, runs_in_one_process, scratch_folder
+from meterlake.session import materialize, runs_in_one_process, scratch_folder
 from meterlake.sources import files
 from meterlake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 _SQL_TYPES = {
+    "string": "TEXT",
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
     "timestamp_ntz": "TIMESTAMP",
     "timestamp": "TIMESTAMP WITH TIME ZONE",
 }
-_LONGEST_TEXT = 16_000
 _LARGEST_DOUBLE = sys.float_info.max
 _HEX_PREFIXES = 16**4
 _INSERT_RETRIES = 2
+_ALL_ROWS = "1 = 1"
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ class Database:
     rows_per_transaction: int = 20_000
     rows_per_statement: int = 2_000
     read_connections: int = 8
+    write_connections: int = 4
 
     @property
     def is_derby(self) -> bool:
@@ -68,59 +72,118 @@ def embedded_database(spark: SparkSession) -> Database:
 
 @dataclass(frozen=True)
 class DatabaseTable(Table):
-    """A table whose unique key and lengths the database itself enforces."""
+    """A table whose unique key and lengths the database itself enforces.
+
+    A load commits in transactions of bounded size. With ``all_or_none`` it fills a staging table of
+    its own in that way, and the database moves the unseen rows over in one transaction.
+    """
 
     spark: SparkSession
     spec: TableSpec
     database: Database
+    all_or_none: bool = False
 
     def create(self) -> None:
         if not self._exists():
-            columns = ", ".join(map(self._column_definition, self.spec.columns))
+            columns = ", ".join(map(self._column_definition, self._stored_columns))
             self._execute(f'CREATE TABLE {self.spec.name} ({columns}, UNIQUE ("{self.spec.key}"))')
 
     def read(self) -> DataFrame:
-        return self._swap_extremes(self._conform(self._scan()), _LARGEST_DOUBLE, INFINITY)
+        rows = self._scan()
+        restored = {
+            name: F.coalesce(F.col(sign) * INFINITY, name)
+            for name, sign in self._sign_columns.items()
+            if sign in rows.columns
+        }
+        return self._conform(rows.withColumns(restored))
+
+    def aggregate(self, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+        """Have the database group its rows and compute ``measures``, which are in its own SQL."""
+        groups = ", ".join(f'"{name}"' for name in by)
+        values = ", ".join(f'{sql} AS "{name}"' for name, sql in measures.items())
+        query = f"(SELECT {groups}, {values} FROM {self.spec.name} GROUP BY {groups}) summary"
+        properties = dict(self.database.properties)
+        return self.spark.read.jdbc(self.database.url, query, properties=properties)
+
+    def infinity_sign(self, name: str) -> str:
+        """SQL for the sign of a stand-in for infinity in a column, where the table has such."""
+        sign = self._sign_columns.get(name)
+        return f'"{sign}"' if sign in self._scan().columns else "0"
 
     def append(self, rows: DataFrame) -> int:
         # Fixing the rows first keeps a query that reads this table from seeing its own inserts.
-        return self._insert(checkpoint(rows))
+        return self._insert(materialize(self._conform(rows)))
 
     def append_unseen(self, rows: DataFrame) -> int:
-        count = rows.count()
+        return self._merge(rows) if self.all_or_none else self._insert_missing(rows)
+
+    def add_missing_columns(self) -> list[str]:
+        stored = self._scan().columns
+        for name in self._stored_columns:
+            if name not in stored:
+                definition = self._column_definition(name)
+                self._execute(f"ALTER TABLE {self.spec.name} ADD COLUMN {definition}")
+        return list(self.spec.without(stored).columns)
+
+    def _merge(self, rows: DataFrame) -> int:
+        staging = replace(self, spec=replace(self.spec, name=f"staged_{uuid.uuid4().hex}"))
+        columns, key = ", ".join(f'"{name}"' for name in self._stored_columns), self.spec.key
+        staging.create()
+        try:
+            staging._insert_missing(rows)
+            return self._execute(
+                f"INSERT INTO {self.spec.name} ({columns})"
+                f" SELECT {columns} FROM {staging.spec.name} offered WHERE NOT EXISTS"
+                f' (SELECT 1 FROM {self.spec.name} kept WHERE kept."{key}" = offered."{key}")'
+            )
+        finally:
+            self._execute(f"DROP TABLE {staging.spec.name}")
 
-        def missing() -> DataFrame:
-            return checkpoint(drop_known(rows, self._scan(), self.spec.key, count))
+    def _insert_missing(self, rows: DataFrame) -> int:
+        count, in_range = self._extent(rows)
 
-        unseen = remaining = missing()
+        def missing(condition: str) -> DataFrame:
+            return materialize(drop_known(rows, self._scan(condition), self.spec.key, count))
+
+        unseen = remaining = missing(in_range)
         for _ in range(_INSERT_RETRIES):
             try:
                 self._insert(remaining)
                 break
             except Py4JJavaError as error:
                 # A task that is lost after its commit runs again and collides with its own rows.
+                # So does a row whose key another system stored under a time outside the range.
                 logger.warning("Retrying the insert into %s: %.300s", self.spec.name, error)
-                remaining = missing()
+                unseen = drop_known(unseen, self._scan(f"NOT ({in_range})"), self.spec.key, count)
+                remaining = missing(_ALL_ROWS)
         else:
             self._insert(remaining)
         return unseen.count()
 
-    def add_missing_columns(self) -> list[str]:
-        missing = list(self.spec.without(self._scan().columns).columns)
-        for name in missing:
-            definition = self._column_definition(name)
-            self._execute(f"ALTER TABLE {self.spec.name} ADD COLUMN {definition}")
-        return missing
+    def _extent(self, rows: DataFrame) -> tuple[int, str]:
+        """The number of rows, and SQL for their span of time, in which their keys would lie."""
+        if not self.spec.partition:
+            return rows.count(), _ALL_ROWS
+        time = self.spec.partition.source
+
+        def bound(day: Column) -> Column:
+            earliest, latest = (F.lit(str(edge)).cast("date") for edge in (date.min, date.max))
+            return F.greatest(F.least(day, latest), earliest).cast("timestamp").cast("string")
 
-    def _scan(self) -> DataFrame:
+        # The margin allows for a connection that reads these times in another zone.
+        ends = bound(F.date_sub(F.min(time), 1)), bound(F.date_add(F.max(time), 2))
+        count, first, last = rows.agg(F.count("*"), *ends).first()
+        return count, f"\"{time}\" BETWEEN {{ts '{first}'}} AND {{ts '{last}'}}"
+
+    def _scan(self, condition: str = _ALL_ROWS) -> DataFrame:
         """Read over several connections, each taking an equal range of the hashed keys."""
-        predicates = ["1 = 1"]
+        predicates = [condition]
         if self.spec.columns[self.spec.key] == "string":
             ways, key = self.database.read_connections, f'"{self.spec.key}"'
             cuts = [f"'{_HEX_PREFIXES * way // ways:04x}'" for way in range(1, ways)]
-            lower = ["1 = 1", *(f"{key} >= {cut}" for cut in cuts)]
-            upper = [*(f"{key} < {cut}" for cut in cuts), "1 = 1"]
-            predicates = [f"{low} AND {high}" for low, high in zip(lower, upper)]
+            lower = [_ALL_ROWS, *(f"{key} >= {cut}" for cut in cuts)]
+            upper = [*(f"{key} < {cut}" for cut in cuts), _ALL_ROWS]
+            predicates = [f"{low} AND {high} AND {condition}" for low, high in zip(lower, upper)]
 
         options = {
             "fetchsize": str(self.database.rows_per_statement),
@@ -139,39 +202,56 @@ class DatabaseTable(Table):
 
     def _insert(self, rows: DataFrame) -> int:
         count = rows.count()
-        if count:
-            rows = self._swap_extremes(self._conform(rows), INFINITY, _LARGEST_DOUBLE)
-            options = {"batchsize": str(self.database.rows_per_statement)}
+        if not count:
+            return 0
+        options = {**self.database.properties, "batchsize": str(self.database.rows_per_statement)}
+        for wave in self._in_waves(self._with_stand_ins(self._conform(rows)), count):
             # In key order, each writer fills its own stretch of the unique index.
-            self._in_transactions(rows, count).sortWithinPartitions(self.spec.key).write.jdbc(
-                self.database.url, self.spec.name, "append", {**self.database.properties, **options}
-            )
+            writer = wave.sortWithinPartitions(self.spec.key).write
+            writer.jdbc(self.database.url, self.spec.name, "append", options)
         return count
 
-    def _in_transactions(self, rows: DataFrame, count: int) -> DataFrame:
-        """Spark commits once per partition, so give each at most one transaction's rows."""
-        size = self.database.rows_per_transaction
+    def _in_waves(self, rows: DataFrame, count: int) -> Iterator[DataFrame]:
+        """Spark connects and commits once per partition, so bound their number and their size."""
+        size, writers = self.database.rows_per_transaction, self.database.write_connections
         if count <= size:
-            return rows
-        numbered = with_window(rows, [], [self.spec.key], _row=RowNumber())
-        transaction = F.expr(f"int((_row - 1) div {size})")
-        return numbered.repartitionById(math.ceil(count / size), transaction).drop("_row")
+            yield rows.coalesce(1)
+            return
+        path = scratch_folder(self.spark, "waves")
+        numbered = with_window(rows, [], [self.spec.key], _row=RowNumber()).selectExpr(
+            "*", f"(_row - 1) DIV {size * writers} AS wave", f"int((_row - 1) DIV {size}) AS _part"
+        )
+        numbered.write.partitionBy("wave").parquet(path)
+        for number in range(math.ceil(count / (size * writers))):
+            wave = self.spark.read.parquet(f"{path}/wave={number}")
+            yield wave.repartitionById(writers, F.col("_part") % writers).select(*rows.columns)
 
-    def _swap_extremes(self, rows: DataFrame, old: float, new: float) -> DataFrame:
+    @property
+    def _sign_columns(self) -> dict[str, str]:
+        """Derby keeps an infinity as the largest double, and its sign in a further column."""
         doubles = [name for name, kind in self.spec.columns.items() if kind == "double"]
-        if not (doubles and self.database.is_derby):
-            return rows
-        return rows.replace({old: new, -old: -new}, subset=doubles)
+        return {name: f"{name}_infinity" for name in doubles if self.database.is_derby}
+
+    @property
+    def _stored_columns(self) -> dict[str, str]:
+        return {**self.spec.columns, **dict.fromkeys(self._sign_columns.values(), "int")}
+
+    def _with_stand_ins(self, rows: DataFrame) -> DataFrame:
+        columns = {}
+        for name, sign_name in self._sign_columns.items():
+            sign = F.when(F.abs(name) == INFINITY, F.signum(name))
+            columns |= {name: F.coalesce(sign * _LARGEST_DOUBLE, name), sign_name: sign.cast("int")}
+        return rows.withColumns(columns)
 
     def _column_definition(self, name: str) -> str:
-        kind, required = self.spec.columns[name], name in self.spec.required
-        length = self.spec.max_lengths.get(name, _LONGEST_TEXT)
-        sql_type = f"VARCHAR({length})" if kind == "string" else _SQL_TYPES[kind]
+        kind, required = self._stored_columns[name], name in self.spec.required
+        length = self.spec.max_lengths.get(name)
+        sql_type = f"VARCHAR({length})" if length else _SQL_TYPES[kind]
         if self.database.is_derby and kind == "timestamp":
             sql_type = "TIMESTAMP"
         if self.database.is_derby and kind == "string":
             # Derby counts UTF-16 units, and takes Spark's null strings only into a CLOB.
-            sql_type = f"{'VARCHAR' if required else 'CLOB'}({2 * length})"
+            sql_type = f"{'VARCHAR' if required else 'CLOB'}({2 * length})" if length else "CLOB"
         return f'"{name}" {sql_type}' + (" NOT NULL" if required else "")
 
     def _exists(self) -> bool:
@@ -181,13 +261,13 @@ class DatabaseTable(Table):
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
             return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, statement: str) -> int:
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+            return connection.createStatement().executeUpdate(statement)
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
-        """A direct connection for the DDL that Spark's JDBC source cannot issue."""
+        """A direct connection for the statements that Spark's JDBC source cannot issue."""
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.database.properties.items():

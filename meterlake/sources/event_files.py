@@ -1,4 +1,4 @@
-"""The hourly Bronze event files, and the inbox that messages arrive in.
+"""The hourly Bronze event files.
 
 Bronze has two folders of ``dt=YYYY-MM-DD/hour=HH/<file>``. The intake stream owns one and commits
 to it through Spark's sink log. Any other system may deliver finished files into the second.
@@ -7,17 +7,17 @@ to it through Spark's sink log. Any other system may deliver finished files into
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.joins import semi_join
 from meterlake.schemas import MESSAGE_ORDER
-from meterlake.sources import files
+from meterlake.sources import files, intake_logs
 from meterlake.sources.lake import BRONZE_DELIVERED, BRONZE_INTAKE, Lake
 
 _HOUR_FILE = r"dt=([^/]+)/hour=([^/]+)/[^/]+$"
-_INTAKE_SCHEMA = "value string, dt string, hour string"
+_ANY_HOUR = "dt=*/hour=*"
 
 
 def folder_of(file_path: Column | str) -> dict[str, Column]:
@@ -40,56 +40,63 @@ def write_order(within_file: Sequence[str] = ("block_start", "line_id")) -> list
 
 
 def list_files(lake: Lake) -> DataFrame:
-    """Every committed Bronze file: its ``location`` and its ``file_path`` from ``dt=`` on."""
-    listings = []
-    for folder in (BRONZE_DELIVERED, BRONZE_INTAKE):
-        paths = [lake.path(folder)] if files.exists(lake.spark, lake.path(folder)) else []
-        listings.append(lake.spark.read.format("binaryFile").load(paths).select("path"))
-    listing = reduce(DataFrame.union, listings).filter(F.col("path").rlike(_HOUR_FILE))
-    return listing.select(F.col("path").alias("location"), _relative("path").alias("file_path"))
+    """The ``file_path``, from ``dt=`` on, of every committed Bronze file."""
 
+    def paths_in(folder: str, prefix: str) -> DataFrame:
+        roots = [lake.path(folder)] if files.exists(lake.spark, lake.path(folder)) else []
+        listing = lake.spark.read.format("binaryFile").load(roots).select("path")
+        return listing.filter(F.col("path").rlike(f"{prefix}/{_HOUR_FILE}"))
 
-def locations(listing: DataFrame) -> list[str]:
-    """The paths in a listing: one string per file, as Spark needs to plan any scan of them."""
-    return [row.location for row in listing.select("location").collect()]
+    landed = paths_in(BRONZE_INTAKE, f"log={intake_logs.EVENTS}")
+    return paths_in(BRONZE_DELIVERED, "").union(landed).select(_relative("path").alias("file_path"))
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of some Bronze files as one table, repeats included."""
-    return _as_lines(spark.read.text([files.escape_glob(path) for path in paths], lineSep="\n"))
+def read_listed(lake: Lake, listing: DataFrame) -> tuple[DataFrame, int]:
+    """The lines of the files that ``listing`` names, repeats included, and the number of files.
+
+    Only the hours of writing that occur in the listing are collected, and only those are scanned.
+    """
+    hours = dict(listing.groupBy(hour_folder_of("file_path")).count().collect())
+    in_hours = F.concat(F.lit("dt="), "dt", F.lit("/hour="), "hour").isin(list(hours))
+    landed = _as_lines(intake_logs.read_lines(lake, intake_logs.EVENTS).filter(in_hours))
+    folders = (lake.path(BRONZE_DELIVERED, hour) for hour in hours)
+    delivered = _read_folders(lake, [path for path in folders if files.exists(lake.spark, path)])
+    count = sum(hours.values())
+    return semi_join(delivered.union(landed), listing, count), count
+
+
+def read_bronze(lake: Lake) -> DataFrame:
+    """All lines, whether the intake landed them or another system delivered them."""
+    root = lake.path(BRONZE_DELIVERED)
+    delivered = _read_folders(lake, [root] if files.exists(lake.spark, root) else [])
+    return delivered.filter(F.col("file_path").rlike(_HOUR_FILE)).union(read_intake(lake))
 
 
 def read_intake(lake: Lake) -> DataFrame:
     """The lines that the intake has committed."""
-    path = lake.path(BRONZE_INTAKE)
-    return _as_lines(files.read_if_exists(lake.spark, path, _INTAKE_SCHEMA, "text"))
+    return _as_lines(intake_logs.read_lines(lake, intake_logs.EVENTS))
 
 
 def stream_intake(lake: Lake) -> DataFrame:
-    """The lines that the intake commits, as a stream.
+    """The lines that the intake commits, as a stream, in which events keep their order."""
+    return _as_lines(intake_logs.stream_lines(lake, intake_logs.EVENTS))
 
-    A batch always takes whole commits of the intake, so events keep their order of arrival.
-    """
-    path = lake.path(BRONZE_INTAKE)
-    files.make_folder(lake.spark, path)
-    return _as_lines(lake.spark.readStream.schema(_INTAKE_SCHEMA).text(path, lineSep="\n"))
 
+def stream_bronze(lake: Lake) -> DataFrame:
+    """The lines of :func:`read_bronze` as a stream. Pass its batches to :func:`number_lines`."""
+    folders = f"{files.escape_glob(lake.path(BRONZE_DELIVERED))}/{_ANY_HOUR}"
+    delivered = files.stream_reader(lake.spark, "value string").text(folders, lineSep="\n")
+    return _as_lines(delivered).union(stream_intake(lake))
 
-def stream_inbox(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Messages from a folder in which each request body is dropped as one file.
 
-    A message arrives when its file was written and is identified by its path, so a replayed batch
-    sees the same arrival times and ids. Spark passes over files that are empty, or that are dated
-    more than a week before the newest one.
-    """
-    reader = spark.readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(folder, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("message_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("body"),
-    )
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Give a micro-batch's lines the ``line_id`` that a stream cannot have."""
+    return batch.withColumn("line_id", F.coalesce("line_id", F.monotonically_increasing_id()))
+
+
+def _read_folders(lake: Lake, folders: Sequence[str]) -> DataFrame:
+    patterns = [files.escape_glob(folder) for folder in folders]
+    return _as_lines(lake.spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True))
 
 
 def _relative(path: str) -> Column:
@@ -98,7 +105,7 @@ def _relative(path: str) -> Column:
 
 def _as_lines(text: DataFrame) -> DataFrame:
     # One task reads a block from its start, so the rising id orders the lines within the block.
-    # A stream cannot have such ids and needs none, as the intake's lines record their arrival.
+    # A stream cannot have such ids. The intake's lines need none, as they record their arrival.
     line_id = F.lit(None).cast("bigint") if text.isStreaming else F.monotonically_increasing_id()
     return text.select(
         _relative("_metadata.file_path").alias("file_path"),

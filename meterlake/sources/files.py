@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -25,10 +27,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    file_system, hadoop_target = _resolve(spark, target)
+    file_system.mkdirs(hadoop_target.getParent())
+    if exists(spark, target) or not file_system.rename(_resolve(spark, source)[1], hadoop_target):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files. Spark's default one skips those a week older than the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:

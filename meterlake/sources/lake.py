@@ -19,8 +19,8 @@ from meterlake.sources.tables import ParquetTable, Table, sql_string
 # Folders, relative to the root.
 BRONZE_TRIPS = "bronze/trips"
 BRONZE_INTAKE = "bronze/events/intake"
+BRONZE_EMPTY_BODIES = "bronze/events/empty_bodies"
 BRONZE_DELIVERED = "bronze/events/delivered"
-QUARANTINED_MESSAGES = "quarantine/messages"
 QUARANTINED_EVENTS = "quarantine/events"
 SILVER_TRIPS = "silver/trips"
 SILVER_PRICES = "silver/prices"
@@ -70,7 +70,7 @@ class Lake:
 
         def gold(spec: TableSpec, shared: bool = False) -> Table:
             if gold_database:
-                return DatabaseTable(spark, spec, gold_database)
+                return DatabaseTable(spark, spec, gold_database, all_or_none=spec is PRICES)
             return ParquetTable(spark, spec, name, f"{root}/{GOLD}/{spec.name}", shared)
 
         processed = ParquetTable(spark, PROCESSED_FILES, name, f"{root}/bronze/processed_files")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import schemas
-from meterlake.functions.keys import trip_key
 from meterlake.session import configure, run_concurrently
 from meterlake.sources import event_files, files
+from meterlake.sources.adoption import adopt_foreign_rows
 from meterlake.sources.lake import BRONZE_DELIVERED, Lake
 
 TABLE_COLUMNS = {
@@ -31,10 +31,6 @@ TABLE_COLUMNS = {
 
 RESTORABLE = ("taxi_trips", "component_prices", "control_ejecucion", "bronze_lines")
 
-# JSON text compresses so well that a table of this size has few splits yet takes long to parse.
-# Such a table is spread evenly over all cores, in stretches that keep hourly output in few files.
-_SMALL_TEXT_TABLE_BYTES = 64 * 1024**2
-_TEXT_TABLE_ORDER = {"raw_messages": schemas.MESSAGE_ORDER, "bronze_lines": schemas.LINE_ORDER}
 _HOURLY_FILE_NAME = "events.jsonl"
 
 
@@ -55,7 +51,7 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         """A table with its declared columns."""
         reader = self.spark.read.schema(schemas.ddl(TABLE_COLUMNS[table]))
-        return self._spread(table, reader.parquet(self.path(table)))
+        return reader.parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream. Files that are added to its folder arrive as further batches.
@@ -63,16 +59,16 @@ class Snapshot:
         The files that are there at the start make one batch, because an export keeps its rows in
         no order and only within a batch can a job put them back into their order of arrival.
         """
-        reader = self.spark.readStream.schema(schemas.ddl(TABLE_COLUMNS[table]))
+        reader = files.stream_reader(self.spark, schemas.ddl(TABLE_COLUMNS[table]))
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{files.escape_glob(str(self.folder))}/{{{table}}}.parquet"
-        return self._spread(table, reader.parquet(pattern))
+        return reader.parquet(pattern)
 
     def restore(self, lake: Lake, *tables: str, trust_times: bool = False) -> None:
         """Copy some of the :data:`RESTORABLE` tables into a lake in which they are still empty.
 
-        Every later load checks the keys of the rows whose time is in doubt. ``trust_times``
-        spares it that, and is right for a snapshot whose times were read by this library's rules.
+        Later loads look further for the keys of rows whose time is in doubt. ``trust_times``
+        spares them that, and is right where the times were read by this library's rules.
         """
         lake.create_tables()
         stored = {table.spec.name: table for table in (lake.trips, lake.prices, lake.audit)}
@@ -82,9 +78,10 @@ class Snapshot:
                 self._restore_bronze(lake)
             elif not stored[table].read().isEmpty():
                 raise ValueError(f"{table} is not empty, and restoring into it could double rows.")
+            elif trust_times:
+                stored[table].append(self.read(table))
             else:
-                rows = self.read(table)
-                stored[table].adopt(rows, None if trust_times else _doubtful_rows(table, rows))
+                adopt_foreign_rows(stored[table], self.read(table))
 
         run_concurrently(self.spark, (partial(copy, table) for table in tables))
 
@@ -111,18 +108,3 @@ class Snapshot:
         )
         processed = self.read("processed_files").withColumnRenamed("file_path", "origin")
         lake.processed_files.append(restored.join(processed, "origin", "left_semi"))
-
-    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        order = _TEXT_TABLE_ORDER.get(table)
-        if order and files.size_in_bytes(self.spark, self.path(table)) < _SMALL_TEXT_TABLE_BYTES:
-            return rows.repartitionByRange(self.spark.sparkContext.defaultParallelism, *order)
-        return rows
-
-
-def _doubtful_rows(table: str, rows: DataFrame) -> DataFrame | None:
-    """The rows whose time cannot be shown to be the one that their key was made from."""
-    if table == schemas.TRIPS.name:
-        parts = ("vendor_id", "pickup_datetime", "pu_location_id", "do_location_id", "fare_amount")
-        return rows.filter(F.col("trip_key") != trip_key(*map(F.col, parts)))
-    # An event's key is made from the spelling of its time, which Gold does not keep.
-    return rows if table == schemas.PRICES.name else None

@@ -6,7 +6,9 @@ import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from meterlake.operators.dedupe import drop_known
 from meterlake.schemas import TableSpec, ddl
 from meterlake.sources import files
 
+# Two readings of one time in different zones fall at most this many calendar days apart.
+_ZONE_SHIFT_DAYS = 2
+_PARTITIONS_PER_CALL = 500
+
 
 class Table(ABC):
     """A stored table that jobs read and append to."""
@@ -46,11 +52,14 @@ class Table(ABC):
         at a time may do this to a table.
         """
 
-    def adopt(self, rows: DataFrame, doubtful: DataFrame | None = None) -> int:
+    def adopt(
+        self, rows: DataFrame, doubtful: DataFrame | None = None, any_zone: bool = False
+    ) -> int:
         """Append rows that another system loaded, and return their number.
 
-        That system may have read the time in a key differently, say in its local zone. For the
-        ``doubtful`` rows, later loads must not conclude from a key where the row would be.
+        That system may have read the time in a key differently. With ``any_zone``, it may have
+        taken another zone, and later loads look for these rows in the neighbouring days too. For
+        the ``doubtful`` rows they conclude nothing at all from a key about where the row would be.
         """
         return self.append(rows)
 
@@ -103,7 +112,7 @@ class ParquetTable(Table):
         return self._scan([self.path])
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(self.spec.columns))
+        reader = files.stream_reader(self.spark, ddl(self.spec.columns))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def read_partitions(self, values: Iterable[str]) -> DataFrame:
@@ -122,7 +131,7 @@ class ParquetTable(Table):
         sizes = self.partition_sizes(rows)
         if not sizes:
             return 0
-        folders = self._existing_folders(sizes)
+        folders = self._existing_folders({*sizes, *self._adopted_days_near(sizes)})
         if files.exists(self.spark, self._doubtful_keys):
             folders.append(self._doubtful_keys)
         if folders:
@@ -130,7 +139,14 @@ class ParquetTable(Table):
         # Rows of a single partition need no shuffle to come out as one file per task.
         return self._write(rows, rebalance=len(sizes) > 1)
 
-    def adopt(self, rows: DataFrame, doubtful: DataFrame | None = None) -> int:
+    def adopt(
+        self, rows: DataFrame, doubtful: DataFrame | None = None, any_zone: bool = False
+    ) -> int:
+        if any_zone:
+            day = F.unix_date(self._partition_value())
+            first, last = rows.agg(F.min(day), F.max(day)).first()
+            if first is not None:
+                files.make_folder(self.spark, f"{self._adopted_days}/{first}_{last}")
         if doubtful is not None and not doubtful.isEmpty():
             doubtful.select(self.spec.key).write.parquet(self._doubtful_keys, "append")
         return self.append(rows)
@@ -146,6 +162,20 @@ class ParquetTable(Table):
         """The folder of the adopted keys that every load checks, whatever its partitions."""
         return f"{self.path}_doubtful_keys"
 
+    @property
+    def _adopted_days(self) -> str:
+        """The folder whose entries name, in days since 1970, the spans adopted in any zone."""
+        return f"{self.path}_adopted_days"
+
+    def _adopted_days_near(self, days: Iterable[str]) -> set[str]:
+        shifts = np.arange(-_ZONE_SHIFT_DAYS, _ZONE_SHIFT_DAYS + 1)
+        near = np.add.outer(np.array(list(days), "datetime64[D]").astype(int), shifts)
+        found = set()
+        for span in files.glob(self.spark, self._adopted_days, "*"):
+            first, last = map(int, files.base_name(span).split("_"))
+            found.update(map(str, near[(first <= near) & (near <= last)].astype("datetime64[D]")))
+        return found
+
     def _write(self, rows: DataFrame, rebalance: bool) -> int:
         rows = self._conform(rows)
         metrics = [F.count("*").alias("rows")]
@@ -174,8 +204,9 @@ class ParquetTable(Table):
         return F.trunc(day, "month") if self.spec.partition.unit == "month" else day
 
     def _existing_folders(self, values: Iterable[str]) -> list[str]:
-        any_value = "{" + ",".join(values) + "}"
-        return files.glob(self.spark, self.path, f"{self.spec.partition.name}={any_value}")
+        choices = map(",".join, batched(values, _PARTITIONS_PER_CALL))
+        patterns = (f"{self.spec.partition.name}={{{choice}}}" for choice in choices)
+        return [path for pattern in patterns for path in files.glob(self.spark, self.path, pattern)]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.spec.columns))
@@ -190,10 +221,9 @@ class ParquetTable(Table):
         }
 
     def _announce(self, partitions: list[str]) -> None:
-        if partitions:
+        for values in batched(partitions, _PARTITIONS_PER_CALL):
             added = " ".join(
-                f"PARTITION ({self.spec.partition.name} = {sql_string(value)})"
-                for value in partitions
+                f"PARTITION ({self.spec.partition.name} = {sql_string(value)})" for value in values
             )
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
         self.spark.catalog.refreshTable(self.name)

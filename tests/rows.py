@@ -146,6 +146,13 @@ def write_snapshot(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(root: Path, hour: str, *lines: str) -> None:
+    """Put an hourly file into the Bronze of the lake ``root/lake``, as another system would."""
+    path = root / f"lake/bronze/events/delivered/dt=2026-03-28/hour={hour}/events.jsonl"
+    path.parent.mkdir(parents=True)
+    path.write_text("\n".join(lines), encoding="utf-8")
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """Some columns as sorted tuples, or a single column as its sorted values."""
     found = rows.select(*columns).orderBy(*columns).toArrow().to_pylist()

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import json
+import random
 import uuid
 from datetime import datetime, timezone
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from meterlake.cleaning.prices import clean_lines
+from meterlake.functions.json_limits import is_json_of_any_size
 from meterlake.functions.json_text import is_blank, is_json, outermost_objects
 from meterlake.functions.keys import receipt_id, trip_key
 from meterlake.functions.numbers import key_form, parse_number, parse_whole_number
 from meterlake.functions.times import parse_time, utc_text
 from meterlake.sources.snapshot import Snapshot
-from tests.rows import INF, NAN, NOON
+from tests.rows import INF, NAN, NOON, bronze_line, envelope, frame, values
 
 few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -54,11 +58,28 @@ def test_key_form_at_the_edges_of_its_notations(spark):
 
 
 @few_large_examples
-@given(st.lists(st.floats(1e-4, 1e17), min_size=200, max_size=200))
+@given(st.lists(st.floats(), min_size=200, max_size=200))
 def test_key_form_is_the_shortest_exact_decimal(spark, numbers):
     assert apply(spark, key_form, numbers) == [repr(number) for number in numbers]
 
 
+def test_key_form_over_the_whole_range_of_doubles(spark):
+    chance = np.random.default_rng(1)
+    numbers = chance.integers(0, 2**64, 3000, np.uint64).view(np.float64).tolist()
+    numbers += (10.0 ** chance.uniform(-12, 24, 30_000)).tolist()
+    numbers += [2.0**power for power in range(-1074, 1024)] + [4.708197361606035e18]
+    numbers += [float(f"1e{power}") for power in range(-323, 309)] + [1.7976931348623157e308]
+    assert apply(spark, key_form, numbers) == [repr(number) for number in numbers]
+
+
+def test_numbers_in_an_id_are_spelled_alike_at_any_depth(spark):
+    ids = ["12500000.5", '[12500000.5, {"1.5E7": 1e-7}, "2.5E9"]', "1e400", "[-1e400]", '["Infinity"]']
+    lines = [bronze_line(n, envelope(f'{{"id": {text}, "price": 1}}')) for n, text in enumerate(ids)]
+    found = values(clean_lines(frame(spark, "bronze_lines", lines)), "line_id", "component_id")
+    compact = [json.dumps(json.loads(text), separators=(",", ":")) for text in ids]
+    assert found == list(enumerate(compact))
+
+
 @few_large_examples
 @given(st.lists(st.text("019_.e+- ", max_size=5), min_size=200, max_size=200))
 def test_numbers_are_read_as_python_reads_them(spark, texts):
@@ -118,6 +139,20 @@ def test_only_one_whole_json_value_is_json(spark):
     assert apply(spark, is_json, valid + invalid) == [True] * len(valid) + [False] * len(invalid)
 
 
+@few_large_examples
+@given(st.lists(json_values, min_size=40, max_size=40), st.sampled_from([None, 1]))
+def test_the_check_without_a_parser_agrees_with_a_parser(spark, bodies, indent):
+    def parses(text: str) -> bool:
+        return attempt(lambda text: json.loads(text) is None, text) is not None
+
+    chance, texts = random.Random(1), ["", "][", "1],[2", "[]]["]
+    for text in (json.dumps(body, indent=indent) for body in bodies):
+        places = chance.choices(range(len(text)), k=30)
+        texts += [text[:n] + chance.choice('[]{}",:\\ 0-e\n') + text[n + n % 2 :] for n in places]
+        texts += [text, text + text, text[1:], text[:-1]]
+    assert apply(spark, is_json_of_any_size, texts) == list(map(parses, texts))
+
+
 def test_blank_text(spark):
     assert apply(spark, is_blank, ["", " \t\r", "　", " . "]) == [True, True, True, False]
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import replace
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -16,20 +16,16 @@ from meterlake.jobs.catch_up import catch_up, pending_files
 from meterlake.jobs.price_load import rebuild_prices
 from meterlake.plans.cleaning_sql import MESSAGE_EVENTS_SQL
 from meterlake.plans.drills import unavailable
-from meterlake.plans.message_cleaning import message_intake, message_receipts
+from meterlake.plans.message_cleaning import intake_receipt_log, message_intake, message_receipts
 from meterlake.schemas import LINE_ORDER
 from meterlake.sources import event_files, quarantine
+from meterlake.sources.inbox import stream_inbox
+from meterlake.sources.intake_logs import find_receipt, read_receipts
 from meterlake.sources.lake import SILVER_PRICES
 from meterlake.sources.tables import ParquetTable
 from meterlake.streaming.live_load import load_waiting_messages, start_live
 from tests.comparison import run_sql
-from tests.rows import NOON, Feed, bid, bronze_line, envelope, frame, message, values
-
-
-def deliver(root: Path, hour: str, *lines: str) -> None:
-    path = root / f"lake/bronze/events/delivered/dt=2026-03-28/hour={hour}/events.jsonl"
-    path.parent.mkdir(parents=True)
-    path.write_text("\n".join(lines), encoding="utf-8")
+from tests.rows import NOON, Feed, bid, bronze_line, deliver, envelope, frame, message, values
 
 
 def audited(lake) -> list[tuple]:
@@ -71,6 +67,66 @@ def test_the_live_load_takes_late_events_and_drops_late_repeats(spark, lake, tmp
     assert values(quarantine.read_events(lake), "motivo") == ["missing_field"]
 
 
+def test_every_message_has_a_receipt_for_what_landed(spark, awkward_folder):
+    sql = f"""WITH {MESSAGE_EVENTS_SQL}
+        SELECT message_id, motivo, count(event_no) AS n
+        FROM routed_messages LEFT JOIN message_events USING (message_id) GROUP BY ALL ORDER BY 1"""
+    details = {
+        "invalid_json": "JSON inválido",
+        "unsupported_type": "Payload debe ser un objeto o una lista de objetos",
+    }
+    expected = [
+        (number, "error", details[reason], None, 0) if reason else (number, "ok", None, n, n)
+        for number, reason, n in map(dict.values, run_sql(awkward_folder, sql).to_pylist())
+    ]
+    log = intake_receipt_log(spark, awkward_folder)
+    columns = ("message_id", "status", "detail", "eventos_procesados", "n_landed")
+    assert values(log, *columns) == expected
+
+
+def test_no_file_is_too_old_or_too_empty_and_no_json_too_large(spark, lake, tmp_path):
+    def with_field(component: str, name: str, value: str) -> str:
+        return json.dumps(bid(component, cantidad=3.5))[:-1] + f', "{name}": {value}}}'
+
+    bodies = {
+        "new": json.dumps(bid("new")),
+        "old": json.dumps(bid("old")),
+        "arrays": "[" * 5000 + json.dumps(bid("arrays")) + "]" * 5000,
+        "inside": with_field("inside", "extra", '[{"k": ' * 1500 + "0" + "}]" * 1500),
+        "name": with_field("name", "n" * 60_000, "1"),
+        "number": with_field("number", "monto", "7." + "0" * 1100),
+        "string": with_field("string", "note", '"' + "s" * 21_000_000 + '"'),
+        "too deep a customer": with_field("rejected", "customer", "[" * 2000 + "]" * 2000),
+        "unbalanced": "[" * 5000 + "]" * 4999,
+        "empty 100%": "",
+    }
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    for name, body in bodies.items():
+        (inbox / name).write_text(body)
+        if name == "new":
+            load_waiting_messages(lake, stream_inbox(spark, str(inbox)))
+    eight_days_back = (inbox / "new").stat().st_mtime - 8 * 86_400
+    os.utime(inbox / "old", (eight_days_back, eight_days_back))
+    for _ in range(2):
+        load_waiting_messages(lake, stream_inbox(spark, str(inbox)))
+
+    assert values(lake.prices.read(), "component_id", "cantidad", "monto") == [
+        ("arrays", None, None),
+        ("inside", 3, None),
+        ("name", 3, None),
+        ("new", None, None),
+        ("number", 3, 7.0),
+        ("old", None, None),
+        ("string", 3, None),
+    ]
+    assert values(quarantine.read_events(lake), "motivo") == ["too_large"]
+    refused = values(quarantine.read_messages(lake), "body", "motivo", "message_id", "dt")
+    assert [row[:2] for row in refused] == [(b, "invalid_json") for b in ("", bodies["unbalanced"])]
+    assert read_receipts(lake).count() == len(bodies)
+    assert values(find_receipt(lake, *refused[0][2:]), "status") == ["error"]
+
+
 class DiesAfterWriting(ParquetTable):
     def append(self, rows):
         super().append(rows)
@@ -85,6 +141,7 @@ def test_the_live_load_resumes_after_each_kind_of_failure(spark, lake, tmp_path)
         load_waiting_messages(without_gold, inbox.stream())
     assert audited(lake) == [("ERROR", 2, 0)]
     landed = values(event_files.read_intake(lake), "line_text")
+    receipts = values(read_receipts(lake), "message_id", "event_ids")
 
     dying = replace(lake, audit=DiesAfterWriting(**vars(lake.audit)))
     with pytest.raises(StreamingQueryException, match="the process ends here"):
@@ -100,13 +157,14 @@ def test_the_live_load_resumes_after_each_kind_of_failure(spark, lake, tmp_path)
         quarantine.read_messages(lake),
     ]
     assert [rows.count() for rows in stored] == [1, 1, 1, 1]
+    assert values(read_receipts(lake), "message_id", "event_ids") == receipts
     assert catch_up(lake) == Counters(read=2, rejected=1, duplicates=0, loaded=0)
 
 
 def test_the_running_service_loads_bodies_as_they_are_dropped(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    queries = start_live(lake, event_files.stream_inbox(spark, str(inbox)), "200 milliseconds")
+    queries = start_live(lake, stream_inbox(spark, str(inbox)), "200 milliseconds")
     try:
         for name in "AB":
             (tmp_path / name).write_text(json.dumps([bid(name)], indent=2))
