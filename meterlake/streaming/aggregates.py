@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.cleaning import messages
 from meterlake.functions.numbers import is_finite, sum_or_zero
 from meterlake.operators.barrier import with_computed
-from meterlake.reports.sales import label, latest_event
-from meterlake.streaming.views import LiveAggregate
+from meterlake.reports.sales import EVENT_ORDER, label, latest_event
+from meterlake.streaming.views import DailyAggregate, LiveAggregate
 
 
 class LatestPrice(LiveAggregate):
@@ -22,60 +22,76 @@ class LatestPrice(LiveAggregate):
     )
     keys = ("etiqueta",)
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def single_rows(self, batch: DataFrame) -> DataFrame:
+        return batch.select(label(), "price", "currency", *EVENT_ORDER, F.lit(1).alias("n_events"))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
         return (
-            stream.groupBy(label())
-            .agg(latest_event("price", "currency").alias("latest"), F.count("*").alias("n_events"))
+            rows.groupBy("etiqueta")
+            .agg(latest_event("price", "currency").alias("latest"), *_sums("n_events"))
             .select("etiqueta", "latest.*", "n_events")
         )
 
 
-class HourlyPrices(LiveAggregate):
+class HourlyPrices(DailyAggregate):
     """Each component's price range and traded units per hour, revised when late events come."""
 
     name = "hourly_prices"
     schema = (
         "component_id string, hour_start timestamp, n_events bigint,"
-        " min_price double, max_price double, mean_price double, cantidad bigint"
+        " min_price double, max_price double, price_sum double, cantidad bigint"
     )
-    keys = ("component_id", "hour_start")
+    time = "hour_start"
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.filter(is_finite("price"))
-            .groupBy("component_id", F.date_trunc("hour", "event_timestamp").alias("hour_start"))
-            .agg(
-                F.count("*").alias("n_events"),
-                F.min("price").alias("min_price"),
-                F.max("price").alias("max_price"),
-                F.avg("price").alias("mean_price"),
-                sum_or_zero("cantidad").alias("cantidad"),
-            )
+    def single_rows(self, batch: DataFrame) -> DataFrame:
+        return batch.filter(is_finite("price")).selectExpr(
+            "component_id",
+            "date_trunc('hour', event_timestamp) AS hour_start",
+            "1 AS n_events",
+            *(f"price AS {name}" for name in ("min_price", "max_price", "price_sum")),
+            "cantidad",
         )
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("component_id", "hour_start").agg(
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
+            *_sums("n_events", "price_sum", "cantidad"),
+        )
+
+    def read(self) -> DataFrame:
+        hours = super().read().withColumnRenamed("price_sum", "mean_price")
+        return hours.withColumn("mean_price", F.col("mean_price") / F.col("n_events"))
+
 
-class IntakeHealth(LiveAggregate):
+class IntakeHealth(DailyAggregate):
     """Message volume and the share of unusable ones, over an hour that slides by quarters."""
 
     name = "intake_health"
     schema = (
         "window_start timestamp, n_messages bigint, n_invalid bigint, n_scalar bigint,"
-        " n_empty bigint, n_events bigint, bad_share double"
+        " n_empty bigint, n_events bigint"
     )
-    keys = ("window_start",)
+    time = "window_start"
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        sized = with_computed(messages.route(stream), "events", F.array_size(messages.payloads()))
-        reason = F.col("motivo")
-        return (
-            sized.groupBy(F.window("received_at", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("n_messages"),
-                F.count_if(reason == messages.INVALID_JSON).alias("n_invalid"),
-                F.count_if(reason == messages.UNSUPPORTED_TYPE).alias("n_scalar"),
-                F.count_if(F.col("events") == 0).alias("n_empty"),
-                sum_or_zero("events").alias("n_events"),
-                (F.count(reason) / F.count("*")).alias("bad_share"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+    def single_rows(self, batch: DataFrame) -> DataFrame:
+        sized = with_computed(messages.route(batch), "n_events", F.array_size(messages.payloads()))
+        hours = sized.withColumn("window", F.window("received_at", "1 hour", "15 minutes"))
+        return hours.selectExpr(
+            "window.start AS window_start",
+            "1 AS n_messages",
+            f"int(motivo = '{messages.INVALID_JSON}') AS n_invalid",
+            f"int(motivo = '{messages.UNSUPPORTED_TYPE}') AS n_scalar",
+            "int(n_events = 0) AS n_empty",
+            "n_events",
         )
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.time).agg(*_sums(*rows.drop(self.time).columns))
+
+    def read(self) -> DataFrame:
+        return super().read().withColumn("bad_share", F.expr("(n_invalid + n_scalar) / n_messages"))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [sum_or_zero(name).alias(name) for name in names]

@@ -6,18 +6,18 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.reports.customers import with_customer
-from meterlake.session import persisted
 from meterlake.sources.lake import Lake
-from meterlake.streaming.views import LiveView
+from meterlake.streaming.views import DailyAggregate
 
 
-class CustomerSessions(LiveView):
+class CustomerSessions(DailyAggregate):
     """Each customer's events, grouped until more than ``gap`` passes between two of them.
 
     Spark's own session window needs a watermark to emit anything, and would drop late events.
+    The table holds sessions cut at midnight, so an event changes nothing outside its own day, and
+    reading joins the pieces again.
     """
 
     name = "customer_sessions"
@@ -25,31 +25,30 @@ class CustomerSessions(LiveView):
         "cliente string, session_start timestamp, session_end timestamp,"
         " n_events bigint, monto double"
     )
-    keys = ("cliente", "session_start")
+    time = "session_start"
 
     def __init__(self, lake: Lake, gap: timedelta = timedelta(minutes=30)):
         super().__init__(lake)
         self._gap_micros = gap // timedelta(microseconds=1)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        single_events = with_customer(stream).select(
+    def single_rows(self, batch: DataFrame) -> DataFrame:
+        events = with_customer(batch).selectExpr(
             "cliente",
-            F.col("event_timestamp").alias("session_start"),
-            F.col("event_timestamp").alias("session_end"),
-            F.lit(1).alias("n_events"),
-            F.coalesce("monto", F.lit(0.0)).alias("monto"),
+            "event_timestamp AS session_start",
+            "event_timestamp AS session_end",
+            "1 AS n_events",
+            "coalesce(monto, 0d) AS monto",
         )
-        return super().start(single_events, interval)
-
-    def merge(self, batch: DataFrame, load: str) -> None:
         # Events in one gap-long stretch of the clock always share a session. Combining them first
         # leaves even the busiest customer a number of rows that the calendar bounds.
-        stretch = F.window("session_start", f"{self._gap_micros} microseconds")
-        with persisted(_combine(batch.withColumn("piece", stretch))) as fresh:
-            stored = self.table.lookup(fresh.select("cliente"))
-            pieces = stored.unionByName(fresh)
-            sessions = _combine(pieces.withColumn("piece", self._session_number()))
-            self.table.upsert(load, sessions, remove=stored)
+        micros = F.unix_micros("session_start")
+        return _combine(events, _day(), micros - F.pmod(micros, self._gap_micros))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return _combine(rows, _day(), self._session_number())
+
+    def read(self) -> DataFrame:
+        return _combine(super().read(), self._session_number())
 
     def _session_number(self) -> Column:
         in_order = Window.partitionBy("cliente").orderBy("session_start")
@@ -58,9 +57,14 @@ class CustomerSessions(LiveView):
         return F.count_if(pause > self._gap_micros).over(in_order)
 
 
-def _combine(pieces: DataFrame) -> DataFrame:
+def _day() -> Column:
+    return F.unix_date(F.to_date("session_start"))
+
+
+def _combine(pieces: DataFrame, *alike_in: Column) -> DataFrame:
     return (
-        pieces.groupBy("cliente", "piece")
+        pieces.withColumn("piece", F.array(*alike_in))
+        .groupBy("cliente", "piece")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
@@ -12,13 +13,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from meterlake import session
+from meterlake.jobs.audit import audited_run
 from meterlake.jobs.migration import migrate
 from meterlake.reports.gold_quality import constraint_violations
 from meterlake.schemas import BUSINESS_COLUMNS, PRICES
 from meterlake.sources.database import DatabaseTable, embedded_database
 from meterlake.sources.lake import Lake
 from meterlake.sources.snapshot import Snapshot
-from meterlake.sources.upserts import KeyedTable, LoadLog
+from meterlake.sources.upserts import DailyTable, KeyedTable, LoadLog
 from tests.comparison import assert_same_table
 from tests.rows import (
     INF,
@@ -45,12 +47,13 @@ def test_trips_survive_storage_and_are_stored_once(spark, any_lake):
     trips = [
         gold_trip(PICKUP.replace(microsecond=123_456), tip_amount=None, payment_type=None),
         gold_trip(PICKUP.replace(month=3, day=8, hour=2), fare=INF, total_amount=-INF),
+        gold_trip(PICKUP.replace(year=9999, month=12, day=31), fare=sys.float_info.max),
     ]
     any_lake.create_tables()
     assert any_lake.trips.append_unseen(frame(spark, "taxi_trips", trips[:1])) == 1
     any_lake.create_tables()
-    changed = [{**trips[0], "tip_amount": 5.0}, trips[1]]
-    assert any_lake.trips.append_unseen(frame(spark, "taxi_trips", changed)) == 1
+    changed = [{**trips[0], "tip_amount": 5.0}, *trips[1:]]
+    assert any_lake.trips.append_unseen(frame(spark, "taxi_trips", changed)) == 2
     assert any_lake.trips.append_unseen(frame(spark, "taxi_trips", changed)) == 0
     assert any_lake.trips.append_unseen(frame(spark, "taxi_trips", [])) == 0
     assert_same_table(any_lake.trips.read(), arrow_table("taxi_trips", trips))
@@ -69,6 +72,24 @@ def test_migration_adds_only_what_is_missing(spark, any_lake):
     assert_same_table(stored, arrow_table("component_prices", [old, new]))
 
 
+def test_a_long_error_survives_in_the_audit(any_lake):
+    any_lake.create_tables()
+    error = "made up for the test " * 5000
+    with pytest.raises(RuntimeError), audited_run(any_lake, "run", "batch", ""):
+        raise RuntimeError(error)
+    assert values(any_lake.audit.read(), "detalle") == [error]
+
+
+def test_a_database_load_reads_only_the_keys_of_its_own_time(spark, tmp_path):
+    trips = Lake.at(spark, str(tmp_path), gold_database=embedded_database(spark)).trips
+    trips.create()
+    misdated = {**gold_trip(fare=1.0), "pickup_datetime": PICKUP + timedelta(days=40)}
+    trips.append(frame(spark, "taxi_trips", [gold_trip(), misdated]))
+    offered = frame(spark, "taxi_trips", [gold_trip(fare=fare) for fare in (14.5, 1.0, 2.0)])
+    assert trips._scan(trips._extent(offered)[1]).count() == 1
+    assert trips.append_unseen(offered) == 1 and trips.read().count() == 3
+
+
 def test_the_database_enforces_the_key(spark, tmp_path):
     trips = Lake.at(spark, str(tmp_path), gold_database=embedded_database(spark)).trips
     trips.create()
@@ -77,12 +98,12 @@ def test_the_database_enforces_the_key(spark, tmp_path):
         trips.append(frame(spark, "taxi_trips", [gold_trip()]))
 
 
-def test_no_transaction_exceeds_its_size(spark, tmp_path):
-    database = replace(embedded_database(spark), rows_per_transaction=40)
+def test_transactions_and_connections_are_bounded(spark, tmp_path):
+    database = replace(embedded_database(spark), rows_per_transaction=40, write_connections=3)
     trips = Lake.at(spark, str(tmp_path), gold_database=database).trips
     rows = frame(spark, "taxi_trips", [gold_trip(fare=float(n)) for n in range(130)])
-    sizes = trips._in_transactions(rows, 130).groupBy(F.spark_partition_id()).count()
-    assert values(sizes, "count") == [10, 40, 40, 40]
+    waves = [wave.groupBy(F.spark_partition_id()).count() for wave in trips._in_waves(rows, 130)]
+    assert [values(sizes, "count") for sizes in waves] == [[40, 40, 40], [10]]
     trips.create()
     assert trips.append(rows) == trips.read().count() == 130
 
@@ -142,6 +163,17 @@ def test_restored_keys_are_known_even_under_another_time(spark, lake, tmp_path):
     assert lake.trips.append_unseen(frame(spark, "taxi_trips", [trip])) == 0
 
 
+def test_a_load_into_a_restored_lake_reads_only_nearby_days(spark, lake, tmp_path):
+    events = [gold_price("A", NOON - timedelta(days=day), 1.0) for day in range(9)]
+    folder = write_snapshot(tmp_path / "snapshot", component_prices=events)
+    Snapshot(spark, folder).restore(lake, "component_prices")
+    for path in (tmp_path / "lake/gold").rglob("*.parquet"):
+        if path.parent.name < "event_date=2026-03-26":
+            path.write_text("made up for the test: reading this as Parquet would fail")
+    offered = frame(spark, "component_prices", [events[0], gold_price("B", NOON, 1.0)])
+    assert lake.prices.append_unseen(offered) == 1
+
+
 def test_what_a_crashed_write_left_behind_is_never_published(spark, lake, tmp_path):
     staged = "_temporary/0/task_202604010000_0001_m_000000/pickup_month=2026-01-01/part-0.parquet"
     write_table(tmp_path / "lake/gold/taxi_trips" / staged, "taxi_trips", [gold_trip()])
@@ -174,12 +206,29 @@ def test_a_keyed_table_takes_each_load_once(spark, tmp_path, full_every):
     assert values(table.read(), "key", "total") == [("a", 11), ("b", 2), ("c", 5), ("d", 10)]
 
 
+def test_a_daily_table_rewrites_only_the_days_of_a_load(spark, tmp_path):
+    def days(total: int, *numbers: int):
+        rows = spark.range(3).filter(F.col("id").isin(*numbers))
+        return rows.selectExpr("timestamp_seconds(86400 * id) AS time", f"{total}L AS total")
+
+    table = DailyTable(spark, str(tmp_path / "t"), "time timestamp, total bigint", "time")
+    assert table.read().isEmpty()
+    table.upsert("one", days(1, 0, 1, 2))
+    table.upsert("two", days(2, 1))
+    table.upsert("nothing", days(0).limit(0))
+    table.append("three", days(3, 2))
+    table.upsert("two", days(9, 1))
+    assert [total for _, total in values(table.read(), "time", "total")] == [1, 2, 1, 3]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 5
+    assert len(table.read_days(table.days_of(days(0, 1))).inputFiles()) == 1
+
+
 def test_a_load_without_its_marker_counts_as_never_offered(spark, tmp_path: Path):
     log = LoadLog(spark, str(tmp_path / "log"), "key string, total bigint")
     unmarked = pairs(spark, half=1).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
     )
-    unmarked.parquet(str(tmp_path / "log" / "000000000000-part-one"))
+    unmarked.parquet(str(tmp_path / "log" / "000000000000" / "one"))
     assert not log.has("one") and log.read().isEmpty()
     log.append("one", pairs(spark, whole=1))
     log.append("one", pairs(spark, again=1))
