@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.cleaning.prices import DEFAULT_RULES, PayloadRules
 from meterlake.jobs.catch_up import catch_up
+from meterlake.jobs.database_import import import_database
 from meterlake.jobs.migration import migrate
 from meterlake.jobs.price_load import rebuild_prices, replay_quarantine
 from meterlake.jobs.run_due import publish_reports, run_due
@@ -20,6 +21,8 @@ from meterlake.jobs.trip_load import MonthResult, backfill, load_month
 from meterlake.session import build_session
 from meterlake.sources import event_files
 from meterlake.sources.database import Database
+from meterlake.sources.inbox import stream_inbox
+from meterlake.sources.intake_logs import find_receipt
 from meterlake.sources.lake import Lake
 from meterlake.sources.snapshot import RESTORABLE, Snapshot
 from meterlake.sources.trip_files import find_deliveries, stream_deliveries
@@ -33,6 +36,7 @@ from meterlake.streaming.views import LiveView
 
 # A JDBC URL may hold a password, so it is read from the environment and not from an argument.
 JDBC_URL_VARIABLE = "METERLAKE_JDBC_URL"
+IMPORT_URL_VARIABLE = "METERLAKE_IMPORT_JDBC_URL"
 
 _PRICE_VIEWS = (LatestPrice, HourlyPrices, PriceAlerts, CustomerSessions)
 _VIEWS = {view.name: view for view in (*_PRICE_VIEWS, ProductSales, IntakeHealth, ZoneHourDemand)}
@@ -76,6 +80,15 @@ def _restore(lake: Lake, arguments: Arguments) -> None:
     snapshot.restore(lake, *arguments.tables, trust_times=arguments.trust_times)
 
 
+def _import_database(lake: Lake, arguments: Arguments) -> None:
+    """Fetch the Gold and audit rows that the lake lacks from a relational database."""
+    url = os.environ.get(IMPORT_URL_VARIABLE)
+    if not url:
+        raise ValueError(f"Put the database's JDBC URL in {IMPORT_URL_VARIABLE}.")
+    for table, count in import_database(lake, Database(url)).items():
+        print(f"{table}: {count} rows imported")
+
+
 def _load_trips(lake: Lake, arguments: Arguments) -> None:
     """Load one month's trip file."""
     _print_month(load_month(lake, arguments.file, arguments.periodo, arguments.force))
@@ -89,13 +102,20 @@ def _backfill(lake: Lake, arguments: Arguments) -> None:
 
 def _live(lake: Lake, arguments: Arguments) -> None:
     """Carry the messages of an inbox folder, one body per file, into Gold."""
-    messages = event_files.stream_inbox(lake.spark, arguments.inbox)
+    messages = stream_inbox(lake.spark, arguments.inbox)
     if arguments.every:
         runner.finish(*start_live(lake, messages, arguments.every, arguments.rules))
     else:
         load_waiting_messages(lake, messages, arguments.rules)
 
 
+def _receipt(lake: Lake, arguments: Arguments) -> None:
+    """Print the stored reply to a message as JSON."""
+    found = find_receipt(lake, arguments.message_id, arguments.day).drop("dt", "hour")
+    reply = found.selectExpr("to_json(struct(*))").first()
+    print(reply[0] if reply else "no such message has been taken in")
+
+
 def _view(lake: Lake, arguments: Arguments) -> None:
     """Bring a live view up to date and show its first rows, or keep it current."""
     lake.create_tables()
@@ -112,8 +132,7 @@ def _catch_up(lake: Lake, arguments: Arguments) -> None:
 def _rebuild_prices(lake: Lake, arguments: Arguments) -> None:
     """Build this lake's empty price table from the Bronze files of a lake."""
     source = Lake.at(lake.spark, arguments.source) if arguments.source else lake
-    locations = event_files.locations(event_files.list_files(source))
-    lines = event_files.read_files(lake.spark, locations)
+    lines = event_files.read_bronze(source)
     print(rebuild_prices(lake, lines, event_files.write_order(), arguments.rules))
 
 
@@ -131,7 +150,7 @@ def _publish(lake: Lake, arguments: Arguments) -> None:
 def _run_due(lake: Lake, arguments: Arguments) -> None:
     """Run all loads that are due, then refresh the dashboard's data sets."""
     deliveries = find_deliveries(lake.spark, arguments.trips) if arguments.trips else []
-    messages = event_files.stream_inbox(lake.spark, arguments.inbox) if arguments.inbox else None
+    messages = stream_inbox(lake.spark, arguments.inbox) if arguments.inbox else None
     print("published " + ", ".join(run_due(lake, deliveries, messages, arguments.rules)))
 
 
@@ -143,12 +162,12 @@ def _sql(lake: Lake, arguments: Arguments) -> None:
 
 def _view_input(view: LiveView, folder: str | None) -> DataFrame:
     if isinstance(view, ProductSales):
-        return event_files.stream_intake(view.lake)
+        return event_files.stream_bronze(view.lake)
     if isinstance(view, _PRICE_VIEWS):
         return view.lake.prices.stream()
     if not folder:
         raise ValueError(f"{view.name} needs --folder.")
-    follow = event_files.stream_inbox if isinstance(view, IntakeHealth) else stream_deliveries
+    follow = stream_inbox if isinstance(view, IntakeHealth) else stream_deliveries
     return follow(view.lake.spark, folder)
 
 
@@ -192,6 +211,8 @@ def _parser() -> argparse.ArgumentParser:
         help="the rows' times were read by this library's rules, so loads may prune by them",
     )
 
+    command("import-database", _import_database)
+
     month = command("load-trips", _load_trips)
     month.add_argument("file")
     month.add_argument("periodo", help="the file's month, as YYYY-MM")
@@ -208,6 +229,10 @@ def _parser() -> argparse.ArgumentParser:
     for stream in (live, view):
         stream.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
 
+    receipt = command("receipt", _receipt)
+    receipt.add_argument("message_id", type=int)
+    receipt.add_argument("--day", help="its UTC day of arrival, to search only that")
+
     command("catch-up", _catch_up)
     rebuild = command("rebuild-prices", _rebuild_prices)
     rebuild.add_argument("--source", help="the lake whose Bronze is read; by default this one")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.reports import demand, fares, runs, sales
 from meterlake.session import run_concurrently
+from meterlake.sources import files
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -20,28 +22,49 @@ def refresh_dashboard(
 
     Returns the data sets by name, as read back. An empty one is written with its columns.
     """
-    spark = trips.sparkSession
+    summaries = demand.zone_hour_counts(trips), fares.route_fares(trips)
+    return publish_summaries(*summaries, prices, audit, folder)
 
-    def publish(report: Report, source: DataFrame) -> tuple[str, DataFrame]:
-        rows, path = report(source), f"{folder}/{report.__name__}"
-        rows.write.parquet(path, mode="overwrite")
-        return report.__name__, spark.read.schema(rows.schema).parquet(path)
+
+def publish_summaries(
+    zone_hours: DataFrame, routes: DataFrame, prices: DataFrame, audit: DataFrame, folder: str
+) -> dict[str, DataFrame]:
+    """:func:`refresh_dashboard` for trips that are already summed by zone and hour, and by route.
+
+    All data sets are written aside before any takes its place, so a refresh that fails to compute
+    one leaves the earlier versions as they were. Those end up in ``folder/_earlier``.
+    """
+    spark, refresh = prices.sparkSession, uuid.uuid4().hex
+    staging = f"{folder}/_staged/{refresh}"
+
+    def write(name: str, report: Report, source: DataFrame) -> DataFrame:
+        rows = report(source)
+        rows.write.parquet(f"{staging}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{staging}/{name}")
 
     # One scan of the trips feeds the whole demand page.
-    name, zone_hours = publish(demand.zone_hour_counts, trips)
-    others = [
-        (sales.price_history, prices),
-        (runs.run_history, audit),
-        (sales.units_by_product, prices),
-        (sales.revenue_by_product, prices),
-        (sales.latest_price, prices),
-        (sales.payment_mix, prices),
-        (sales.price_coverage, prices),
-        (fares.top_route_fares, trips),
-        (demand.zone_hour_matrix, zone_hours),
-        (demand.trips_by_hour, zone_hours),
-        (demand.top_zones, zone_hours),
-        (runs.quality_totals, audit),
-    ]
-    published = run_concurrently(spark, (partial(publish, *dataset) for dataset in others))
-    return {name: zone_hours, **dict(published)}
+    zone_hours = write("zone_hour_counts", lambda rows: rows, zone_hours)
+    others = {
+        "price_history": (sales.price_history, prices),
+        "run_history": (runs.run_history, audit),
+        "units_by_product": (sales.units_by_product, prices),
+        "revenue_by_product": (sales.revenue_by_product, prices),
+        "latest_price": (sales.latest_price, prices),
+        "payment_mix": (sales.payment_mix, prices),
+        "price_coverage": (sales.price_coverage, prices),
+        "top_route_fares": (fares.top_routes, routes),
+        "zone_hour_matrix": (demand.zone_hour_matrix, zone_hours),
+        "trips_by_hour": (demand.trips_by_hour, zone_hours),
+        "top_zones": (demand.top_zones, zone_hours),
+        "quality_totals": (runs.quality_totals, audit),
+    }
+    written = run_concurrently(spark, (partial(write, name, *how) for name, how in others.items()))
+    staged = {"zone_hour_counts": zone_hours, **dict(zip(others, written))}
+    for name in staged:
+        if files.exists(spark, f"{folder}/{name}"):
+            files.move(spark, f"{folder}/{name}", f"{folder}/_earlier/{refresh}/{name}")
+        files.move(spark, f"{staging}/{name}", f"{folder}/{name}")
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        for name, rows in staged.items()
+    }

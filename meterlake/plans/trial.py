@@ -27,13 +27,15 @@ def trial_lake(snapshot: Snapshot, *tables: str) -> Lake:
     return lake
 
 
-def database_trial_lake(snapshot: Snapshot, database: Database | None) -> Lake:
+def database_trial_lake(
+    snapshot: Snapshot, database: Database | None, time: datetime | None = None
+) -> Lake:
     """A new lake whose Gold and audit lie in an empty database, by default an embedded one.
 
-    Its clock stands still at the present, so the rows that the trial loads can be told by their
-    ``load_ts`` from any that the snapshot holds.
+    Its clock stands still at ``time``. By default that is the present, so the rows that the trial
+    loads can be told by their ``load_ts`` from any that the snapshot holds.
     """
-    spark, now = snapshot.spark, utc_now()
+    spark, now = snapshot.spark, time or utc_now()
     root = scratch_folder(spark, "trial")
     gold = database or embedded_database(spark)
     lake = Lake.at(spark, root, gold_database=gold, clock=lambda: now)

@@ -12,7 +12,7 @@ from meterlake import plans
 from tests.comparison import assert_same_table, run_sql
 
 # These run whole jobs, which have tests of their own, so one snapshot is enough for them here.
-JOB_MODULES = {"trip_loads", "price_loads", "upkeep", "drills", "live_views"}
+JOB_MODULES = {"trip_loads", "price_loads", "databases", "upkeep", "drills", "live_views"}
 
 
 def _cases():
