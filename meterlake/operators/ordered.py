@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from meterlake.functions.times import MICROSECOND_JSON
-from meterlake.operators.barrier import with_computed
 from meterlake.session import shuffle_width
 
 _MIN_SLICES = 32
@@ -117,7 +116,7 @@ class Following(Measure):
 class OrderedGroups:
     """Groups ``by`` some columns, each in ascending ``order``, which must not have ties.
 
-    The slices are cut at a random sample of the keys of ``rows``, which takes two scans of those
+    The slices are cut at a random sample of the keys of ``rows``, which takes one scan of those
     columns. The cuts are then constants, so retried tasks agree on them. They affect only how
     evenly the work is shared, never the result, and so they also serve for any frame that is
     filtered or aggregated from ``rows``.
@@ -131,8 +130,11 @@ class OrderedGroups:
         self._tree = _cut_tree(rows.select(self._key.alias("key")))
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure to ``rows``, shuffling them once."""
-        sliced = self._with_slice(rows)
+        """Add one column per measure to ``rows``, computing and shuffling them once."""
+        # Nothing is pruned or filtered through a generator. So the carries and the result find the
+        # same shuffle beneath this one, and Spark runs it once for both.
+        whole_row = F.inline(F.array(F.struct(*rows.columns, "_cut")))
+        sliced = self._with_slice(rows).repartition("_slice").select("_slice", whole_row)
         same_part = [sliced["_slice"] == F.col("_part._slice")]
         same_part += [sliced[name].eqNullSafe(F.col(f"_part.{name}")) for name in self._by]
         # A cut splits at most one group, so there are at most two carries per cut.
@@ -172,8 +174,7 @@ class OrderedGroups:
             for name, measure in measures.items()
         ]
         return (
-            with_computed(sliced, "_cut", F.col("_cut"))
-            .filter("_cut")
+            sliced.filter("_cut")
             .groupBy("_slice", *self._by)
             .agg(*summaries)
             .withColumns({"_part": F.struct("_slice", *self._by), "_carry": F.struct(*carries)})
@@ -203,6 +204,19 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """The rows with the ``size`` lowest random draws, found without counting the rows first.
+
+    If tasks are alike, the i-th row of the p-th task shows that there are at least i * p rows.
+    Draws that stand no chance among so many go at once, so most tasks pass on next to nothing.
+    """
+    row_number = F.monotonically_increasing_id() % 2**33 + 1
+    rivals = row_number * (F.spark_partition_id() + 1)
+    drawn = rows.select("*", F.rand(0).alias("_draw"), rivals.alias("_rivals"))
+    hopeful = drawn.filter(F.col("_draw") * F.col("_rivals") < 2 * size)
+    return hopeful.orderBy("_draw").limit(size).select(*rows.columns)
+
+
 def _cut_tree(keys: DataFrame) -> list[Column]:
     """The levels of a binary search tree over the keys: the median, the quartiles and so on."""
     wanted = _SLICES_PER_TASK * shuffle_width(keys.sparkSession)
@@ -210,10 +224,9 @@ def _cut_tree(keys: DataFrame) -> list[Column]:
     sample_size = _SAMPLES_PER_SLICE * 2**depth
 
     # The sample travels as JSON, which turns into one constant per level at any size.
-    sample = keys.sample(min(1.0, sample_size / max(keys.count(), 1)), seed=0)
     in_order = F.sort_array(F.collect_list("key"))
     as_json = F.transform(in_order, lambda key: F.to_json(key, MICROSECOND_JSON))
-    texts = sample.agg(as_json).first()[0]
+    texts = _sample(keys, sample_size).agg(as_json).first()[0]
     level_type = ArrayType(keys.schema["key"].dataType)
 
     def level(width: int) -> Column:

@@ -7,6 +7,8 @@ import json
 import pytest
 
 from meterlake.cli import main
+from meterlake.sources.intake_logs import read_receipts
+from meterlake.sources.lake import Lake
 from tests.rows import bid, raw_trip, values, write_table
 
 
@@ -32,6 +34,8 @@ def test_a_day_in_the_life_of_a_lake(spark, run, tmp_path):
     assert values(spark.read.parquet(str(reports / "top_zones")), "zona") == [10]
     assert values(spark.read.parquet(str(reports / "latest_price")), "price") == [350.5]
     assert "350.5" in run("view", "latest_price")
+    [message_id] = values(read_receipts(Lake.at(spark, str(tmp_path / "lake"))), "message_id")
+    assert json.loads(run("receipt", "--", message_id))["eventos_procesados"] == 2
     assert "skipped" in run("load-trips", trips, "2026-01")
     assert "up to date" in run("migrate")
 

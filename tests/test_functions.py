@@ -73,8 +73,10 @@ def test_key_form_over_the_whole_range_of_doubles(spark):
 
 
 def test_numbers_in_an_id_are_spelled_alike_at_any_depth(spark):
-    ids = ["12500000.5", '[12500000.5, {"1.5E7": 1e-7}, "2.5E9"]', "1e400", "[-1e400]", '["Infinity"]']
-    lines = [bronze_line(n, envelope(f'{{"id": {text}, "price": 1}}')) for n, text in enumerate(ids)]
+    ids = ["12500000.5", '[12500000.5, {"1.5E7": 1e-7}, "2.5E9"]']
+    ids += ["1e400", "[-1e400]", '["Infinity"]']
+    texts = (envelope(f'{{"id": {text}, "price": 1}}') for text in ids)
+    lines = [bronze_line(*numbered) for numbered in enumerate(texts)]
     found = values(clean_lines(frame(spark, "bronze_lines", lines)), "line_id", "component_id")
     compact = [json.dumps(json.loads(text), separators=(",", ":")) for text in ids]
     assert found == list(enumerate(compact))

@@ -66,3 +66,11 @@ def test_ordered_reports_are_sliced_and_pair_no_rows(spark, thin_folder, explain
     plan = explain(query(spark, thin_folder))
     assert "hashpartitioning(_slice" in plan
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("query", [run_reports.run_history, price_reports.price_history])
+def test_after_its_sample_an_ordered_report_scans_once(spark, thin_folder, explain, query):
+    report = query(spark, thin_folder)
+    report.collect()
+    final_plan = explain(report).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1 and "ReusedExchange" in final_plan

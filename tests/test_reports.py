@@ -117,7 +117,8 @@ def test_an_event_is_loaded_by_the_first_message_to_arrive(report):
         message(2, [bid("A"), [bid("B"), bid("B")], {}], at(0)),
         message(3, []),
     ]
-    found = report(message_cleaning.message_load_counters, raw_messages=sent, component_prices=[known])
+    counters = message_cleaning.message_load_counters
+    found = report(counters, raw_messages=sent, component_prices=[known])
     assert sorted(found) == [(1, 2, 0, 0, 1, 1), (2, 4, 1, 1, 1, 1)]
 
 
