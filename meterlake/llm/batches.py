@@ -137,6 +137,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def opens_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first of a run of equal ones."""
+    return np.r_[True, values[1:] != values[:-1]][: len(values)]
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

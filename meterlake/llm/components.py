@@ -13,7 +13,7 @@ from meterlake.llm.staging import Staged, stage
 
 
 def component_roots(links: DataFrame) -> Staged:
-    """Each ``id`` that ``links`` of ``a`` and ``b`` lead to a lower one, and its lowest ``root``."""
+    """Each ``id`` that links ``a``, ``b`` lead to a lower one, and the lowest, its ``root``."""
     ends = F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root")
     edges = stage(links.filter("a != b").select(*ends))
     while edges.size and not _are_stars(edges.rows):

@@ -4,13 +4,12 @@ The global order of the shingles is cut into *fragments*, and so each document's
 *segments*. A pair's overlap is counted in every fragment separately and then summed, so the
 comparisons with a long or much-copied document are spread over its fragments.
 
-Most documents resemble no other. A screen, which shuffles four bytes of each shingle and its
-owner, first finds those that have too many shingles to themselves, and they take no further part.
+Most documents resemble no other. A cheap screen first finds those that have too many shingles to
+themselves to link with anything, and they take no further part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,15 +20,12 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import batches
 from meterlake.llm.expressions import let
+from meterlake.llm.screen import count_shared
 from meterlake.llm.set_join import RANK_HASH_BITS, SetJoin
 from meterlake.llm.staging import stage, without_ids
-from meterlake.session import shuffle_width
 
 # Each band of frequency is cut into two fragments.
 _FRAGMENT_SHIFT = RANK_HASH_BITS - 1
-_TEXT_BYTES_PER_BUCKET = 16 * 2**20
-_TALLY = pa.schema({"id": pa.int64(), "size": pa.int64(), "shared": pa.int64()})
-_TALLY_DDL = "id bigint, size bigint, shared bigint"
 
 
 class FragmentJoin(SetJoin):
@@ -89,8 +85,9 @@ class ShingleJoin:
         texts = docs.select(
             F.col("doc_id").cast("bigint").alias("id"), batches.valid_text("text").alias("text")
         ).filter("id IS NOT NULL")
-        screened = stage(self._screen(texts)).rows
-        suspects = stage(screened.filter("suspect").select("id"))
+        screened = stage(count_shared(texts, self._shingle_lists)).rows
+        may_link = F.expr(f"size > 0 AND 100 * shared >= {self.percent} * size OR `rows` > 1")
+        suspects = stage(screened.filter(may_link).select("id"))
         shingles = batches.batch_udf(self._shingle_lists, "array<bigint>")
         sets = (
             texts.join(suspects.as_join_side(), "id", "left_semi")
@@ -98,31 +95,7 @@ class ShingleJoin:
             .agg(F.max("text").alias("text"))
             .select("id", shingles("text").alias("items"))
         )
-        return screened.filter("NOT suspect").drop("suspect"), FragmentJoin(sets, self.percent)
-
-    def _screen(self, texts: DataFrame) -> DataFrame:
-        """Each ``id``'s set ``size``, and whether it shares enough to be a ``suspect``.
-
-        Shingles whose short hashes collide only seem shared, so no linked document is cleared.
-        """
-        batches.prepare_tasks(texts.sparkSession)
-        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, shuffle_width(texts.sparkSession))
-
-        def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in rows:
-                sets = pa.concat_arrays([*map(self._shingle_lists, batches.chunks(batch["text"]))])
-                yield from _deal(batch["id"].to_numpy(), sets, buckets).to_batches()
-
-        size, repeated = F.max("size"), F.count("size") > 1
-        may_link = (size > 0) & (100 * F.sum("shared") >= self.percent * size)
-        return (
-            texts.mapInArrow(deal, f"bucket bigint, {_TALLY_DDL}, owners binary, prints binary")
-            .groupBy("bucket")
-            .applyInArrow(_tally_bucket, _TALLY_DDL)
-            .groupBy("id")
-            .agg(size.alias("size"), (may_link | repeated).alias("suspect"))
-        )
+        return screened.filter(~may_link).select("id", "size"), FragmentJoin(sets, self.percent)
 
     def _shingle_lists(self, texts: pa.Array) -> pa.ListArray:
         """Each text's distinct shingle hashes in ascending order."""
@@ -138,75 +111,11 @@ class ShingleJoin:
         hashes, numbers = hashes.view(np.int64), np.arange(len(texts) + 1)
         for of_one_text in np.split(hashes, np.searchsorted(rows, numbers)):
             of_one_text.sort()
-        first = _opens_run(hashes) | _opens_run(rows)
+        first = batches.opens_run(hashes) | batches.opens_run(rows)
         bounds = np.searchsorted(rows[first], numbers).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, hashes[first])
 
 
-def _deal(ids: np.ndarray, sets: pa.ListArray, buckets: int) -> pa.Table:
-    """A tally for each document of a batch, and a parcel of shingles for each bucket.
-
-    A shingle that several documents of the batch have is tallied here, and goes in the parcel once
-    and without an owner. So even one that is in every document puts no load on its bucket.
-    """
-    hashes = sets.flatten().to_numpy().view(np.uint64)
-    places = (((hashes >> 32) * np.uint64(buckets)) >> 32 << 32) | (hashes & (2**32 - 1))
-    order = np.argsort(places)
-    places, rows = places[order], pc.list_parent_indices(sets).to_numpy()[order]
-    shared = _recurs(places)
-    tallies = {
-        "bucket": (batches.mix(ids.view(np.uint64)) % buckets).astype(np.int64),
-        "id": ids,
-        "size": pc.list_value_length(sets).cast(pa.int64()),
-        "shared": np.bincount(rows[shared], minlength=len(ids)),
-    }
-    # With each owner's shingles side by side in a parcel, its id compresses to almost nothing.
-    own = np.flatnonzero(~shared)
-    own = own[np.argsort((places[own] >> 32 << 32).view(np.int64) + rows[own])]
-    parts = [
-        pa.table(tallies),
-        _parcels(places[own], owners=ids[rows[own]]),
-        _parcels(places[shared & _opens_run(places)]),
-    ]
-    return pa.concat_tables(parts, promote_options="default")
-
-
-def _parcels(places: np.ndarray, **beside: np.ndarray) -> pa.Table:
-    buckets = (places >> 32).astype(np.int64)
-    starts = np.flatnonzero(_opens_run(buckets))
-    contents = beside | {"prints": places.astype(np.uint32)}
-    bounds = np.r_[starts, len(places)]
-    packed = {name: batches.as_binary(values, bounds) for name, values in contents.items()}
-    return pa.table({"bucket": buckets[starts], **packed})
-
-
-def _tally_bucket(table: pa.Table) -> pa.Table:
-    """Pass on a bucket's tallies, and add one for each owner of shingles that recur in it."""
-
-    def unpack(parcels: pa.ChunkedArray, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(parcels.drop_null().to_pylist()), kind)
-
-    owned = pc.is_valid(table["owners"])
-    owners = unpack(table["owners"], np.int64)
-    prints = [unpack(table["prints"].filter(mask), np.uint32) for mask in (owned, pc.invert(owned))]
-    # Sorting each print together with its place is much faster than sorting places by print.
-    numbered = np.concatenate(prints).astype(np.uint64) << 32
-    numbered = np.sort(numbered | np.arange(len(numbered), dtype=np.uint64))
-    places = numbered[_recurs(numbered >> 32)].astype(np.uint32)
-    ids, shared = np.unique(owners[places[places < len(owners)]], return_counts=True)
-    found = pa.table([ids, pa.nulls(len(ids), pa.int64()), shared], schema=_TALLY)
-    return pa.concat_tables([table.select(_TALLY.names).drop_null(), found])
-
-
-def _opens_run(values: np.ndarray) -> np.ndarray:
-    return np.r_[True, values[1:] != values[:-1]][: len(values)]
-
-
-def _recurs(ordered: np.ndarray) -> np.ndarray:
-    opens = _opens_run(ordered)
-    return ~(opens & np.roll(opens, -1))
-
-
 def _segments(ranks: Column) -> Column:
     """Ascending ranks as an array of their fragments' numbers and the ranks in each."""
 
