@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import batches
-from meterlake.llm.training import Features, SampleBounds, labelled_sample, sigmoid
+from meterlake.llm.training import Features, SampleBounds, fit_on_executor, labelled_sample, sigmoid
 
 _CHARACTER_CLASSES = (
     string.ascii_uppercase,
@@ -55,6 +55,34 @@ class Adagrad:
     l2: float = 1e-4
     epochs: int = 6
 
+    def train(self, sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and vectors that rows of ``text``, ``tags`` and ``label`` teach."""
+        texts, tags = sample["text"].combine_chunks(), sample["tags"].combine_chunks()
+        examples = [
+            example
+            for part in batches.chunk_slices(texts)
+            for example in _features(texts[part], tags[part]).by_row(part.stop - part.start)
+        ]
+        labels, random = sample["label"].to_pylist(), np.random.default_rng(0)
+        # Each column's weight stands ahead of its vector, so one step updates both.
+        table = random.normal(0, [0] + [0.01] * self.rank, (_WIDTH, 1 + self.rank))
+        table, squares = table.astype(np.float32), np.full(table.shape, 0.01, np.float32)
+        rates = np.float32([self.weight_rate] + [self.vector_rate] * self.rank)
+        for _ in range(self.epochs):
+            for example in random.permutation(len(examples)):
+                columns, values = examples[example]
+                current = table[columns]
+                scaled = current * values[:, None]
+                sums = scaled.sum(axis=0)
+                margin = sums[0] + (sums[1:] @ sums[1:] - (scaled[:, 1:] ** 2).sum()) / 2
+                slopes = sums - scaled
+                slopes[:, 0] = 1
+                error = sigmoid(margin) - labels[example]
+                gradient = slopes * (error * values)[:, None] + self.l2 * current
+                squares[columns] = total = squares[columns] + gradient**2
+                table[columns] = current - rates * gradient / np.sqrt(total)
+        return table[:, 0].copy(), table[:, 1:].copy()
+
 
 @dataclass(frozen=True, eq=False)
 class QualityModel:
@@ -80,17 +108,7 @@ class QualityModel:
         :func:`labelled_sample` says which rows are used. Without any, scores stay near 0.5.
         """
         sample = labelled_sample(docs, labels, label, bounds, _categories(metadata).alias("tags"))
-        texts, tags = sample["text"].combine_chunks(), sample["tags"].combine_chunks()
-        examples = [
-            example
-            for part in batches.chunk_slices(texts)
-            for example in _features(texts[part], tags[part]).by_row(part.stop - part.start)
-        ]
-        random = np.random.default_rng(0)
-        vectors = random.normal(0, 0.01, (_WIDTH, settings.rank)).astype(np.float32)
-        model = cls(np.zeros(_WIDTH, np.float32), vectors, tuple(metadata))
-        model._train(examples, sample["label"].to_pylist(), settings, random)
-        return model
+        return cls(*fit_on_executor(sample, settings.train), tuple(metadata))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is good, given its row's metadata. Null is empty."""
@@ -109,28 +127,6 @@ class QualityModel:
     def _score(self, texts: pa.Array, tags: pa.Array) -> pa.Array:
         return pa.array(sigmoid(self.margins(_features(texts, tags), len(texts))))
 
-    def _train(
-        self, examples: list[tuple], labels: list, settings: Adagrad, random: np.random.Generator
-    ) -> None:
-        # Each column's weight stands ahead of its vector, so one step updates both.
-        table = np.column_stack([self.weights, self.vectors])
-        squares = np.full_like(table, 0.01)
-        rates = np.float32([settings.weight_rate] + [settings.vector_rate] * settings.rank)
-        for _ in range(settings.epochs):
-            for example in random.permutation(len(examples)):
-                columns, values = examples[example]
-                current = table[columns]
-                scaled = current * values[:, None]
-                sums = scaled.sum(axis=0)
-                margin = sums[0] + (sums[1:] @ sums[1:] - (scaled[:, 1:] ** 2).sum()) / 2
-                slopes = sums - scaled
-                slopes[:, 0] = 1
-                error = sigmoid(margin) - labels[example]
-                gradient = slopes * (error * values)[:, None] + settings.l2 * current
-                squares[columns] = total = squares[columns] + gradient**2
-                table[columns] = current - rates * gradient / np.sqrt(total)
-        self.weights[:], self.vectors[:] = table[:, 0], table[:, 1:]
-
 
 def _categories(metadata: Sequence[str]) -> Column:
     hashes = (F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in metadata)

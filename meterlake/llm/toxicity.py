@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from meterlake.llm import batches
-from meterlake.llm.training import Features, SampleBounds, labelled_sample, sigmoid
+from meterlake.llm.training import Features, SampleBounds, fit_on_executor, labelled_sample, sigmoid
 
 THRESHOLD = 0.5
 
@@ -86,6 +86,18 @@ class ToxicityModel:
         :func:`labelled_sample` says which rows are used. Without any, every text scores 0.
         """
         sample = labelled_sample(docs, labels, label, bounds)
+        return fit_on_executor(sample, partial(cls._learn, optimiser=optimiser))
+
+    def score(self, text: Column | str = "text") -> Column:
+        """The probability that a whole text is toxic. Null scores like a text without words."""
+        return batches.batch_udf(self._score, "double")(batches.valid_text(text))
+
+    def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+        """The rows, repeated ones included, whose ``text`` scores below ``threshold``."""
+        return docs.filter(self.score() < threshold)
+
+    @classmethod
+    def _learn(cls, sample: pa.Table, optimiser: Ftrl) -> ToxicityModel:
         if not sample.num_rows:
             return cls(np.array([_BIAS]), np.array([-np.inf], np.float32))
         examples = [
@@ -101,14 +113,6 @@ class ToxicityModel:
         columns = np.flatnonzero(weights)
         return cls(columns, weights[columns])
 
-    def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic. Null scores like a text without words."""
-        return batches.batch_udf(self._score, "double")(batches.valid_text(text))
-
-    def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows, repeated ones included, whose ``text`` scores below ``threshold``."""
-        return docs.filter(self.score() < threshold)
-
     @cached_property
     def _dense(self) -> np.ndarray:
         weights = np.zeros(_BIAS + 1, np.float32)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import valid_text
+from meterlake.llm.batches import prepare_tasks, valid_text
+
+Model = TypeVar("Model")
 
 
 @dataclass(frozen=True)
@@ -44,12 +47,12 @@ class Features(NamedTuple):
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, bounds: SampleBounds, *extras: Column
-) -> pa.Table:
+) -> DataFrame:
     """``label``, ``text`` and the named ``extras`` of a sample of the labelled documents.
 
     Documents are taken in the order of a hash of ``doc_id`` as far as they fit in ``bounds``, so
-    the sample and its order do not depend on partitioning. Rows whose id is null or whose label is
-    not 0 or 1 are left out. A repeated id counts once, with its greatest label and text.
+    the sample does not depend on partitioning. Rows whose id is null or whose label is not 0 or 1
+    are left out. A repeated id counts once, with its greatest label and text.
     """
     doc_id = F.col("doc_id").cast("bigint")
     marks = labels.select(doc_id, F.col(label).try_cast("int").alias("label"))
@@ -70,13 +73,25 @@ def labelled_sample(
             room -= size
     columns = [pa.array(taken.keys(), pa.int64()), pa.array(taken.values(), pa.int32())]
     chosen = docs.sparkSession.createDataFrame(pa.table(columns, ["doc_id", "label"]))
-    sample = (
+    return (
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("input").alias("input"))
-        .select(order[0].alias("hash"), "doc_id", "label", "input.*")
+        .select("doc_id", "label", "input.*")
     )
-    return sample.toArrow().sort_by([("hash", "ascending"), ("doc_id", "ascending")])
+
+
+def fit_on_executor(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Run ``fit`` on a :func:`labelled_sample`, ordered by id, and bring back only the model."""
+    prepare_tasks(sample.sparkSession)
+
+    def task(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(rows):
+            model = fit(pa.Table.from_batches(received).sort_by("doc_id"))
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    fitted = sample.repartition(1).mapInArrow(task, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(sample.limit(0).toArrow())
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

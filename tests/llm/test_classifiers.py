@@ -22,18 +22,20 @@ def results(docs, column) -> list:
 
 
 def held_out(spark, folder, scores, label) -> tuple[np.ndarray, np.ndarray]:
-    joined = scores.filter("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    joined = scores.filter("held_out").join(labels, "doc_id")
     return tuple(np.array(column) for column in zip(*values(joined, "predicted", label)))
 
 
 def test_a_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     docs = documents(spark, ["x" * 10] * 50 + ["x" * 500], mark=[None, 7] + [0, 1] * 24 + [1])
     twice = docs.union(docs).repartition(7)
-    assert labelled_sample(twice, twice, "mark", SampleBounds()).num_rows == 49
-    assert labelled_sample(docs, docs, "mark", SampleBounds(max_rows=5)).num_rows == 5
+    assert labelled_sample(twice, twice, "mark", SampleBounds()).count() == 49
+    assert labelled_sample(docs, docs, "mark", SampleBounds(max_rows=5)).count() == 5
     by_bytes = labelled_sample(docs, docs, "mark", SampleBounds(max_bytes=205))
-    assert by_bytes["text"].to_pylist() == ["x" * 10] * 20
-    assert by_bytes == labelled_sample(twice, docs, "mark", SampleBounds(max_bytes=205))
+    assert values(by_bytes, "text") == ["x" * 10] * 20
+    again = labelled_sample(twice, docs, "mark", SampleBounds(max_bytes=205))
+    assert values(by_bytes, "doc_id") == values(again, "doc_id")
 
 
 def test_toxicity_learns_words_and_skip_grams_with_few_weights(spark):
