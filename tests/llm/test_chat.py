@@ -42,7 +42,8 @@ def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark):
         talks[conv_id] = [("system", "Be <brief>.")] * (conv_id % 2) + talk
     rows = [(conv_id, n, *turn) for conv_id, talk in talks.items() for n, turn in enumerate(talk)]
     chance.shuffle(rows)
-    found = read_back(ChatFormat(budget=200, history=70).windows(turns(spark, rows), F.length("text")))
+    by_characters = ChatFormat(budget=200, history=70).windows(turns(spark, rows), F.length("text"))
+    found = read_back(by_characters)
 
     def tokens(some_turns: list[tuple]) -> int:
         return sum(len(text) + 4 for _, text in some_turns)
@@ -80,7 +81,8 @@ def test_nulls_ties_and_repeated_rows(spark):
 
 
 def test_the_closing_marker_can_be_a_target(spark):
-    [window] = read_back(ChatFormat(learn_to_stop=True).windows(turns(spark, [(1, 0, "assistant", "é")])))
+    answer = turns(spark, [(1, 0, "assistant", "é")])
+    [window] = read_back(ChatFormat(learn_to_stop=True).windows(answer))
     assert (window["text"], window["targets"]) == ("<turn assistant>é</turn>\n", ["é</turn>\n"])
 
 

@@ -24,7 +24,8 @@ def fewest_sequences(lengths: list[int], capacity: int) -> int:
         options = []
         for place, length in enumerate(left):
             count, used = best(left[:place] + left[place + 1 :])
-            options.append((count, used + length) if used + length <= capacity else (count + 1, length))
+            fits = used + length <= capacity
+            options.append((count, used + length) if fits else (count + 1, length))
         return min(options, default=(0, capacity))
 
     return best(tuple(sorted(lengths)))[0]

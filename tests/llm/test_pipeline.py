@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 import corpus_pipeline
@@ -61,5 +63,4 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
 )
 def test_sql_operators_start_no_python(spark, thin_folder, capsys, table, apply):
     apply(spark.read.parquet(f"{thin_folder}/{table}.parquet")).explain()
-    plan = capsys.readouterr().out
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)

@@ -64,7 +64,8 @@ def test_models_with_arbitrary_scores_and_no_byte_pieces(spark, tmp_path, model_
     pieces = ["▁", *words, *("▁" + word for word in words[::3])]
     path = small_model(tmp_path / "m", model_type, {p: -chance.uniform(1, 9) for p in pieces})
     texts = random_texts("aaabbbccc ?", 300)
-    found = records(documents(spark, texts).withColumn("ids", SentencePieces(path).encode()), "doc_id")
+    encoded = documents(spark, texts).withColumn("ids", SentencePieces(path).encode())
+    found = records(encoded, "doc_id")
     expected = SentencePieceProcessor(model_file=path).encode(texts)
     # The same pieces in another order have the same total score, and rounding decides.
     same = sorted if model_type == TrainerSpec.UNIGRAM else list
