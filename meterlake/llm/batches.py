@@ -22,6 +22,7 @@ CHUNK_BYTES = 2**20
 ID_LISTS = pa.list_(pa.int32())
 
 _WORD_CACHE_BYTES = 32 * 2**20
+_NEW_WORD_BYTES = 2**17
 _PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
 
@@ -46,22 +47,38 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], ID_LISTS)
+        self._words, self._ids = pa.array([""]), pa.array([[]], ID_LISTS)
+        # The words' hashes in ascending order, and where the word of each stands.
+        self._hashes, self._places = hash_texts(self._words), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of each text, which is given as its list of words."""
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, texts.flatten()]))
-        unknown = chunks(coded.dictionary[known:], CHUNK_BYTES // 4)
-        learned = (pa.array(self._encode_words(words.to_pylist()), ID_LISTS) for words in unknown)
-        table = pa.concat_arrays([self._ids, *learned])
-        if table.nbytes + coded.dictionary.nbytes <= _WORD_CACHE_BYTES:
-            self._words, self._ids = coded.dictionary, table
-        ids = table.take(coded.indices[known:])
+        coded = pc.dictionary_encode(texts.flatten())
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         first_words = pc.subtract(texts.offsets, texts.offsets[0])
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        hashes = hash_texts(words)
+        order = np.argsort(hashes)
+        places = self._places.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")
+        known = np.asarray(pc.equal(self._words.take(places), words.take(order)))
+        new = words.take(order[~known])
+        lists = (some.to_pylist() for some in chunks(new, _NEW_WORD_BYTES))
+        learned = pa.concat_arrays([pa.array(self._encode_words(some), ID_LISTS) for some in lists])
+        found = pa.concat_arrays([self._ids.take(places[known]), learned])
+        self._remember(new, hashes[order[~known]], learned)
+        return found.take(np.argsort(np.r_[order[known], order[~known]]))
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, ids: pa.ListArray) -> None:
+        if sum(part.nbytes for part in (self._words, self._ids, words, ids)) > _WORD_CACHE_BYTES:
+            return
+        slots = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, slots, hashes)
+        self._places = np.insert(self._places, slots, len(self._words) + np.arange(len(words)))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+
 
 def prepare_tasks(spark: SparkSession) -> None:
     """Bound the batches that reach Python, and let workers on this machine find the package."""

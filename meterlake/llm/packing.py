@@ -27,6 +27,7 @@ SEQUENCE_TOKENS = 4096
 # A pool leaves about one sequence unfilled, among several thousand.
 PIECES_PER_POOL = 25_000
 
+_CHUNK_BYTES = 3 * 2**20
 _PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SPACED_PROBE = " one\ttwo,  3\r\n\x0b\x0cFour "
 
@@ -48,7 +49,9 @@ def cut_pieces(
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            yield _pieces(batch["doc_id"], shared.value.encode(batch["text"]), end_id, capacity)
+            for part in batches.chunk_slices(batch["text"], _CHUNK_BYTES):
+                ids = shared.value.encode(batch["text"][part])
+                yield _pieces(batch["doc_id"][part], ids, end_id, capacity)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), batches.valid_text("text").alias("text"))
     return texts.mapInArrow(cut, _PIECE_COLUMNS)
@@ -199,7 +202,7 @@ class _TextTokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache:
             return self._cache.encode(pc.ascii_split_whitespace(texts))
-        encoded = (self._encode(chunk.to_pylist()) for chunk in batches.chunks(texts))
+        encoded = (self._encode(chunk.to_pylist()) for chunk in batches.chunks(texts, 2**17))
         return pa.concat_arrays([pa.array(ids, batches.ID_LISTS) for ids in encoded])
 
     @cached_property
