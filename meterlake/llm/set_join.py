@@ -7,7 +7,8 @@ in that order share an item, and only if enough items follow it in both (Xiao et
 Listing all links of a family of near copies takes the square of its size, so finding groups does
 without that list. Each set is first compared with the most typical holder of each of its prefix
 items, which ties a family together in linear time. Only pairs that this leaves in different groups
-are compared after that, and so no link that would join two groups is missed.
+are compared after that, and so no link that would join two groups is missed. Of those, most that
+come close without linking are ruled out by parity bitmaps (Sandes et al., 2020).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from meterlake.operators.joins import prefilter
 RANK_HASH_BITS = 56
 
 _POSTINGS_PER_BLOCK = 1_000
+_BITMAP_WORDS = 4
 
 
 class SetJoin(ABC):
@@ -87,12 +89,17 @@ class SetJoin(ABC):
         frequencies = items.groupBy("item").count().filter("count > 1")
         band = F.shiftleft(F.floor(F.log2("count")), RANK_HASH_BITS)
         rank = band + F.shiftrightunsigned("item", 64 - RANK_HASH_BITS)
+        parities = (
+            f"bit_xor(if(pmod(item >> 6, {_BITMAP_WORDS}) = {word}, 1L << int(item & 63), 0))"
+            for word in range(_BITMAP_WORDS)
+        )
         return (
             items.join(stage(frequencies).rows, "item")
             .groupBy("id", "size")
             .agg(
                 F.sort_array(F.collect_list(rank)).alias("ranks"),
                 (F.sum("count") / F.col("size")).alias("typical"),
+                F.array(*map(F.expr, parities)).alias("bitmap"),
             )
             .filter(100 * F.size("ranks").cast("bigint") >= self.percent * F.col("size"))
         )
@@ -101,13 +108,12 @@ class SetJoin(ABC):
         """A row per ``key`` in a set's prefix, with its number of items from there, ``rest``."""
         needed = F.expr(f"({self.percent} * size + 99) DIV 100")
         prefix = F.slice("ranks", 1, (F.size("ranks") - needed + 1).cast("int"))
+        of_set = ("id", "size", "shared", "typical", "bitmap")
         return (
             self._ranked.withColumn("shared", F.size("ranks").cast("bigint"))
-            .select("id", "size", "typical", "shared", F.posexplode(prefix).alias("place", "rank"))
+            .select(*of_set, F.posexplode(prefix).alias("place", "rank"))
             .withColumn("part", F.explode(self._partitions(F.col("size"))))
-            .selectExpr(
-                "xxhash64(rank, part) AS key", "id", "size", "shared - place AS rest", "typical"
-            )
+            .selectExpr("xxhash64(rank, part) AS key", "shared - place AS rest", *of_set)
         )
 
     def _can_link(self, overlap: Column, sizes: Column) -> Column:
@@ -132,7 +138,8 @@ class SetJoin(ABC):
         postings = stage(
             postings.join(stage(keys.filter("mixed")).as_join_side(), "key")
             .filter(self._can_link(F.col("rest"), F.col("size") + F.col("least")))
-            .selectExpr("key", "count", "id", "size", "rest", "group", "group = main AS in_main")
+            .withColumn("in_main", F.col("group") == F.col("main"))
+            .drop("typical", "least", "main", "mixed")
         ).rows
         once = F.expr("b.in_main OR a.group < b.group")
         return self._meetings(postings.filter("NOT in_main"), postings, once)
@@ -144,7 +151,11 @@ class SetJoin(ABC):
         own_block = F.pmod(F.xxhash64("id"), blocks).alias("block")
         left = seekers.select("key", F.struct("*").alias("a"), every_block)
         right = postings.select("key", F.struct("*").alias("b"), own_block)
-        return self._viable(left.join(right, ["key", "block"]).filter(wanted))
+        # Each bit in which two bitmaps differ stands for an item that only one of the sets has.
+        apart = (f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(_BITMAP_WORDS))
+        at_most = F.expr(f"(a.shared + b.shared - {' - '.join(apart)}) DIV 2")
+        close = self._can_link(at_most, F.col("a.size") + F.col("b.size"))
+        return self._viable(left.join(right, ["key", "block"]).filter(wanted & close))
 
     def _viable(self, met: DataFrame) -> DataFrame:
         sizes = F.col("a.size") + F.col("b.size")

@@ -61,17 +61,30 @@ def test_links_and_members_give_every_pair(spark, tangled):
     assert values(links, "a", "b", "similarity") == sorted(expected)
 
 
-def test_a_large_family_takes_few_comparisons(spark, monkeypatch):
-    compared, overlaps = [], FragmentJoin._overlaps
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs whose overlap each round counts."""
+    counts, overlaps = [], FragmentJoin._overlaps
 
     def counting(join, pairs, left, right):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return overlaps(join, pairs, left, right)
 
     monkeypatch.setattr(FragmentJoin, "_overlaps", counting)
-    base = prose("family", 200)
-    found = ShingleJoin().groups(documents(spark, (edited(base, n, 2) for n in range(1500))))
-    assert set(values(found, "component_id")) == {0} and sum(compared) < 10 * 1500
+    return counts
+
+
+def test_large_families_take_few_comparisons_whether_or_not_they_link(spark, compared):
+    def with_own_words(text: str, seed: int) -> str:
+        return edited(text, seed, 3).replace("edit", f"edit{seed}")
+
+    close, loose = prose("close", 200), prose("loose", 150)
+    texts = [edited(close, n, 2) for n in range(1500)]
+    loosely = {n: with_own_words(loose, n) for n in range(1500, 2700)}
+    found = ShingleJoin().groups(documents(spark, [*texts, *loosely.values()]))
+    found = values(found, *found.columns)
+    assert {row[2] for row in found[:1500]} == {0} and found[1500:] == expected_groups(loosely)
+    assert sum(compared) < 10 * len(found)
 
 
 def test_repeated_and_null_ids(spark):
