@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +12,3 @@ WORD = r"[^\x20\x09-\x0D]+"
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(text, F.lit(""))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing ``value`` once and not again for each array element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

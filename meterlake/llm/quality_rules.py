@@ -13,9 +13,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.expressions import WORD, let, or_empty
+from meterlake.llm.expressions import WORD, or_empty
 from meterlake.llm.robust import MinimumCovarianceDeterminant, chi_square_quantile
 from meterlake.llm.staging import stage, without_ids
+from meterlake.operators.barrier import let
 from meterlake.session import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.expressions import WORD, let, or_empty
+from meterlake.llm.expressions import WORD, or_empty
 from meterlake.llm.set_join import SetJoin
+from meterlake.operators.barrier import let
 
 # Articles, auxiliary verbs and the commonest particles of English, French, German and Spanish.
 COMMON_WORDS = tuple(
