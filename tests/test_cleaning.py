@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from meterlake.cleaning.envelopes import parse_lines, sent_payload, to_bronze_lines
-from meterlake.cleaning.messages import receipts, route, split_events
+from meterlake.cleaning.messages import receipts, route
 from meterlake.cleaning.prices import PayloadRules, clean_lines
 from meterlake.cleaning.trips import clean_trips
 from meterlake.reports.message_quality import recent_messages
@@ -131,7 +131,8 @@ def test_receipts_list_the_ids_that_the_events_get(spark):
 
     assert [row.eventos_procesados for row in issued] == [2, 1, 1, 0, 0]
     listed = [(r.message_id, n + 1, id_) for r in issued for n, id_ in enumerate(r.event_ids)]
-    assert listed == values(split_events(messages), "message_id", "event_no", "event_id")
+    landed = parse_lines(to_bronze_lines(messages))
+    assert listed == values(landed, "message_id", "event_no", "event_id")
     assert len({row.batch_id for row in issued} | {event_id for *_, event_id in listed}) == 9
 
 
