@@ -66,15 +66,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ids, a digest of what they decode to, and whether that is its text."""
     codec = SentencePieces(tokenizer_file(PIECE_MODEL))
-    encoded = read_table(spark, folder, "documents").select(
-        "doc_id", codec.encode().alias("ids"), F.sha2(or_empty("text"), 256).alias("text_sha256")
+    coded = read_table(spark, folder, "documents").select(
+        "doc_id", F.sha2(or_empty("text"), 256).alias("sent"), codec.round_trip().alias("coded")
     )
-    return encoded.withColumn("decoded_sha256", F.sha2(codec.decode(), 256)).select(
+    return coded.withColumn("decoded_sha256", F.sha2("coded.decoded", 256)).selectExpr(
         "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_ids"),
+        "coded.ids",
+        "bigint(size(coded.ids)) AS n_ids",
         "decoded_sha256",
-        (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trip"),
+        "decoded_sha256 = sent AS round_trip",
     )
 
 

@@ -35,6 +35,7 @@ _SEPARATOR = " "
 _NO_PIECE = -1
 _NO_MERGE = -math.inf
 _REMEMBERED_PAIRS = 2**18
+_CHUNK_BYTES = 3 * 2**20
 _Kind = ModelProto.SentencePiece
 
 
@@ -52,8 +53,7 @@ class SentencePieces:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids that SentencePiece gives a whole text. A null or empty text has none."""
-        encoder = batches.batch_udf(self._encode, "array<int>", batches.BATCH_BYTES * 2)
-        return encoder(batches.valid_text(text))
+        return batches.batch_udf(self._encode, "array<int>", _CHUNK_BYTES)(batches.valid_text(text))
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The normalised text of some ids, in which a literal U+2581 has become a blank.
@@ -64,6 +64,11 @@ class SentencePieces:
         known = F.coalesce(ids, F.array()).try_cast("array<int>")
         return batches.batch_udf(self._decode, "string")(known)
 
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` text, from one worker and not two."""
+        both = batches.batch_udf(self._round_trip, "ids array<int>, decoded string", _CHUNK_BYTES)
+        return both(batches.valid_text(text))
+
     @cached_property
     def _vocabulary(self) -> _Vocabulary:
         return _Vocabulary(self._model)
@@ -74,6 +79,11 @@ class SentencePieces:
     def _decode(self, ids: pa.ListArray) -> pa.Array:
         return self._vocabulary.decode(ids)
 
+    def _round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self._encode(texts)
+        decoded = pa.concat_arrays([self._decode(some) for some in batches.chunks(ids, 2**18)])
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
 
 class _Vocabulary:
     """A model's tables, built once per worker."""
