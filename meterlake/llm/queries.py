@@ -98,8 +98,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is to be good. Its only metadata is the size that it declares."""
-    size_class = F.floor(F.log2("n_chars"))
+    """How likely each document is to be good.
+
+    The only metadata is its size class, so equal texts score alike wherever they come from.
+    """
+    size_class = F.floor(F.log2(F.octet_length("text")))
     docs = read_table(spark, folder, "documents").withColumn("size_class", size_class)
     labels = read_table(spark, folder, "labels").filter(~in_fold(*LABEL_FOLD))
     model = QualityModel.fit(docs, labels, metadata=["size_class"])
