@@ -28,6 +28,8 @@ MAX_LANGUAGES = 256
 MAX_SLOT_BITS = 21
 
 _LONGEST_GRAM = 4
+_CHUNK_BYTES = 2**17
+_BLOCK_CHARACTERS = 2**19
 # An n-gram's slots are the three fields of its 64-bit hash that start at these bits.
 _PROBE_SHIFTS = (0, 21, 42)
 _BLANK = ord(" ")
@@ -85,7 +87,7 @@ class LanguageFilters:
         A text that is null or has no letter is ``und`` with score 0, and so is every text if no
         language was learned. A tie goes to the language with more training text.
         """
-        identifier = batches.batch_udf(self._identify, "lang string, score double", 2**17)
+        identifier = batches.batch_udf(self._identify, "lang string, score double", _CHUNK_BYTES)
         return identifier(batches.valid_text(text))
 
     @cached_property
@@ -96,12 +98,14 @@ class LanguageFilters:
         return shares ** len(_PROBE_SHIFTS)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
-        rows, hashes = _grams(texts)
-        sizes = np.bincount(rows, minlength=len(texts))
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
+            sizes, hits = np.zeros(len(texts)), np.zeros((len(texts), len(self.languages)))
+            for rows, hashes in _grams(texts):
+                sizes += np.bincount(rows, minlength=len(texts))
+                hits += self._hits(rows, hashes, len(texts))
             known, chance = sizes > 0, self.false_positive_rates
-            seen = self._hits(rows, hashes, len(texts))[known] / sizes[known, None]
+            seen = hits[known] / sizes[known, None]
             shares = np.clip((seen - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
             names[known] = np.array(self.languages, object)[shares.argmax(axis=1)]
             scores[known] = shares.max(axis=1)
@@ -145,30 +149,36 @@ def _count_grams(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             words, repeats = pc.value_counts(pc.ascii_split_whitespace(texts).flatten()).flatten()
-            for part in batches.chunk_slices(words, 2**19):
-                word, hashes = _grams(words[part])
+            for word, hashes in _grams(words):
                 coded = pc.dictionary_encode(hashes)
-                counts = np.bincount(coded.indices, repeats[part].to_numpy()[word])
+                counts = np.bincount(coded.indices, repeats.to_numpy()[word])
                 columns = [pa.repeat(language, len(counts)), coded.dictionary, counts.astype(int)]
                 yield pa.record_batch(columns, ["lang", "gram", "n"])
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of each n-gram, from pairs up, in a word and the blanks around it."""
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the row and hash of each n-gram in a word and the blanks around it."""
     points = _folding()[batches.code_points(" ".join(["", *texts.to_pylist(), ""]))]
-    letters = points != _BLANK
     # A text owns the blank ahead of it, so an n-gram belongs to the row of its first character.
-    owners = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy() + 1)
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(texts).to_numpy() + 1)
+    for start in range(0, len(owners), _BLOCK_CHARACTERS):
+        end = start + _BLOCK_CHARACTERS
+        yield _grams_from(points[start : end + _LONGEST_GRAM - 1], owners[start:end])
+
+
+def _grams_from(points: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams, from pairs up, that start at a character which has an owner."""
+    letters, running = points != _BLANK, points.astype(np.uint64) << 32
     rows, hashes = [], []
-    running = points.astype(np.uint64) << 32
     for order in range(2, _LONGEST_GRAM + 1):
         running = batches.mix(running[:-1] + points[order - 1 :])
         if order == 2:
             valid = letters[:-1] | letters[1:]
         else:
             valid = letters[1:-1] if order == 3 else valid[:-1] & letters[order - 2 : -1]
-        rows.append(owners[: len(valid)][valid])
-        hashes.append(running[valid])
+        starts = np.flatnonzero(valid[: len(owners)])
+        rows.append(owners[starts])
+        hashes.append(running[starts])
     return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 

@@ -14,9 +14,9 @@ The sentencepiece package only opens the model and normalises text by its rules.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +36,7 @@ _NO_PIECE = -1
 _NO_MERGE = -math.inf
 _REMEMBERED_PAIRS = 2**18
 _CHUNK_BYTES = 3 * 2**20
+_BLOCK_CHARACTERS = 2**18
 _Kind = ModelProto.SentencePiece
 
 
@@ -124,7 +125,7 @@ class _Vocabulary:
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         text = _SEPARATOR.join(words)
-        last = self._relax(zip(*map(memoryview, self._matcher.edges(text))), len(text))
+        last = self._relax(self._matcher.edges(text), len(text))
         bounds = accumulate((len(word) + 1 for word in words), initial=0)
         return [self._walk_back(text, last, start, end - 1) for start, end in pairwise(bounds)]
 
@@ -163,11 +164,22 @@ class SuffixMatcher:
         self._lowest = np.array(texts)
         self._highest = np.array([text.ljust(self._depth, "\U0010ffff") for text in texts])
 
-    def edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def edges(self, text: str, block: int = _BLOCK_CHARACTERS) -> Iterator[tuple[int, int, int]]:
         """Start, end and id of each occurrence, by end and then start.
 
-        A character that is no piece gets an edge of its own, with the id -1.
+        A character that is no piece gets an edge of its own, with the id -1. A text longer than
+        ``block`` is indexed in overlapping stretches, so even an endless word takes little memory.
         """
+
+        def ending_in_block(offset: int) -> Iterator[tuple[int, int, int]]:
+            first = max(offset - self._depth, 0)
+            starts, ends, ids = self._search(text[first : offset + block])
+            own = ends + first > offset
+            return zip(*map(memoryview, (starts[own] + first, ends[own] + first, ids[own])))
+
+        return chain.from_iterable(map(ending_in_block, range(0, len(text), block)))
+
+    def _search(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # No piece can tell suffixes apart that agree on more characters than it has.
         padded = batches.code_points(text + "\0" * self._depth)
         suffixes = np.ndarray(len(text), f"<U{self._depth}", padded, strides=padded.strides).copy()

@@ -31,7 +31,8 @@ def small_model(path, model_type: int, pieces: dict[str, float]) -> str:
     return str(path)
 
 
-def test_the_suffix_array_finds_every_occurrence():
+@pytest.mark.parametrize("block", [1, 7, 10_000])
+def test_the_suffix_array_finds_every_occurrence(block):
     pieces = dict(enumerate(["a", "ab", "aba", "b", "bb", "🔌", "a🔌"]))
     text = "".join(random_texts("aabb🔌?", 20))
     expected = [
@@ -40,7 +41,7 @@ def test_the_suffix_array_finds_every_occurrence():
         for number, piece in (pieces | {-1: "?"}).items()
         if text.startswith(piece, start)
     ]
-    found = list(zip(*SuffixMatcher(pieces).edges(text)))
+    found = list(SuffixMatcher(pieces).edges(text, block))
     assert found == sorted(expected, key=lambda edge: (edge[1], edge[0]))
 
 
