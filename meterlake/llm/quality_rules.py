@@ -50,12 +50,12 @@ class QualityRules:
     min_group: int = 60
     floors: Mapping[str, float] = field(default_factory=FLOORS.copy)
 
-    def judge(self, docs: DataFrame) -> DataFrame:
+    def assess(self, docs: DataFrame) -> DataFrame:
         """Per row, ``doc_id``, the :data:`COUNTS`, ``base_failed``, ``kept`` and ``distance``.
 
         ``distance`` is the Mahalanobis distance, and null where a base rule fails. A null or empty
         text has no words and fails. A null ``lang`` or ``source`` is a value like any other.
-        Repeated rows are each counted and judged, other columns are ignored, and an empty table
+        Repeated rows are each counted and assessed, other columns are ignored, and an empty table
         gives no rows. The texts are read once and never shuffled.
         """
         too_short = F.col("n_words") < max(self.min_words, 1)
@@ -90,7 +90,7 @@ class QualityRules:
 
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows that are kept. Rows with the same ``doc_id``, or none, go if one is rejected."""
-        return without_ids(docs, self.judge(docs).filter("NOT kept"))
+        return without_ids(docs, self.assess(docs).filter("NOT kept"))
 
     def _comparison_groups(self, passed: DataFrame) -> DataFrame:
         """Every ``group`` that some document is held against; the empty name is the corpus."""

@@ -94,7 +94,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether the quality rules keep it."""
-    return QualityRules().judge(read_table(spark, folder, "documents"))
+    return QualityRules().assess(read_table(spark, folder, "documents"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,11 +90,11 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     ("texts", "kept"), [([], []), ([None], [False]), ([prose(1, 60)] * 3, [True] * 3)]
 )
 def test_tables_without_any_spread(spark, texts, kept):
-    assert values(QualityRules().judge(documents(spark, texts)), "kept") == kept
+    assert values(QualityRules().assess(documents(spark, texts)), "kept") == kept
 
 
 def test_the_query_agrees_with_the_labels(spark, large_folder):
     labels = spark.read.parquet(f"{large_folder}/labels.parquet")
-    judged = queries.quality_verdicts(spark, large_folder).filter("NOT base_failed")
-    kept, good = np.array(values(judged.join(labels, "doc_id"), "kept", "quality")).T
+    assessed = queries.quality_verdicts(spark, large_folder).filter("NOT base_failed")
+    kept, good = np.array(values(assessed.join(labels, "doc_id"), "kept", "quality")).T
     assert kept[good == 1].mean() > 0.995 and kept[good == 0].mean() < 0.02
