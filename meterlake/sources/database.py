@@ -141,6 +141,8 @@ class DatabaseTable(Table):
 
     def _insert_missing(self, rows: DataFrame) -> int:
         count, in_range = self._extent(rows)
+        if not count:
+            return 0
 
         def missing(condition: str) -> DataFrame:
             return materialize(drop_known(rows, self._scan(condition), self.spec.key, count))

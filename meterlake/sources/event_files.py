@@ -47,8 +47,9 @@ def list_files(lake: Lake) -> DataFrame:
         listing = lake.spark.read.format("binaryFile").load(roots).select("path")
         return listing.filter(F.col("path").rlike(f"{prefix}/{_HOUR_FILE}"))
 
+    delivered = paths_in(BRONZE_DELIVERED, BRONZE_DELIVERED)
     landed = paths_in(BRONZE_INTAKE, f"log={intake_logs.EVENTS}")
-    return paths_in(BRONZE_DELIVERED, "").union(landed).select(_relative("path").alias("file_path"))
+    return delivered.union(landed).select(_relative("path").alias("file_path"))
 
 
 def read_listed(lake: Lake, listing: DataFrame) -> tuple[DataFrame, int]:
@@ -107,8 +108,11 @@ def _as_lines(text: DataFrame) -> DataFrame:
     # One task reads a block from its start, so the rising id orders the lines within the block.
     # A stream cannot have such ids. The intake's lines need none, as they record their arrival.
     line_id = F.lit(None).cast("bigint") if text.isStreaming else F.monotonically_increasing_id()
+    # A scan spells paths as URLs, whereas a listing does not.
+    url = _relative("_metadata.file_path")
+    decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
     return text.select(
-        _relative("_metadata.file_path").alias("file_path"),
+        F.when(url.contains("%"), decoded).otherwise(url).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         line_id.alias("line_id"),
         F.col("value").alias("line_text"),

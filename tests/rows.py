@@ -146,10 +146,10 @@ def write_snapshot(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def deliver(root: Path, hour: str, *lines: str) -> None:
+def deliver(root: Path, hour: str, *lines: str, name: str = "events.jsonl") -> None:
     """Put an hourly file into the Bronze of the lake ``root/lake``, as another system would."""
-    path = root / f"lake/bronze/events/delivered/dt=2026-03-28/hour={hour}/events.jsonl"
-    path.parent.mkdir(parents=True)
+    path = root / f"lake/bronze/events/delivered/dt=2026-03-28/hour={hour}/{name}"
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join(lines), encoding="utf-8")
 
 

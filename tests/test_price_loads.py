@@ -197,6 +197,13 @@ def test_catch_up_follows_line_order_and_takes_each_file_once(spark, lake, tmp_p
     assert audited(lake) == [("EXITOSO", 51, 1), ("EXITOSO", 1, 0)]
 
 
+def test_catch_up_reads_only_the_new_files_of_an_hour_whatever_their_names(lake, tmp_path):
+    for name in ("events.jsonl", "más + 100% [late].jsonl"):
+        deliver(tmp_path, "09", envelope(bid(name)), name=name)
+        assert catch_up(lake) == Counters(read=1, loaded=1)
+    assert catch_up(lake) is None
+
+
 def test_a_retry_with_further_files_quarantines_no_line_twice(lake, tmp_path):
     deliver(tmp_path, "09", envelope(bid("A")), "corrupt")
     with unavailable(lake, "prices") as without_gold:
