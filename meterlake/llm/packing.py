@@ -27,6 +27,7 @@ SEQUENCE_TOKENS = 4096
 # A pool leaves about one sequence unfilled, among several thousand.
 PIECES_PER_POOL = 25_000
 
+_MAX_NAMESAKES = 100
 _CHUNK_BYTES = 3 * 2**20
 _PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SPACED_PROBE = " one\ttwo,  3\r\n\x0b\x0cFour "
@@ -63,11 +64,11 @@ def pack(
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing such columns.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns are
-    carried along. Offsets are gapless from 0, and the result does not depend on how the input is
-    partitioned. Repeated rows are each placed, and an empty table gives no rows.
+    carried along. Offsets are gapless from 0, and with unique ids the result does not depend on
+    partitioning. Repeated rows are each placed, and an empty table gives no rows.
     """
     stored, count = stage(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
-    pool = F.pmod(F.xxhash64("row.doc_id", "row.piece"), 1 + count // pieces_per_pool)
+    pooled = _in_pools(stored, 1 + count // pieces_per_pool)
 
     def place(key: tuple, table: pa.Table) -> pa.Table:
         rows = table["row"].combine_chunks()
@@ -77,7 +78,7 @@ def pack(
         return pa.table({"row": rows, "id": numbers + (key[0].as_py() << 32), "offset": offsets})
 
     layout = StructType(list(stored.schema)).add("id", LongType()).add("offset", LongType())
-    placed = stored.withColumn("pool", pool).groupBy("pool").applyInArrow(place, layout)
+    placed = pooled.groupBy("pool").applyInArrow(place, layout)
     return placed.select("row.*", F.col("id").alias("sequence_id"), "offset")
 
 
@@ -148,6 +149,18 @@ def best_fit(counts: np.ndarray) -> list[list[int]]:
     return sequences
 
 
+def _in_pools(stored: DataFrame, pools: int) -> DataFrame:
+    """Deal pieces by their identity, and by their place in the table if very many share one."""
+    identity = F.xxhash64("row.doc_id", "row.piece").alias("identity")
+    crowded = stage(stored.groupBy(identity).count().filter(F.col("count") > _MAX_NAMESAKES))
+    salt = F.when(F.col("count").isNotNull(), F.col("row_index"))
+    return (
+        stored.select("row", identity, "_metadata.row_index")
+        .join(crowded.as_join_side(), "identity", "left")
+        .select("row", F.pmod(F.xxhash64("identity", salt), pools).alias("pool"))
+    )
+
+
 def _dominant_partners(counts: np.ndarray) -> list[int] | None:
     """The lengths that dominate every other way to fill a room, or None if there is no proof.
 

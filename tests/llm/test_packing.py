@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -74,6 +75,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert queries.packing_plan(docs.limit(0)).isEmpty()
 
 
+def test_pieces_that_share_one_id_are_spread_over_the_pools(spark):
+    pieces = spark.range(4000).selectExpr("bigint(NULL) AS doc_id", "0 AS piece", "4L AS length")
+    found = records(packing.pack(pieces, capacity=8, pieces_per_pool=500), "sequence_id")
+    pools = Counter(row["sequence_id"] >> 32 for row in found)
+    assert pools.total() == 4000 and max(pools.values()) < 1000
+
+
 def test_a_piece_beyond_the_capacity_is_refused():
     with pytest.raises(ValueError, match="from 1 to 8"):
         packing.place_lengths(np.array([3, 9]), 8)
