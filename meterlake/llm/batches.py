@@ -24,6 +24,15 @@ ID_LISTS = pa.list_(pa.int32())
 _WORD_CACHE_BYTES = 32 * 2**20
 _NEW_WORD_BYTES = 2**17
 _PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
+_WORKER_DEFAULTS = {
+    # Spark runs a worker on every core already.
+    "TOKENIZERS_PARALLELISM": "false",
+    # Workers outlive a job. With one allocator that returns large arrays to the system, they do
+    # not carry its memory into the next.
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(4 * 2**20),
+    "MALLOC_TRIM_THRESHOLD_": str(32 * 2**20),
+}
 
 
 class Words(NamedTuple):
@@ -81,13 +90,12 @@ class WordCache:
 
 
 def prepare_tasks(spark: SparkSession) -> None:
-    """Bound the batches that reach Python, and let workers on this machine find the package."""
+    """Bound the memory of Python workers, and let those on this machine find the package."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), _PACKAGE_ROOT]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
-    # Spark runs a worker on every core already.
-    environment.setdefault("TOKENIZERS_PARALLELISM", "false")
+    environment.update(_WORKER_DEFAULTS | environment)
 
 
 def valid_text(text: Column | str) -> Column:

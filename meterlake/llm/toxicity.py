@@ -30,6 +30,7 @@ _PHRASE_SCALE = 0.4
 # A feature's share of toxic documents is believed by half once it has been seen in this many.
 _PRIOR_DOCUMENTS = 10
 _STEM_LETTERS = 5
+_CHUNK_BYTES = 2**18
 _PUNCTUATION = r"[^\pL\pN\pM\s]+"
 
 
@@ -43,22 +44,24 @@ class Ftrl:
     l2: float = 0.0
     epochs: int = 5
 
-    def train(self, examples: Sequence[tuple], labels: np.ndarray, width: int) -> np.ndarray:
-        """The weights of ``width`` columns, from examples that are pairs of columns and values."""
+    def train(
+        self, examples: Sequence[tuple], labels: np.ndarray, width: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The columns that get a weight and their weights, from pairs of columns and values."""
         pull, squares = np.zeros(width, np.float32), np.zeros(width, np.float32)
         random = np.random.default_rng(0)
         for _ in range(self.epochs):
             for example in random.permutation(len(examples)):
                 columns, values = examples[example]
+                columns, values = columns.astype(np.intp), values.astype(np.float32)
                 pulled, before = pull[columns], squares[columns]
                 weights = self._weights(pulled, before)
                 gradient = (sigmoid(weights @ values) - int(labels[example])) * values
                 squares[columns] = after = before + gradient**2
                 slowdown = (np.sqrt(after) - np.sqrt(before)) / self.alpha
                 pull[columns] = pulled + gradient - slowdown * weights
-        weights, used = np.zeros_like(pull), np.abs(pull) > self.l1
-        weights[used] = self._weights(pull[used], squares[used])
-        return weights
+        used = np.flatnonzero((pull > self.l1) | (pull < -self.l1))
+        return used, self._weights(pull[used], squares[used])
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         beyond_l1 = np.clip(pull, -self.l1, self.l1) - pull
@@ -90,7 +93,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. Null scores like a text without words."""
-        return batches.batch_udf(self._score, "double")(batches.valid_text(text))
+        return batches.batch_udf(self._score, "double", _CHUNK_BYTES)(batches.valid_text(text))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, repeated ones included, whose ``text`` scores below ``threshold``."""
@@ -101,17 +104,16 @@ class ToxicityModel:
         if not sample.num_rows:
             return cls(np.array([_BIAS]), np.array([-np.inf], np.float32))
         examples = [
-            example
-            for texts in batches.chunks(sample["text"].combine_chunks())
-            for example in _features(texts).by_row(len(texts))
+            (columns, values.astype(np.float16))
+            for texts in batches.chunks(sample["text"], _CHUNK_BYTES)
+            for columns, values in _features(texts.combine_chunks()).by_row(len(texts))
         ]
         marks = sample["label"].to_numpy()
         scales = _scales(examples, marks)
         for columns, values in examples:
             values *= scales[columns]
-        weights = optimiser.train(examples, marks, _BIAS + 1) * scales
-        columns = np.flatnonzero(weights)
-        return cls(columns, weights[columns])
+        columns, weights = optimiser.train(examples, marks, _BIAS + 1)
+        return cls(columns, weights * scales[columns])
 
     @cached_property
     def _dense(self) -> np.ndarray:
@@ -152,8 +154,10 @@ def _scales(examples: Sequence[tuple], labels: np.ndarray) -> np.ndarray:
     for (columns, _), label in zip(examples, labels):
         seen[label][columns] += 1
     base = float(labels.sum() + 1) / (len(labels) + 2)
-    scales = np.log(toxic / base + _PRIOR_DOCUMENTS)
-    scales = np.abs(scales - np.log(clean / (1 - base) + _PRIOR_DOCUMENTS))
+    seen /= np.float32([[1 - base], [base]])
+    seen += _PRIOR_DOCUMENTS
+    toxic /= clean
+    scales = np.abs(np.log(toxic, out=toxic), dtype=np.float16)
     scales[_COLUMNS_PER_KIND:] *= _PHRASE_SCALE
     scales[_BIAS] = 1
     return scales
