@@ -8,9 +8,10 @@ import re
 import pyarrow as pa
 import pytest
 
-from meterlake.llm import queries
+from meterlake.llm import queries, staging
 from meterlake.llm.components import component_roots
 from meterlake.llm.jaccard_join import FragmentJoin, ShingleJoin
+from meterlake.operators import joins
 from tests.llm.texts import (
     ODD_TEXTS,
     brute_force_groups,
@@ -87,6 +88,18 @@ def test_large_families_take_few_comparisons_whether_or_not_they_link(spark, com
     assert sum(compared) < 10 * len(found)
 
 
+def test_groups_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    for module in (staging, joins):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", -1)
+    texts = {n: edited(prose("family", 90), n, n % 5) for n in range(40)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = values(ShingleJoin().drop_duplicates(documents(spark, texts.values())), "doc_id")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert kept == sorted({root for *_, root in expected_groups(texts)})
+
+
 def test_repeated_and_null_ids(spark):
     docs = documents(spark, ["a", "b", "b", "b", "c", "c"], doc_id=[1, 1, 2, None, 3, 3])
     kept = ShingleJoin().drop_duplicates(docs)
