@@ -1,7 +1,8 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
 The number of links never grows, and long chains shrink geometrically. A node's neighbours are only
-ever aggregated to their minimum and joined, so a hub needs no task of its own.
+ever aggregated to their minimum, which they look up by a broadcast or a salted join, so a hub's
+edges never meet in one task.
 """
 
 from __future__ import annotations
@@ -17,22 +18,23 @@ def component_roots(links: DataFrame) -> Staged:
     ends = F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root")
     edges = stage(links.filter("a != b").select(*ends))
     while edges.size and not _are_stars(edges.rows):
-        edges = stage(_small_star(_large_star(edges.rows)))
+        edges = stage(_small_star(_large_star(edges.rows, edges.size), edges.size))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, at_most: int) -> DataFrame:
     """Hang every node's higher neighbours on its lowest one."""
-    lowest = edges.groupBy(F.col("id").alias("via")).agg(F.min("root").alias("lowest"))
-    stepped = edges.join(lowest, F.col("root") == F.col("via"), "left")
-    return stepped.select("id", F.coalesce("lowest", "root").alias("root"))
+    lowest = edges.groupBy("id").agg(F.min("root")).toDF("root", "lowest")
+    stepped = Staged(lowest, at_most).join_to(edges, "root", "left")
+    return stepped.select("id", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, at_most: int) -> DataFrame:
     """Hang every node and its lower neighbours on the lowest of those."""
     lowest = edges.groupBy("id").agg(F.min("root").alias("lowest"))
     child = F.when(F.col("root") == F.col("lowest"), F.col("id")).otherwise(F.col("root"))
-    return edges.join(lowest, "id").select(child, "lowest").toDF("id", "root").distinct()
+    stepped = Staged(lowest, at_most).join_to(edges, "id")
+    return stepped.select(child, "lowest").toDF("id", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

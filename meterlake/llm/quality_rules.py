@@ -62,7 +62,10 @@ class QualityRules:
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         coordinates = _coordinates()
         point = F.array(*(coordinates[name] for name in self.floors))
-        rows = materialize(text_statistics(docs)).select(
+        # Stored row numbers let the joins below split even the copies of one text over tasks.
+        numbered = text_statistics(docs).withColumn("number", F.monotonically_increasing_id())
+        rows = materialize(numbered).select(
+            "number",
             "doc_id",
             *COUNTS,
             (too_short | repetitive).alias("base_failed"),
@@ -72,8 +75,8 @@ class QualityRules:
         )
         passed = rows.filter("NOT base_failed")
         groups = F.explode(F.array("own", "language", F.lit(""))).alias("group")
-        wanted = stage(self._comparison_groups(passed)).as_join_side()
-        points = materialize(passed.select(groups, "x").join(wanted, "group", "left_semi"))
+        wanted = stage(self._comparison_groups(passed))
+        points = materialize(wanted.join_to(passed.select(groups, "x", "number"), "group"))
         estimates = MinimumCovarianceDeterminant(list(self.floors.values())).fit(points)
 
         for level in ("own", "language"):

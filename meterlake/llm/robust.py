@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from meterlake.llm.staging import look_up
 from meterlake.session import materialize
 
 _RINGS_PER_DOUBLING = 16
@@ -37,8 +38,7 @@ class Estimates:
     def attach(self, rows: DataFrame, on: str, *columns: str, how: str = "inner") -> DataFrame:
         """Join SQL expressions over the estimate of the group that the column ``on`` names."""
         side = self.table.selectExpr(f"group AS {on}", *columns)
-        small = self.count <= _MAX_BROADCAST_ESTIMATES
-        return rows.join(F.broadcast(side) if small else side, on, how)
+        return look_up(rows, side, on, how, small=self.count <= _MAX_BROADCAST_ESTIMATES)
 
     def distances(self, points: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Add the squared ``distance`` of each point ``x`` from the estimate of its ``group``."""
@@ -73,7 +73,8 @@ class MinimumCovarianceDeterminant:
     def fit(self, points: DataFrame) -> Estimates:
         """Estimate every ``group`` of ``points``, whose arrays ``x`` are read once per step.
 
-        A start stops when its determinant no longer falls, which the floors make certain.
+        A start stops when its determinant no longer falls, which the floors make certain. Where
+        very many points may be equal, a further column of row numbers lets them be split up.
         """
         state, count, moving = self._store(self._starts(points))
         while moving:

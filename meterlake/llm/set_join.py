@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.components import component_roots
 from meterlake.llm.staging import Staged, stage
-from meterlake.operators.joins import prefilter
+from meterlake.operators.joins import MAX_BROADCAST_KEYS, prefilter
 
 # An item's rank in the global order is the binary logarithm of its frequency, then this many bits
 # of its hash.
 RANK_HASH_BITS = 56
 
 _POSTINGS_PER_BLOCK = 1_000
+# An item of more sets than this is too common to bring them together in one task.
+_COMMON_ITEM_SETS = 100_000
 _BITMAP_WORDS = 4
 
 
@@ -50,7 +52,7 @@ class SetJoin(ABC):
         size = F.size("items").cast("bigint")
         sets = stage(sets.select("id", "items", size.alias("size"), digest.alias("digest"))).rows
         firsts = stage(sets.groupBy("digest").agg(F.min("id").alias("representative")))
-        known = sets.join(firsts.as_join_side(), "digest")
+        known = firsts.join_to(sets.drop("items"), "digest")
         self.members = known.select("id", "size", "representative")
         is_first = F.col("id") == F.col("representative")
         self._ranked = stage(self._rank(sets.join(firsts.as_join_side(), is_first, "semi"))).rows
@@ -59,7 +61,7 @@ class SetJoin(ABC):
         """All links between representatives: ``a`` below ``b``, and their ``similarity``."""
         postings = self._postings()
         sizes = postings.groupBy("key").count().filter("count > 1")
-        postings = postings.join(sizes, "key")
+        postings = stage(sizes).join_to(postings, "key")
         return self._verified(self._meetings(postings, postings, F.expr("a.id < b.id")))
 
     def groups(self) -> DataFrame:
@@ -94,7 +96,7 @@ class SetJoin(ABC):
             for word in range(_BITMAP_WORDS)
         )
         return (
-            items.join(stage(frequencies).rows, "item")
+            _with_frequencies(items, stage(frequencies).rows)
             .groupBy("id", "size")
             .agg(
                 F.sort_array(F.collect_list(rank)).alias("ranks"),
@@ -123,7 +125,7 @@ class SetJoin(ABC):
         holder = F.struct("typical", "id", "size", "rest")
         postings = self._postings().select("key", holder.alias("a"))
         hubs = postings.groupBy("key").agg(F.max("a").alias("b"), F.count("*").alias("count"))
-        met = postings.join(stage(hubs.filter("count > 1")).as_join_side(), "key")
+        met = stage(hubs.filter("count > 1")).join_to(postings, "key")
         return self._viable(met.filter("a.id != b.id"))
 
     def _pairs_across(self, roots: Staged) -> DataFrame:
@@ -136,7 +138,8 @@ class SetJoin(ABC):
             (F.min("group") != F.max("group")).alias("mixed"),
         )
         postings = stage(
-            postings.join(stage(keys.filter("mixed")).as_join_side(), "key")
+            stage(keys.filter("mixed"))
+            .join_to(postings, "key")
             .filter(self._can_link(F.col("rest"), F.col("size") + F.col("least")))
             .withColumn("in_main", F.col("group") == F.col("main"))
             .drop("typical", "least", "main", "mixed")
@@ -175,7 +178,17 @@ class SetJoin(ABC):
         )
 
 
+def _with_frequencies(items: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Join on ``item``. The commonest items are broadcast, so the shuffle has no hot key."""
+    by_count = frequencies.filter(F.col("count") > _COMMON_ITEM_SETS).orderBy(F.desc("count"))
+    common = stage(by_count.limit(MAX_BROADCAST_KEYS))
+    if not common.size:
+        return items.join(frequencies, "item")
+    others = items.join(common.as_join_side(), "item", "left_anti")
+    return others.join(frequencies, "item").unionByName(common.join_to(items, "item"))
+
+
 def _follow(rows: DataFrame, column: str, roots: Staged) -> DataFrame:
     """Replace the ids in ``column`` by their roots."""
-    joined = rows.join(roots.as_join_side().toDF(column, "_root"), column, "left")
+    joined = Staged(roots.rows.toDF(column, "_root"), roots.size).join_to(rows, column, "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import MAX_BROADCAST_KEYS
+from meterlake.operators.joins import MAX_BROADCAST_KEYS, salted_join
 from meterlake.session import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,6 +23,22 @@ class Staged(NamedTuple):
         """A table of short keys, to be broadcast if they are few enough and else shuffled."""
         return F.broadcast(self.rows) if self.size <= MAX_BROADCAST_KEYS else self.rows
 
+    def join_to(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """:func:`look_up` the key ``on`` of ``rows`` in this table of short rows."""
+        return look_up(rows, self.rows, on, how, small=self.size <= MAX_BROADCAST_KEYS)
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: str, how: str, *, small: bool) -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, to a ``table`` with few rows per key.
+
+    A ``small`` table is broadcast. Otherwise the rows of hot keys are spread over all tasks by
+    their other columns, which must tell them apart.
+    """
+    if small:
+        return rows.join(F.broadcast(table), on, how)
+    spread = rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    return salted_join(spread, table, [on], "_spread", how).drop("_spread")
+
 
 def stage(frame: DataFrame) -> Staged:
     """Materialise ``frame``, and have Spark release its shuffle files, which nothing needs now."""

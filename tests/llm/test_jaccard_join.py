@@ -8,7 +8,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from meterlake.llm import queries, staging
+from meterlake.llm import queries, set_join, staging
 from meterlake.llm.components import component_roots
 from meterlake.llm.jaccard_join import FragmentJoin, ShingleJoin
 from meterlake.operators import joins
@@ -91,6 +91,7 @@ def test_large_families_take_few_comparisons_whether_or_not_they_link(spark, com
 def test_groups_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
     for module in (staging, joins):
         monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", -1)
+    monkeypatch.setattr(set_join, "_COMMON_ITEM_SETS", 30)
     texts = {n: edited(prose("family", 90), n, n % 5) for n in range(40)}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -10,8 +10,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from meterlake.llm import queries
+from meterlake.llm import queries, robust
 from meterlake.llm.quality_rules import COUNTS, QualityRules, text_statistics
 from meterlake.llm.robust import MinimumCovarianceDeterminant, chi_square_quantile
 from tests.llm.texts import ODD_TEXTS, documents, prose, records, with_clashes
@@ -66,6 +67,28 @@ def test_estimates_resist_a_third_of_outliers_and_match_exhaustive_search(spark)
     assert for_small["center"] == pytest.approx(best.mean(axis=0))
 
 
+def test_a_hot_group_is_split_when_the_estimates_are_too_many_to_broadcast(spark):
+    table = spark.range(100).selectExpr(
+        "string(id) AS group", "array(double(id)) AS center", "array(2d) AS factor"
+    )
+    # Nine in ten points are copies of one in group 0, and the last group has no estimate.
+    points = spark.range(1000).selectExpr(
+        "id", "string(greatest(id - 899, 0)) AS group", "array(4d) AS x"
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        measured = robust.Estimates(table, 10**6, 1).distances(points, how="left")
+        found = records(measured.withColumn("task", F.spark_partition_id()), "id")
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    expected = [4.0] * 900 + [(4 - center) ** 2 / 4 for center in range(1, 100)] + [None]
+    assert [row["distance"] for row in found] == expected
+    assert max(Counter(row["task"] for row in found).values()) < 450
+
+
 def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     def listing(n: int) -> str:
         return " | ".join(dict.fromkeys(prose(n, 80).split()))
