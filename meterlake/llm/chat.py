@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.expressions import or_empty
+from meterlake.llm.staging import stage
+from meterlake.operators.ordered import RowNumber, with_window
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -24,6 +26,7 @@ _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 _MARKER_TOKENS = 4
 # Tasks work on sections of this many turn numbers, so that no conversation is too long for one.
 _SECTION_BITS = 12
+_MAX_SECTION_ROWS = 2 * 2**_SECTION_BITS
 _CARRIED_TURNS = 2
 _LAST_PLACE = 2**63 - 1
 
@@ -55,28 +58,31 @@ class ChatFormat:
         the ``text``, its ``loss_spans`` as code points from ``start`` to before ``end``,
         ``n_tokens``, ``n_repeated``, the leading turns that an earlier window has, and
         ``over_budget``. ``tokens`` may give each text's true count in place of the estimate.
+        Grouping by ``part``, a struct of ``conv_id`` and ``section``, needs no further shuffle,
+        and ``whole`` says that a part is all of its conversation.
 
         No turn is cut or dropped: one that cannot fit beside the system turn gets a window that
         is ``over_budget``. A null role or text is empty, null turn numbers come last, ties go by
         role and text, repeated rows are repeated turns, and rows without ``conv_id`` are one
         conversation. An empty table gives no rows. At every multiple of 4,096 in ``turn`` a new
-        ``section`` starts, which repeats the two turn numbers before it as its history.
+        ``section`` starts, which repeats the two turn numbers before it as its history. Where
+        repeated or null numbers would put over 8,192 rows into a section, the conversation's rows
+        are first numbered anew, in the same order.
         """
         text = or_empty("text")
         counted = estimate_tokens(text) if tokens is None else F.greatest(tokens, F.lit(0))
-        rows = _in_sections(
-            turns.select(
-                "conv_id",
-                F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_PLACE)).alias("place"),
-                or_empty("role").alias("role"),
-                text.alias("text"),
-                (counted + _MARKER_TOKENS).cast("bigint").alias("tokens"),
-            )
+        placed = turns.select(
+            "conv_id",
+            F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_PLACE)).alias("place"),
+            or_empty("role").alias("role"),
+            text.alias("text"),
+            (counted + _MARKER_TOKENS).cast("bigint").alias("tokens"),
         )
-        systems = _system_turns(rows)
-        sizes = systems.select("part", "opens", F.col("system.tokens").alias("reserved"))
+        rows = _in_sections(_renumber_crowded(placed))
+        parts = _describe_parts(rows)
+        sizes = parts.select("part", "opens", F.col("system.tokens").alias("reserved"))
         spans = self._spans(rows.join(sizes, "part", "left"))
-        return self._render(self._with_context(spans.join(systems, "part", "left")))
+        return self._render(self._with_context(spans.join(parts, "part", "left")))
 
     def _spans(self, rows: DataFrame) -> DataFrame:
         """Window k covers the tokens from k strides on, and a turn belongs to the first to end it.
@@ -113,7 +119,8 @@ class ChatFormat:
             spans.withColumn("before", F.lag(own).over(in_order))
             .filter(F.exists(own, lambda turn: ~turn.repeated))
             .select(
-                "part.*",
+                "part",
+                F.coalesce("whole", F.lit(True)).alias("whole"),
                 (F.row_number().over(in_order) - 1).alias("window"),
                 F.concat(context, own).alias("turns"),
             )
@@ -140,14 +147,15 @@ class ChatFormat:
         lines = F.transform("written", lambda turn: F.concat(turn.head, turn.body, F.lit(_CLOSE)))
         n_tokens = F.aggregate("turns.tokens", F.lit(0).cast("bigint"), lambda total, n: total + n)
         return windows.withColumn("written", F.transform("turns", written)).select(
-            "conv_id",
-            "section",
+            "part.*",
             "window",
             F.array_join(lines, "").alias("text"),
             F.aggregate("written", empty, add_span).spans.alias("loss_spans"),
             n_tokens.alias("n_tokens"),
             F.size(F.filter("turns", lambda turn: turn.repeated)).alias("n_repeated"),
             (n_tokens > self.budget).alias("over_budget"),
+            "part",
+            "whole",
         )
 
 
@@ -182,6 +190,22 @@ def read_targets(text: Column, loss_spans: Column) -> Column:
     )
 
 
+def _renumber_crowded(rows: DataFrame) -> DataFrame:
+    """Give each row a ``place`` of its own in the conversations that overfill a section."""
+    sizes = rows.groupBy("conv_id", F.shiftright("place", _SECTION_BITS)).count()
+    overfull = sizes.filter(F.col("count") > _MAX_SECTION_ROWS)
+    crowded = stage(overfull.select(F.col("conv_id").alias("crowded")))
+    if not crowded.size:
+        return rows
+    ids, listed = crowded.as_join_side(), F.expr("conv_id <=> crowded")
+    # Stored row numbers let even equal rows be split over tasks.
+    apart = rows.join(ids, listed, "left_semi").withColumn("tie", F.monotonically_increasing_id())
+    order = ["place", "role", "text", "tie"]
+    numbered = with_window(stage(apart).rows, ["conv_id"], order, number=RowNumber())
+    renumbered = numbered.withColumn("place", F.col("number") - 1).select(rows.columns)
+    return rows.join(ids, listed, "left_anti").union(renumbered)
+
+
 def _in_sections(rows: DataFrame) -> DataFrame:
     """Add each turn's ``part`` of its conversation, and repeat a part's last turns in the next."""
     section = F.shiftright("place", _SECTION_BITS)
@@ -194,18 +218,23 @@ def _in_sections(rows: DataFrame) -> DataFrame:
     )
 
 
-def _system_turns(rows: DataFrame) -> DataFrame:
-    """For each ``part`` of a conversation that starts with a ``system`` turn, that turn."""
+def _describe_parts(rows: DataFrame) -> DataFrame:
+    """Per ``part``, the ``system`` turn that starts its conversation, and if it ``opens`` with it.
+
+    A part that is a ``whole`` conversation without such a turn is left out.
+    """
     turn = F.struct(F.lit(-1).cast("bigint").alias("begin"), "tokens", "role", "text", "repeated")
     # Only system texts are carried into the shuffle.
     system = F.when(F.col("role") == SYSTEM, F.struct("text", turn.alias("turn"))).alias("system")
     firsts = rows.groupBy("part").agg(F.min(F.struct("place", "role", system)).alias("first"))
-    opening = F.min("first").over(Window.partitionBy("part.conv_id"))
+    conversation = Window.partitionBy("part.conv_id")
+    opening, whole = F.min("first").over(conversation), F.count("*").over(conversation) == 1
     return (
-        firsts.withColumn("opening", opening)
-        .filter(F.col("opening.role") == SYSTEM)
+        firsts.withColumns({"opening": opening, "whole": whole})
+        .filter((F.col("opening.role") == SYSTEM) | ~F.col("whole"))
         .select(
             "part",
+            "whole",
             F.col("opening.system.turn").alias("system"),
             (F.shiftright("opening.place", _SECTION_BITS) == F.col("part.section")).alias("opens"),
         )

@@ -80,6 +80,18 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert ChatFormat().windows(turns(spark, [])).isEmpty()
 
 
+def test_rows_that_crowd_a_few_turn_numbers_are_split_into_sections(spark):
+    crowd = [(None, 0, "system", "s"), *[(None, 1, "user", "again")] * 9000]
+    crowd += [(None, 2, "assistant", f"{n:04}") for n in range(2000)]
+    windows = ChatFormat().windows(turns(spark, [(1, 0, "user", "hi"), *reversed(crowd)]))
+    other, *found = read_back(windows)
+    new = [turn for window in found for turn in window["turns"][window["n_repeated"] :]]
+    assert new == [row[2:] for row in crowd]
+    assert {window["section"] for window in found} == {0, 1, 2}
+    assert all(window["turns"][0] == ("system", "s") and not window["whole"] for window in found)
+    assert other["turns"] == [("user", "hi")] and other["whole"]
+
+
 def test_the_closing_marker_can_be_a_target(spark):
     answer = turns(spark, [(1, 0, "assistant", "é")])
     [window] = read_back(ChatFormat(learn_to_stop=True).windows(answer))
