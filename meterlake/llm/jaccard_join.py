@@ -34,10 +34,11 @@ class FragmentJoin(SetJoin):
     def _overlaps(self, pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
         segments = F.inline_outer(_segments(F.col("ranks")))
         partial = F.size(F.array_intersect("of_a", "of_b"))
+        right = right.select("b", "block", segments.alias("fragment", "of_b"))
         return (
             pairs.join(left, "a")
-            .select("a", "b", "sizes", segments.alias("fragment", "of_a"))
-            .join(right.select("b", segments.alias("fragment", "of_b")), ["b", "fragment"])
+            .select("a", "b", "block", "sizes", segments.alias("fragment", "of_a"))
+            .join(right, ["b", "block", "fragment"])
             .groupBy("a", "b", "sizes")
             .agg(F.sum(partial).alias("overlap"))
         )

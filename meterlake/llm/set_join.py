@@ -27,6 +27,7 @@ from meterlake.operators.joins import MAX_BROADCAST_KEYS, prefilter
 RANK_HASH_BITS = 56
 
 _POSTINGS_PER_BLOCK = 1_000
+_PAIRS_PER_BLOCK = 10_000
 # An item of more sets than this is too common to bring them together in one task.
 _COMMON_ITEM_SETS = 100_000
 _BITMAP_WORDS = 4
@@ -78,7 +79,8 @@ class SetJoin(ABC):
     def _overlaps(self, pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
         """Add the ``overlap`` to ``pairs`` of ``a``, ``b`` and the sum of their ``sizes``.
 
-        ``left`` has the ``ranks`` of the sets ``a`` and ``right`` those of the sets ``b``.
+        ``left`` has the ``ranks`` of the sets ``a`` and ``right`` those of the sets ``b``, once
+        for each ``block`` that their pairs are cut into.
         """
 
     def _partitions(self, size: Column) -> Column:
@@ -171,6 +173,7 @@ class SetJoin(ABC):
             prefilter(self._ranked.selectExpr(f"id AS {end}", "ranks"), pairs.select(end), count)
             for end in ("a", "b")
         )
+        pairs, right = _in_blocks(pairs, right)
         return (
             self._overlaps(pairs, left, right)
             .filter(self._can_link(F.col("overlap"), F.col("sizes")))
@@ -178,6 +181,19 @@ class SetJoin(ABC):
         )
 
 
+def _in_blocks(pairs: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each pair a ``block`` of bounded size, and repeat a set ``b`` for each of its blocks."""
+    needed = F.ceil(F.count("*") / _PAIRS_PER_BLOCK).alias("blocks")
+    hubs = stage(pairs.groupBy("b").agg(needed).filter("blocks > 1"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    own_block = F.pmod(F.xxhash64("a"), blocks)
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return (
+        hubs.join_to(pairs, "b", "left").withColumn("block", own_block).drop("blocks"),
+        hubs.join_to(right, "b", "left").withColumn("block", every_block).drop("blocks"),
+    )
+
+
 def _with_frequencies(items: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Join on ``item``. The commonest items are broadcast, so the shuffle has no hot key."""
     by_count = frequencies.filter(F.col("count") > _COMMON_ITEM_SETS).orderBy(F.desc("count"))

@@ -97,8 +97,8 @@ class LengthPartitionedJoin(SetJoin):
         return F.array(own, own + 1)
 
     def _overlaps(self, pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-        both = pairs.join(left.toDF("a", "of_a"), "a").join(right.toDF("b", "of_b"), "b")
-        overlap = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
+        both = pairs.join(left.toDF("a", "of_a"), "a").join(right, ["b", "block"])
+        overlap = F.size(F.array_intersect("of_a", "ranks")).cast("bigint")
         return both.select("a", "b", "sizes", overlap.alias("overlap"))
 
 

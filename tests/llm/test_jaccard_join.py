@@ -92,6 +92,7 @@ def test_groups_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, mo
     for module in (staging, joins):
         monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", -1)
     monkeypatch.setattr(set_join, "_COMMON_ITEM_SETS", 30)
+    monkeypatch.setattr(set_join, "_PAIRS_PER_BLOCK", 3)
     texts = {n: edited(prose("family", 90), n, n % 5) for n in range(40)}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
