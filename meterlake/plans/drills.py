@@ -27,7 +27,7 @@ from meterlake.sources.snapshot import Snapshot
 from meterlake.sources.tables import ParquetTable
 from meterlake.streaming import runner
 from meterlake.streaming.intake import start_intake
-from meterlake.streaming.live_load import load_waiting_messages, start_loading
+from meterlake.streaming.live_load import load_waiting_lines, load_waiting_messages
 
 
 class WriteRefused(RuntimeError):
@@ -211,7 +211,7 @@ def price_outage_recovery(
     lake = trial_lake(snapshot, "component_prices")
     runner.finish(*start_intake(lake, snapshot.stream("raw_messages")))
     missed = event_files.folder_of("file_path")["dt"] == outage_day
-    runner.finish(start_loading(lake, event_files.stream_intake(lake).filter(~missed)))
+    load_waiting_lines(lake, event_files.stream_intake(lake).filter(~missed))
     catch_up(replace(lake, clock=utc_now))
 
     loaded_by = F.when(F.col("load_ts") == TRIAL_TIME, "live").otherwise("catch_up")

@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.cleaning.envelopes import to_bronze_lines
 from meterlake.cleaning.prices import loadable_events
 from meterlake.cleaning.trips import clean_trips
+from meterlake.functions import payloads
+from meterlake.jobs import catch_up
 from meterlake.plans import price_reports, run_reports, trip_cleaning, trip_reports
+from meterlake.streaming import intake
+from tests.rows import bid, bronze_line, deliver, envelope, frame, values
 
 
 @pytest.fixture
@@ -45,6 +50,53 @@ def test_a_line_is_parsed_once_without_python_or_a_shuffle(spark, thin_folder, e
         assert "Python" not in plan and operators(plan, "Exchange") == 0
 
 
+def test_absent_fields_cause_no_second_parse(spark):
+    fields = F.create_map(F.lit("id"), F.col("id").cast("string"), F.lit("moneda"), F.lit(None))
+    parsed = spark.range(1).select(
+        fields.alias("fields"), F.lit("").alias("line_text"), F.lit("").alias("stand_in")
+    )
+    failing = F.raise_error("parsed again").cast("map<string, variant>")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(payloads, "typed_fields", lambda: failing)
+        texts = F.transform(F.lit(["id", "moneda", "cliente", None]), payloads.text_of)
+    assert parsed.select(texts).first()[0] == ["0", None, None, None]
+
+
+def test_only_lines_that_may_be_oversized_get_a_stand_in(spark):
+    # Made-up payloads: merely long, then with too many digits, too many levels and too long a name.
+    extras = [f'"note": "{"x " * 900}"', f'"n": {"7" * 1100}', f'"n": {"[" * 1100}{"]" * 1100}']
+    extras.append(f'"{"k" * 60_000}": 1')
+    texts = [envelope(bid("A")).replace('"id"', f'{extra}, "id"') for extra in extras]
+    lines = frame(spark, "bronze_lines", [bronze_line(n, text) for n, text in enumerate(texts)])
+    events = loadable_events(lines).withColumn("replaced", F.col("stand_in").isNotNull())
+    assert values(events, "line_id", "replaced") == [(0, False), (1, True), (2, True), (3, True)]
+
+
+def test_checking_lines_generates_no_method_too_long_to_compile(spark, thin_folder, capsys):
+    loadable_events(spark.read.parquet(f"{thin_folder}/bronze_lines.parquet")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+def test_the_intake_hashes_once_per_message_and_once_per_event(spark, thin_folder, explain):
+    messages = spark.read.parquet(f"{thin_folder}/raw_messages.parquet")
+    assert explain(intake._log_lines(messages)).count("md5(") == 2
+
+
+@pytest.mark.parametrize("own, used", [(None, "32m"), ("1GB", "32m"), ("4096k", "4096k")])
+def test_a_backlog_is_parsed_in_small_splits(spark, lake, tmp_path, monkeypatch, own, used):
+    setting, seen = "spark.sql.files.maxPartitionBytes", []
+    monkeypatch.setattr(catch_up, "load_lines", lambda *_: seen.append(spark.conf.get(setting)))
+    deliver(tmp_path, "12", envelope(bid("A")))
+    if own:
+        spark.conf.set(setting, own)
+    try:
+        catch_up.catch_up(lake)
+        assert (seen, spark.conf.get(setting, None)) == ([used], own)
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_top_zones_reads_two_columns_and_sorts_nothing_whole(spark, thin_folder, explain):
     plan = explain(trip_reports.top_zones(spark, thin_folder))
     assert "ReadSchema: struct<pu_location_id:bigint,pickup_hour:int>" in plan
