@@ -5,7 +5,7 @@ The jobs know nothing of drills. They are handed a lake in which one table refus
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -38,7 +38,8 @@ class _RefusingTable(ParquetTable):
     def append(self, rows: DataFrame) -> int:
         raise WriteRefused(f"{self.spec.name} takes no writes during the drill.")
 
-    append_unseen = append
+    def append_unseen(self, rows: DataFrame, sizes: Mapping[str, int] | None = None) -> int:
+        return self.append(rows)
 
 
 @contextmanager

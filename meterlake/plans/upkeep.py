@@ -16,7 +16,6 @@ from meterlake.plans.cleaning_sql import CLEAN_MESSAGES_SQL, first_unseen
 from meterlake.plans.price_loads import PENDING_EVENTS_SQL
 from meterlake.plans.trial import trial_lake
 from meterlake.plans.trip_loads import UNSEEN_TRIPS_SQL
-from meterlake.reports.fares import route_fares
 from meterlake.reports.gold_quality import column_inventory, constraint_violations
 from meterlake.schemas import AUDIT, BUSINESS_COLUMNS, PRICES, TRIPS
 from meterlake.session import scratch_folder
@@ -140,7 +139,7 @@ def load_all_and_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports["price_coverage"].select(
         trips.alias("n_viajes"),
         (trips - snapshot.read("taxi_trips").count()).alias("new_viajes"),
-        route_fares(lake.trips.read()).agg(F.count("*")).scalar().alias("n_routes"),
+        reports.routes.agg(F.count("*")).scalar().alias("n_routes"),
         "n_events",
         (F.col("n_events") - snapshot.read("component_prices").count()).alias("new_events"),
         reports["latest_price"].agg(F.count("*")).scalar().alias("n_labels"),
