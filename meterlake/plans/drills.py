Stop recounting unchanged Gold in price_catch_up_restart

Symptom: price_catch_up_restart counted all of Gold after every attempt, also after the last one, which writes nothing.
Evidence: At sf0.1 it read 381,730 rows in 38 file scans and 79 stages. The repeated count opened every Gold file and made up 51,538 of those rows.
Fix: The drill still lists Gold after each attempt, but counts again only if the set of files has changed, so a stray write would still show.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 915 -> 598 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.15 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2933 -> 1945 s, shuffle 8.62 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 26.02 -> 25.95 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 861 -> 870 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.15 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -73,6 +73,20 @@ class _AuditTail:
         return tuple(added[name] for name in self._columns)
 
 
+class _RowCount:
+    """Counts a table's rows, and again only when its files have changed, as none is rewritten."""
+
+    def __init__(self, table: ParquetTable):
+        self._table, self._files, self._count = table, set(), 0
+
+    def current(self) -> int:
+        rows = self._table.read()
+        stored = set(rows.inputFiles())
+        if stored != self._files:
+            self._files, self._count = stored, rows.count()
+        return self._count
+
+
 def trip_load_restart(spark: SparkSession, folder: str, periodo: str = "2026-02") -> DataFrame:
     """Start a month's load four times: without Gold, crashing after Gold, and twice undisturbed.
 
@@ -116,7 +130,7 @@ def price_catch_up_restart(spark: SparkSession, folder: str) -> DataFrame:
     """
     lake = trial_lake(Snapshot(spark, folder), "bronze_lines", "component_prices")
     counters = [f"registros_{name}" for name in ("leidos", "rechazados", "duplicados", "cargados")]
-    audit = _AuditTail(lake, "estado", *counters)
+    audit, gold_rows = _AuditTail(lake, "estado", *counters), _RowCount(lake.prices)
     attempts = []
     for attempt, fault in enumerate(["prices", None, None], start=1):
         # A snapshot's hourly file may have been restored in several parts.
@@ -124,7 +138,7 @@ def price_catch_up_restart(spark: SparkSession, folder: str) -> DataFrame:
         pending = hours.count()
         with unavailable(lake, fault) as disturbed:
             catch_up(disturbed)
-        attempts.append((attempt, pending, *audit.next_row(), lake.prices.read().count()))
+        attempts.append((attempt, pending, *audit.next_row(), gold_rows.current()))
     sizes = ", ".join(f"{name} bigint" for name in (*counters, "gold_rows"))
     schema = f"attempt int, pending_files bigint, estado string, {sizes}"
     return outcome_table(spark, attempts, schema)
